@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 _MICROS = 1_000_000
 
 
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+
 # English three-letter month names, January first, as used in text stamps.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from govtables.functions import code_in, is_active, yes_no
 from govtables.operators.lookups import records_of
 from govtables.operators.numbering import number_rows
-from govtables.plans.common import seeded_table, status_seed, store_for
 from govtables.schemas import IN_PROGRESS_STATUSES, STATUS_NAMES
 from govtables.sources.tables import read_table
 
@@ -188,17 +187,3 @@ def review_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     names = ["reviews", "review_children", "review_links", "review_platforms", "submissions", "people", "ref_records"]
     return {n: read_table(spark, root, n) for n in names}
 
-
-def review_report(spark: SparkSession, sf_dir: str, store_root: str | None = None) -> DataFrame:
-    """Build the review report, publish it as a table snapshot and as view ``DSR_VIEW``."""
-    t = review_inputs(spark, sf_dir)
-    store = store_for(spark, store_root)
-    statuses = seeded_table(spark, store, "ref_dsr_status", status_seed(spark))
-    report = build_review_report(
-        t["reviews"], t["review_children"], t["review_links"], t["review_platforms"],
-        t["submissions"], t["people"], t["ref_records"], statuses,
-    )
-    path = store.write("dsr_view", report)
-    published = spark.read.parquet(path)
-    published.createOrReplaceTempView("DSR_VIEW")
-    return published
