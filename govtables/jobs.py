@@ -7,17 +7,24 @@ session's warehouse folder); the rest return a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from govtables.operators import loading as L
 from govtables.operators.latest import review_version_order
 from govtables.operators.numbering import number_rows
 from govtables.operators.upsert import upsert
+from govtables.plans import loading as ld
 from govtables.plans import quality as q
 from govtables.plans import review_analytics as ra
 from govtables.plans import review_report as rr
 from govtables.plans import task_analytics as ta
 from govtables.plans import task_report as tr
-from govtables.plans.common import seeded_table, status_seed, store_for, task_type_seed
+from govtables.plans.common import now_literal, seeded_table, status_seed, store_for, task_type_seed
+from govtables.session import scratch_path
+from govtables.sources import manifest
 from govtables.sources.tables import read_table
 
 
@@ -210,3 +217,134 @@ def task_assignment_latest(spark: SparkSession, root: str, store_root: str | Non
     store = store_for(spark, store_root)
     changes = read_table(spark, root, "task_assignments")
     return upsert(store, "task_assignments_current", changes, ["task_user_id"], ta.assignment_order())
+
+
+# -- incremental loading ------------------------------------------------------
+def _load_inputs(spark: SparkSession, root: str):
+    return (
+        read_table(spark, root, "batch_files"), read_table(spark, root, "load_requests"),
+        read_table(spark, root, "load_marks"),
+    )
+
+
+def _plan(spark: SparkSession, root: str) -> ld.LoadPlan:
+    return ld.plan_load(*_load_inputs(spark, root))
+
+
+def _fresh_store(spark: SparkSession, store_root: str | None, name: str):
+    """The given store, or a new empty one below the warehouse for this run."""
+    if store_root:
+        return store_for(spark, store_root)
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return store_for(spark, f"{base}/govtables-runs/{name}-{uuid.uuid4().hex}")
+
+
+def batch_manifest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the batches as files below a new folder, then list that folder."""
+    target = out_root or scratch_path(spark, "batches")
+    manifest.write_batch_files(read_table(spark, root, "batch_files"), target).count()
+    listed = manifest.list_batch_files(spark, target)
+    return listed.checkpoint(eager=True)
+
+
+def manifest_parse(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).parsed
+
+
+def naming_issues(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).issues
+
+
+def version_selection(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).selection.select("target", "version", "path", "file_name", "sequence")
+
+
+def missing_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).missing
+
+
+def version_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return L.version_transitions(read_table(spark, root, "load_requests"))
+
+
+def resume_marks(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).resume
+
+
+def pending_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).pending("numeric").drop("seq_num")
+
+
+def pending_lexical(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).pending("lexical").drop("seq_num")
+
+
+def load_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).outcomes("numeric").select(
+        "target", "path", "apply_order", "outcome", "failed", "last_message"
+    )
+
+
+def _ledger_job(spark: SparkSession, root: str, rule: str, store_root: str | None) -> DataFrame:
+    batch_files, requests, marks0 = _load_inputs(spark, root)
+    store = _fresh_store(spark, store_root, f"ledger-{rule}")
+    marks = ld.current_marks(store, marks0)
+    update = ld.plan_load(batch_files, requests, marks).ledger(rule).checkpoint(eager=True)
+    state, ledger = L.new_state_and_ledger(update, marks, now_literal(None))
+    store.write(ld.MARKS_TABLE, state.unionByName(ledger))
+    return update
+
+
+def ledger_stop(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """New state and ledger under the stop-at-first-failure rule, published."""
+    return _ledger_job(spark, root, "stop", store_root)
+
+
+def ledger_continue(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """New state and ledger under the attempt-everything rule, published."""
+    return _ledger_job(spark, root, "continue", store_root)
+
+
+def incremental_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load pending batches into the users tables; returns the appended rows."""
+    store = _fresh_store(spark, store_root, "load")
+    return ld.run_load(store, *_load_inputs(spark, root))["rows"]
+
+
+def loaded_user_duplicates(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return ld.loaded_user_duplicates(incremental_load(spark, root, store_root))
+
+
+def load_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    batch_files, requests, _ = _load_inputs(spark, root)
+    arrivals = L.first_arrivals(batch_files)
+    return L.replay_history(requests, L.parse_manifest(arrivals), arrivals)
+
+
+def first_bootstrap_file(spark: SparkSession, root: str) -> DataFrame:
+    return L.first_bootstrap_file(read_table(spark, root, "batch_files"))
+
+
+def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    return L.batch_counts(read_table(spark, root, "batch_files"))
+
+
+def identity_append(spark: SparkSession, root: str) -> DataFrame:
+    return ld.identity_append(read_table(spark, root, "batch_files"))
+
+
+def initial_load_state(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Bootstrap state rows for requesting targets without one; appended to the state table."""
+    _, requests, marks0 = _load_inputs(spark, root)
+    store = _fresh_store(spark, store_root, "state")
+    marks = ld.current_marks(store, marks0)
+    new = ld.initial_load_state(requests, marks).checkpoint(eager=True)
+    rows = new.select(
+        "target", F.lit("state").alias("kind"), "version", "previous_version", "mark", "stamped", "message"
+    )
+    store.write(ld.MARKS_TABLE, marks.unionByName(rows))
+    return new
+
+
+def state_stamp_parse(spark: SparkSession, root: str) -> DataFrame:
+    return ld.state_stamp_parse(read_table(spark, root, "load_marks"))

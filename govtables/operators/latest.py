@@ -39,3 +39,16 @@ def review_version_order() -> list[Column]:
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The current version of every review."""
     return latest_per_key(reviews, ["dsr_id"], review_version_order())
+
+
+def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``key``: the row whose ``order`` tuple is least (NULL lowest)."""
+    cols = df.columns
+    whole = F.struct(*[F.col(c) for c in cols if _orderable(df.schema[c].dataType)])
+    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], whole.alias("row"))
+    packed = F.struct(*[F.col(c) for c in cols])
+    return (
+        df.groupBy(*[F.col(k) for k in key])
+        .agg(F.min_by(packed, rank).alias("__first"))
+        .select("__first.*")
+    )
