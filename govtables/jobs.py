@@ -17,6 +17,7 @@ from govtables.operators.latest import review_version_order
 from govtables.operators.numbering import number_rows
 from govtables.operators.upsert import upsert
 from govtables.plans import loading as ld
+from govtables.plans import maintenance as mt
 from govtables.plans import quality as q
 from govtables.plans import review_analytics as ra
 from govtables.plans import review_report as rr
@@ -348,3 +349,61 @@ def initial_load_state(spark: SparkSession, root: str, store_root: str | None =
 
 def state_stamp_parse(spark: SparkSession, root: str) -> DataFrame:
     return ld.state_stamp_parse(read_table(spark, root, "load_marks"))
+
+
+# -- table maintenance --------------------------------------------------------
+def _conform(spark: SparkSession, root: str, name: str, store_root: str | None) -> DataFrame:
+    store = _fresh_store(spark, store_root, f"conform-{name}")
+    return mt.conform_table(store, name, read_table(spark, root, name))
+
+
+def conform_reviews(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _conform(spark, root, "reviews", store_root)
+
+
+def conform_review_links(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _conform(spark, root, "review_links", store_root)
+
+
+def conform_review_platforms(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _conform(spark, root, "review_platforms", store_root)
+
+
+def conform_review_children(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _conform(spark, root, "review_children", store_root)
+
+
+def row_violations(spark: SparkSession, root: str) -> DataFrame:
+    return mt.review_row_violations(_reviews(spark, root))
+
+
+def backfill_pre_dsr(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    store = _fresh_store(spark, store_root, "backfill")
+    return mt.backfill_pre_dsr(store, read_table(spark, root, "ref_records"))
+
+
+def add_acknowledged_column(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    store = _fresh_store(spark, store_root, "evolve")
+    return mt.add_acknowledged_column(store, read_table(spark, root, "submissions"))
+
+
+def sequence_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    store = _fresh_store(spark, store_root, "sequence")
+    return mt.sequence_keys(store, read_table(spark, root, "review_links"))
+
+
+def apply_schema_version(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    store = _fresh_store(spark, store_root, "schema-version")
+    summary = mt.apply_schema_version(
+        spark, store, read_table(spark, root, "ref_records"), read_table(spark, root, "submissions")
+    )
+    t = rr.review_inputs(spark, root)
+    rr.build_review_report(
+        t["reviews"], t["review_children"], t["review_links"], t["review_platforms"], t["submissions"],
+        t["people"], t["ref_records"], store.read("ref_dsr_status"), numbered=False,
+    ).createOrReplaceTempView("DSR_VIEW")
+    tr.build_task_report(
+        read_table(spark, root, "task_assignments"), read_table(spark, root, "tasks"), t["people"],
+        t["ref_records"], store.read("ref_task_type"),
+    ).createOrReplaceTempView("TASK_DETAILS")
+    return summary

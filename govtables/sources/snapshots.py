@@ -14,6 +14,8 @@ way leaves readers on the previous snapshot.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,3 +97,49 @@ class SnapshotStore:
             return False
         self.write(name, seed)
         return True
+
+    # -- appends and schema evolution -------------------------------------
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add rows to the published snapshot (append-only tables)."""
+        path = self.current_path(name)
+        if path is None:
+            return self.write(name, df)
+        df.write.mode("append").parquet(path)
+        return path
+
+    def _schema_file(self, name: str):
+        return self._Path(f"{self.table_dir(name)}/_schema.json")
+
+    def declared_schema(self, name: str) -> T.StructType | None:
+        """The table's declared schema, if one was recorded."""
+        f = self._schema_file(name)
+        if not self._fs.exists(f):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(f)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
+    def set_declared_schema(self, name: str, schema: T.StructType) -> None:
+        """Record the table's schema.  Files written before a column was added
+        keep their bytes; readers see NULL in the new column."""
+        out = self._fs.create(self._schema_file(name), True)
+        try:
+            out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+        finally:
+            out.close()
+
+    def add_column(self, name: str, column: str, dtype: T.DataType) -> bool:
+        """Add a nullable column without rewriting any file; False if present."""
+        current = self.declared_schema(name) or self.read(name).schema
+        if column in current.fieldNames():
+            return False
+        self.set_declared_schema(name, current.add(T.StructField(column, dtype, True)))
+        return True
+
+    def read_declared(self, name: str) -> DataFrame | None:
+        """Read the published snapshot with the declared schema, if recorded."""
+        return self.read(name, schema=self.declared_schema(name))
