@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from govtables.operators import graph
 from govtables.operators import loading as L
 from govtables.operators.latest import review_version_order
 from govtables.operators.numbering import number_rows
@@ -25,6 +26,7 @@ from govtables.plans import task_analytics as ta
 from govtables.plans import task_report as tr
 from govtables.plans.common import now_literal, seeded_table, status_seed, store_for, task_type_seed
 from govtables.session import scratch_path
+from govtables.streaming import batches, changes
 from govtables.sources import manifest
 from govtables.sources.tables import read_table
 
@@ -407,3 +409,38 @@ def apply_schema_version(spark: SparkSession, root: str, store_root: str | None
         t["ref_records"], store.read("ref_task_type"),
     ).createOrReplaceTempView("TASK_DETAILS")
     return summary
+
+
+# -- model lineage ------------------------------------------------------------
+def _closure(spark: SparkSession, root: str):
+    edges = graph.model_edges(read_table(spark, root, "review_children"))
+    return edges, graph.transitive_closure(edges)
+
+
+def model_descendants(spark: SparkSession, root: str) -> DataFrame:
+    return _closure(spark, root)[1]
+
+
+def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return graph.cycles(_closure(spark, root)[1])
+
+
+def lineage_roots(spark: SparkSession, root: str) -> DataFrame:
+    edges, closure = _closure(spark, root)
+    return graph.roots(edges, closure)
+
+
+# -- streaming ----------------------------------------------------------------
+def review_change_stream(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Current reviews maintained from the review feed read as a stream."""
+    return changes.review_change_stream(spark, root, _fresh_store(spark, store_root, "review-stream"))
+
+
+def assignment_status_stream(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Daily assignment events per status from the assignment feed read as a stream."""
+    return changes.assignment_status_stream(spark, root, _fresh_store(spark, store_root, "status-stream"))
+
+
+def batch_stream_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Batch files loaded as they arrive, against each target's current version."""
+    return batches.batch_stream_load(spark, root, _fresh_store(spark, store_root, "batch-stream"))
