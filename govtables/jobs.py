@@ -21,6 +21,7 @@ from govtables.plans import loading as ld
 from govtables.plans import maintenance as mt
 from govtables.plans import quality as q
 from govtables.plans import review_analytics as ra
+from govtables.plans import review_refresh
 from govtables.plans import review_report as rr
 from govtables.plans import task_analytics as ta
 from govtables.plans import task_report as tr
@@ -444,3 +445,10 @@ def assignment_status_stream(spark: SparkSession, root: str, store_root: str | N
 def batch_stream_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Batch files loaded as they arrive, against each target's current version."""
     return batches.batch_stream_load(spark, root, _fresh_store(spark, store_root, "batch-stream"))
+
+
+def review_report_incremental(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Refresh the published review report for changed reviews only."""
+    store = _fresh_store(spark, store_root, "review-refresh")
+    statuses = seeded_table(spark, store, "ref_dsr_status", status_seed(spark))
+    return review_refresh.refresh_review_report(store, rr.review_inputs(spark, root), statuses)["report"]

@@ -150,3 +150,31 @@ def assign_sequence(
 def sequence_next_value(start: int, step: int, rows: int) -> int:
     """The next unused value after ``rows`` keys were drawn."""
     return start + rows * step
+
+
+def running_offsets(
+    counts: DataFrame, key: str, weight: str, name: str = "offset", num_partitions: int | None = None
+) -> DataFrame:
+    """Exclusive running sum of ``weight`` in ``key`` order (unique keys).
+
+    The same pattern as ``number_rows``: range partitions fixed by a
+    checkpoint, per-partition totals (one row per partition), then a running
+    sum inside each partition.  No step holds more than one partition.
+    """
+    checkpoint_dir(counts.sparkSession)
+    n = _num_partitions(counts, num_partitions)
+    staged = (
+        counts.repartitionByRange(n, F.col(key).asc_nulls_first())
+        .checkpoint(eager=True)
+        .withColumn(_PART, F.spark_partition_id())
+    )
+    totals = staged.groupBy(_PART).agg(F.sum(weight).alias(_CNT))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: bounded by the partition count
+    bases = F.broadcast(totals.withColumn(_BASE, F.coalesce(F.sum(_CNT).over(before), F.lit(0))).drop(_CNT))
+    inside = Window.partitionBy(_PART).orderBy(F.col(key).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        staged.join(bases, _PART, "inner")
+        .withColumn(name, (F.col(_BASE) + F.coalesce(F.sum(weight).over(inside), F.lit(0))).cast("long"))
+        .drop(_PART, _BASE)
+    )
