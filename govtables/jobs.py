@@ -322,7 +322,7 @@ def loaded_user_duplicates(spark: SparkSession, root: str, store_root: str | Non
 def load_history_replay(spark: SparkSession, root: str) -> DataFrame:
     batch_files, requests, _ = _load_inputs(spark, root)
     arrivals = L.first_arrivals(batch_files)
-    return L.replay_history(requests, L.parse_manifest(arrivals), arrivals)
+    return L.replay_history(requests, L.parse_manifest(arrivals), arrivals, batch_files)
 
 
 def first_bootstrap_file(spark: SparkSession, root: str) -> DataFrame:

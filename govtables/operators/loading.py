@@ -324,7 +324,7 @@ def payload_rows(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(requests: DataFrame, parsed: DataFrame, arrivals: DataFrame) -> DataFrame:
+def replay_history(requests: DataFrame, parsed: DataFrame, arrivals: DataFrame, batch_files: DataFrame) -> DataFrame:
     """Replay every request of every target in time order from an empty state.
 
     A request of version v resumes from the last mark reached in v (the state
@@ -345,11 +345,15 @@ def replay_history(requests: DataFrame, parsed: DataFrame, arrivals: DataFrame)
     files = (
         parsed.where(F.col("seq_num").isNotNull())
         .join(outcome, F.col("path") == F.col("a_path"), "inner")
-        .select("target", F.get(F.split("folder", "-"), 1).alias("version"), "file_name", "sequence", "seq_num",
+        .where(F.col("folder").startswith("version-"))
+        .select("target", F.substring("folder", len("version-") + 1, 1 << 20).alias("version"), "file_name",
+                "sequence", "seq_num",
                 F.col("outcome").startswith("ERROR:").alias("failed"))
     )
-    has_folder = parsed.select("target", F.get(F.split("folder", "-"), 1).alias("version")).distinct().withColumn(
-        "folder_exists", F.lit(True)
+    has_folder = (
+        batch_files.where(F.col("folder").startswith("version-"))
+        .select("target", F.substring("folder", len("version-") + 1, 1 << 20).alias("version"))
+        .distinct().withColumn("folder_exists", F.lit(True))
     )
     chains = reqs.select("target", "version").distinct().join(has_folder, ["target", "version"], "left")
 

@@ -70,12 +70,12 @@ def plan_load(batch_files: DataFrame, requests: DataFrame, marks: DataFrame) ->
     )
 
 
-def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None) -> DataFrame:
+def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None, applied: DataFrame | None = None) -> DataFrame:
     """Rows a load appends: payload elements of applied files, with identity keys.
 
     ``existing_max`` holds (target, max_id) of rows already loaded.
     """
-    applied = L.applied_files(plan.outcomes("numeric"))
+    applied = L.applied_files(plan.outcomes("numeric")) if applied is None else applied
     rows = L.payload_rows(applied, plan.arrivals)
     numbered = number_rows(
         rows.select("target", "apply_order", "pos", "version", "sequence", "path", "first_name", "last_name", "email_id"),
@@ -110,8 +110,9 @@ def run_load(
     marks = current_marks(store, initial_marks)
     plan = plan_load(batch_files, requests, marks)
     users_path = f"{store.root}/{USERS_DIR}"
-    existing = _existing_max(store, users_path)
-    rows = appended_rows(plan, existing).checkpoint(eager=True)
+    applied = L.applied_files(plan.outcomes("numeric")).checkpoint(eager=True)
+    existing = _existing_max(store, users_path, applied)
+    rows = appended_rows(plan, existing, applied).checkpoint(eager=True)
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("target", "version", "sequence").parquet(users_path)
@@ -124,16 +125,34 @@ def run_load(
         "missing": plan.missing,
         "issues": plan.issues,
         "update": update,
-        "users": spark.read.parquet(users_path),
+        "users": read_users(store),
     }
 
 
-def _existing_max(store: SnapshotStore, users_path: str) -> DataFrame | None:
-    jvm = store.spark.sparkContext._jvm
-    if not store._fs.exists(jvm.org.apache.hadoop.fs.Path(users_path)):
+USERS_SCHEMA = (
+    "user_id int, first_name string, last_name string, email_id string, path string, "
+    "target string, version string, sequence string"
+)
+
+
+def read_users(store: SnapshotStore) -> DataFrame | None:
+    """The loaded users (partition values read back as text, as written)."""
+    path = f"{store.root}/{USERS_DIR}"
+    if not store._fs.exists(store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        return None
+    return store.spark.read.schema(USERS_SCHEMA).parquet(path)
+
+
+def _existing_max(store: SnapshotStore, users_path: str, applied: DataFrame) -> DataFrame | None:
+    """Highest identity per target, ignoring the batch folders this run
+    rewrites: a run restarted after writing rows but before publishing the
+    ledger must number them exactly as the first attempt did."""
+    users = read_users(store)
+    if users is None:
         return None
-    users = store.spark.read.parquet(users_path)
-    return users.groupBy("target").agg(F.max("user_id").alias("max_id"))
+    rewritten = applied.select("target", "version", "sequence").distinct()
+    kept = users.join(rewritten, ["target", "version", "sequence"], "left_anti")
+    return kept.groupBy("target").agg(F.max("user_id").alias("max_id"))
 
 
 def loaded_user_duplicates(rows: DataFrame) -> DataFrame:

@@ -69,3 +69,12 @@ def assert_same(df, expected_cols, expected_rows, columns: list[str] | None = No
             f"rows differ: {sum(got.values())} vs {sum(want.values())}\n"
             f"unexpected: {extra}\nmissing: {missing}"
         )
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A DataFrame of ``table``'s raw schema from partial rows (others NULL)."""
+    from govtables.schemas import RAW_SCHEMAS
+
+    schema = RAW_SCHEMAS[table]
+    data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+    return spark.createDataFrame(data, schema)
