@@ -110,14 +110,15 @@ def run_load(
     marks = current_marks(store, initial_marks)
     plan = plan_load(batch_files, requests, marks)
     users_path = f"{store.root}/{USERS_DIR}"
-    applied = L.applied_files(plan.outcomes("numeric")).checkpoint(eager=True)
+    outcomes = plan.outcomes("numeric").checkpoint(eager=True)
+    applied = L.applied_files(outcomes)
     existing = _existing_max(store, users_path, applied)
     rows = appended_rows(plan, existing, applied).checkpoint(eager=True)
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("target", "version", "sequence").parquet(users_path)
     )
-    update = plan.ledger("stop").checkpoint(eager=True)
+    update = L.ledger_update(outcomes, plan.resume_with_folder, "stop")
     state, ledger = L.new_state_and_ledger(update, marks, now_literal(now))
     store.write(MARKS_TABLE, state.unionByName(ledger))
     return {
