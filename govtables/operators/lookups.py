@@ -65,3 +65,37 @@ def first_per_key(dim: DataFrame, key: str, value: str, prefix: str) -> DataFram
         .groupBy(F.col(key).alias(f"{prefix}_key"))
         .agg(F.min(value).alias(f"{prefix}_{value}"), F.count(value).alias(f"{prefix}_candidates"))
     )
+
+
+def keyed_types(
+    ref_records: DataFrame, specs: Mapping[str, tuple[str, Mapping[str, str]]], key: str = "record_id",
+    firsts: Mapping[str, tuple[str, str]] | None = None,
+) -> tuple[DataFrame, str]:
+    """Several keyed lookups over one catalogue, pivoted into one row per key.
+
+    ``specs`` maps a prefix to (record_type, {name: column}); each prefix gets
+    ``{prefix}_n`` and ``{prefix}_{name}`` as in ``keyed``.  ``firsts`` maps a
+    prefix to (record_type, column) for first-match lookups: the least
+    non-NULL value and the number of candidates.  Joining the result once
+    replaces one join per record type, so the probe side is shuffled once.
+    Returns the table and the name of its key column.
+    """
+    firsts = firsts or {}
+    types = sorted({t for t, _ in specs.values()} | {t for t, _ in firsts.values()})
+    k = f"__key_{'_'.join(sorted(specs) + sorted(firsts))}"
+    rows = ref_records.where(F.col(key).isNotNull() & F.col("record_type").isin(types))
+    aggs, picks = [], []
+    for prefix, (rtype, values) in specs.items():
+        is_t = F.col("record_type") == F.lit(rtype)
+        aggs.append(F.count(F.when(is_t, 1)).alias(f"{prefix}_n"))
+        if values:
+            aggs.append(F.min(F.when(is_t, F.struct(*[F.col(c).alias(n) for n, c in values.items()]))).alias(f"__{prefix}"))
+            picks += [F.col(f"__{prefix}.{n}").alias(f"{prefix}_{n}") for n in values]
+        picks += [F.col(f"{prefix}_n"), F.when(F.col(f"{prefix}_n") > 0, F.col(k)).alias(f"{prefix}_key")]
+    for prefix, (rtype, col) in firsts.items():
+        hit = (F.col("record_type") == F.lit(rtype)) & F.col(col).isNotNull()
+        aggs.append(F.min(F.when(hit, F.col(col))).alias(f"{prefix}_{col}"))
+        aggs.append(F.count(F.when(hit, 1)).alias(f"{prefix}_candidates"))
+        picks += [F.col(f"{prefix}_{col}"), F.col(f"{prefix}_candidates")]
+    table = rows.groupBy(F.col(key).alias(k)).agg(*aggs).select(k, *picks)
+    return table, k

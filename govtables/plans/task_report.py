@@ -33,7 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govtables.functions import code_key, person_name
-from govtables.operators.lookups import ambiguity, fail_on, first_per_key, keyed, left_lookup, records_of
+from govtables.operators.lookups import (
+    ambiguity, fail_on, first_per_key, keyed, keyed_types, left_lookup, records_of,
+)
 
 SEEDED_TASK_TYPES = [103, 104, 105, 106, 107]
 
@@ -64,29 +66,31 @@ def user_names(people: DataFrame) -> DataFrame:
 
 
 def _catalogue_lookups(tasks: DataFrame, ref: DataFrame) -> DataFrame:
-    """Left-join every catalogue route a task may take (one row per task)."""
-    cus = keyed(records_of(ref, "CUS"), "record_id", {"name": "name", "model_id": "model_id"}, "cus")
+    """Left-join every catalogue route a task may take (one row per task).
+
+    Routes keyed by ``tool_id`` (CUS, cycles, MODEL, OI) share one pivoted
+    lookup, as do those keyed by ``generic_id`` (CUS_RAI, RAI, RM), so the
+    task rows are shuffled once per key rather than once per record type.
+    """
+    by_tool, tool_key = keyed_types(ref, {
+        "cus": ("CUS", {"name": "name", "model_id": "model_id"}),
+        "att": ("ATTESTATION_CYCLE", {"name": "name"}),
+        "midc": ("MIDC_CYCLE", {"name": "name"}),
+        "def": ("MODEL", {"name": "name"}),
+    }, firsts={"oi": ("OI", "model_id")})
+    by_generic, generic_key = keyed_types(ref, {
+        "crai": ("CUS_RAI", {"parent": "parent_id"}),
+        "rai": ("RAI", {"source_id": "source_id", "source_type": "source_type"}),
+        "rm": ("RM", {"source_id": "source_id", "source_type": "source_type"}),
+    })
     cus_via_rai = keyed(records_of(ref, "CUS"), "record_id", {"name": "name", "model_id": "model_id"}, "cus2")
-    cus_rai = keyed(records_of(ref, "CUS_RAI"), "record_id", {"parent": "parent_id"}, "crai")
-    attest = keyed(records_of(ref, "ATTESTATION_CYCLE"), "record_id", {"name": "name"}, "att")
-    midc = keyed(records_of(ref, "MIDC_CYCLE"), "record_id", {"name": "name"}, "midc")
-    default = keyed(records_of(ref, "MODEL"), "record_id", {"name": "name"}, "def")
-    oi = first_per_key(records_of(ref, "OI"), "record_id", "model_id", "oi")
     oi_model = keyed(records_of(ref, "MODEL"), "record_id", {"name": "name"}, "oim")
-    rai = keyed(records_of(ref, "RAI"), "record_id", {"source_id": "source_id", "source_type": "source_type"}, "rai")
-    rm = keyed(records_of(ref, "RM"), "record_id", {"source_id": "source_id", "source_type": "source_type"}, "rm")
 
     t = tasks.withColumn("_g", code_key("generic_type"))
-    t = left_lookup(t, cus, "tool_id", "cus")
-    t = left_lookup(t, cus_rai, "generic_id", "crai")
+    t = t.join(by_tool, F.col("tool_id") == F.col(tool_key), "left").drop(tool_key)
+    t = t.join(by_generic, F.col("generic_id") == F.col(generic_key), "left").drop(generic_key)
     t = left_lookup(t, cus_via_rai, "crai_parent", "cus2")
-    t = left_lookup(t, attest, "tool_id", "att")
-    t = left_lookup(t, midc, "tool_id", "midc")
-    t = left_lookup(t, default, "tool_id", "def")
-    t = left_lookup(t, oi, "tool_id", "oi")
     t = left_lookup(t, oi_model, "oi_model_id", "oim")
-    t = left_lookup(t, rai, "generic_id", "rai")
-    t = left_lookup(t, rm, "generic_id", "rm")
     return t
 
 
