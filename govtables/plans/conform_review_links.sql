@@ -1,5 +1,12 @@
 -- Rows of review_links that satisfy the declared NOT NULL and length rules, times rounded to seconds.
-SELECT id, dsr_id, entity_type, entity_in_progress, is_active, make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date
+SELECT id,
+  dsr_id,
+  entity_type,
+  entity_id,
+  model_id,
+  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date,
+  entity_in_progress,
+  is_active
 FROM review_links
 WHERE id IS NOT NULL
   AND dsr_id IS NOT NULL
