@@ -21,7 +21,7 @@ first failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govtables.functions import format_stamp, remove_chars, strip_whitespace
@@ -104,14 +104,23 @@ def current_requests(requests: DataFrame) -> DataFrame:
 
 
 def version_transitions(requests: DataFrame) -> DataFrame:
-    """Per request in time order: previous and current version, and whether it changed."""
-    w = Window.partitionBy("target").orderBy("requested_at", "request_id")
+    """Per request in time order: previous and current version, and whether it changed.
+
+    Requests are numbered per target with ``number_rows`` and each is joined
+    to its predecessor on (target, number - 1), so a target with a huge
+    request history is still spread over many tasks.
+    """
     v = strip_whitespace("version")
-    out = requests.select("target", "request_id", "requested_at", v.alias("current_version"))
-    out = out.withColumn("previous_version", F.lag("current_version", 1, "0").over(w))
+    base = requests.select("target", "request_id", "requested_at", v.alias("current_version"))
+    numbered = number_rows(base, ["requested_at", "request_id"], name="k", partition_by=["target"])
+    prev = numbered.select(
+        F.col("target").alias("p_target"), (F.col("k") + 1).alias("p_k"), F.col("current_version").alias("p_version")
+    )
+    out = numbered.join(prev, (F.col("target") == F.col("p_target")) & (F.col("k") == F.col("p_k")), "left")
+    previous = F.coalesce(F.col("p_version"), F.lit("0"))
     return out.select(
-        "target", "request_id", "requested_at", "previous_version", "current_version",
-        (F.col("current_version") != F.col("previous_version")).alias("changed"),
+        "target", "request_id", "requested_at", previous.alias("previous_version"), "current_version",
+        (F.col("current_version") != previous).alias("changed"),
     )
 
 
@@ -338,8 +347,7 @@ def replay_history(requests: DataFrame, parsed: DataFrame, arrivals: DataFrame,
     """
     v = strip_whitespace("version")
     reqs = requests.select("target", "request_id", "requested_at", v.alias("version"))
-    w = Window.partitionBy("target", "version").orderBy("requested_at", "request_id")
-    reqs = reqs.withColumn("k", F.row_number().over(w) - 1)
+    reqs = number_rows(reqs, ["requested_at", "request_id"], name="k", partition_by=["target", "version"], start=0)
 
     outcome = arrivals.select(F.col("path").alias("a_path"), outcome_of(F.col("attempt_output")).alias("outcome"))
     files = (

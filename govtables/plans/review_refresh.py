@@ -22,10 +22,10 @@ rebuild, because a dimension row can reach any review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govtables.operators.numbering import running_offsets
+from govtables.operators.numbering import number_rows, running_offsets
 from govtables.plans.review_report import REPORT_COLUMNS, build_review_report
 from govtables.sources.snapshots import SnapshotStore
 
@@ -98,8 +98,7 @@ def refresh_review_report(store: SnapshotStore, tables: dict[str, DataFrame], st
             narrowed["review_platforms"], narrowed["submissions"], narrowed["people"], narrowed["ref_records"],
             statuses, numbered=False,
         )
-        in_review = Window.partitionBy("DsrId").orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_COLUMNS[2:]])
-        fresh_ranked = fresh.withColumn("rank", F.row_number().over(in_review))
+        fresh_ranked = number_rows(fresh, REPORT_COLUMNS[2:], name="rank", partition_by=["DsrId"])
         kept = old_report.join(ids.withColumnRenamed("dsr_id", "DsrId"), "DsrId", "left_anti")
         first = kept.groupBy("DsrId").agg(F.min("view_Id").alias("first_id"))
         kept_ranked = kept.join(first, "DsrId").withColumn(
