@@ -452,3 +452,8 @@ def review_report_incremental(spark: SparkSession, root: str, store_root: str |
     store = _fresh_store(spark, store_root, "review-refresh")
     statuses = seeded_table(spark, store, "ref_dsr_status", status_seed(spark))
     return review_refresh.refresh_review_report(store, rr.review_inputs(spark, root), statuses)["report"]
+
+
+def review_platform_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Deployed, active current reviews without an active platform link."""
+    return ra.review_platform_gaps(_reviews(spark, root), read_table(spark, root, "review_platforms"), status_seed(spark))

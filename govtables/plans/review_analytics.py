@@ -186,3 +186,31 @@ def review_fanout(report: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("ModelId")).alias("models"),
         F.count("ProductionPlatform").alias("platforms"),
     )
+
+
+#: Statuses that mean the model is deployed.
+DEPLOYED_STATUS_IDS = (5, 6, 8)
+
+
+def review_platform_gaps(reviews: DataFrame, platforms: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Active current reviews in a deployed status without an active platform link.
+
+    A deployed model should name where it runs; these reviews record a
+    deployment but no active production platform.  ``platform_links`` counts
+    their links of any activity, to tell missing links from deactivated ones.
+    """
+    current = latest_reviews(reviews).where(
+        is_active("is_active") & F.col("dsr_status_id").isin(list(DEPLOYED_STATUS_IDS))
+    )
+    links = platforms.groupBy(F.col("dsr_id").alias("p_dsr")).agg(
+        F.count(F.lit(1)).alias("platform_links"),
+        F.count(F.when(is_active("is_active"), 1)).alias("active_links"),
+    )
+    st = F.broadcast(statuses.select(F.col("dsr_status_id").alias("sid"), F.col("dsr_status").alias("status")))
+    joined = current.join(links, F.col("dsr_id") == F.col("p_dsr"), "left").join(
+        st, F.col("dsr_status_id") == F.col("sid"), "left"
+    )
+    return joined.where(F.coalesce(F.col("active_links"), F.lit(0)) == 0).select(
+        "dsr_id", "dsr_status_id", "status", "actual_deployment_date",
+        F.coalesce(F.col("platform_links"), F.lit(0)).cast("long").alias("platform_links"),
+    )
