@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govtables.schemas import SETUP_ACTOR, STATUS_NAMES, STATUS_SCHEMA, TASK_TYPE_SCHEMA, TASK_TYPES
+from govtables.operators.tables import stamp_audit
 from govtables.sources.snapshots import SnapshotStore
 
 
@@ -22,9 +23,9 @@ def store_for(spark: SparkSession, store_root: str | None) -> SnapshotStore:
 
 def status_seed(spark: SparkSession, now: dt.datetime | None = None) -> DataFrame:
     """The eight seeded review statuses, numbered 1..8 in seeding order."""
-    stamp = (now or dt.datetime.now()).replace(microsecond=0)
-    rows = [(i + 1, name, "Y", stamp, SETUP_ACTOR, stamp, None) for i, name in enumerate(STATUS_NAMES)]
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    rows = [(i + 1, name, "Y", None, None, None, None) for i, name in enumerate(STATUS_NAMES)]
+    seeded = stamp_audit(spark.createDataFrame(rows, STATUS_SCHEMA), SETUP_ACTOR, now or dt.datetime.now())
+    return seeded.select(*STATUS_SCHEMA.fieldNames())
 
 
 def task_type_seed(spark: SparkSession) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from govtables.operators.constraints import conform, row_violations
 from govtables.operators.numbering import assign_sequence, sequence_next_value
+from govtables.operators.tables import add_column, update
 from govtables.plans.common import status_seed, task_type_seed
 from govtables.schemas import SPECS, STATUS_NAMES
 from govtables.sources.snapshots import SnapshotStore
@@ -49,10 +50,8 @@ def backfill_pre_dsr(store: SnapshotStore, ref_records: DataFrame) -> DataFrame:
     IMPL_SYSTEM rows; other rows are unchanged (their ``pre_dsr`` stays NULL).
     """
     impl = F.col("record_type") == "IMPL_SYSTEM"
-    base = ref_records if "pre_dsr" in ref_records.columns else ref_records.withColumn(
-        "pre_dsr", F.lit(None).cast("string")
-    )
-    updated = base.withColumn("pre_dsr", F.when(impl, F.lit("Y")).otherwise(F.col("pre_dsr")))
+    base = add_column(ref_records, "pre_dsr", T.StringType())
+    updated = update(base, {"pre_dsr": "Y"}, where=impl)
     path = store.write("ref_records", updated)
     published = store.spark.read.parquet(path)
     return published.where(impl).select("record_id", "parent_id", "name", "flag", "pre_dsr")

@@ -96,3 +96,17 @@ def test_approximate_queries_within_tolerance(spark, sf001):
         for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i + 1 - q * n) for i in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_update_add_append_and_stamp(spark):
+    from govtables.operators.tables import add_column, append_rows, stamp_audit, update
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    got = update(df, {"v": "z"}, where=F.col("id") == 2).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, "a"), (2, "z")]
+    assert add_column(df, "w", T.StringType()).columns == ["id", "v", "w"]
+    both = append_rows(df, spark.createDataFrame([(1, "a")], "id long, v string"))
+    assert both.count() == 3
+    stamped = stamp_audit(df.withColumn("audit_created_date_time", F.lit(None)), -4, dt.datetime(2022, 7, 8, 1, 2, 3, 999))
+    row = stamped.first()
+    assert (row["audit_created_by"], row["updated_date_time"]) == (-4, dt.datetime(2022, 7, 8, 1, 2, 3))
