@@ -99,3 +99,13 @@ def keyed_types(
         picks += [F.col(f"{prefix}_{col}"), F.col(f"{prefix}_candidates")]
     table = rows.groupBy(F.col(key).alias(k)).agg(*aggs).select(k, *picks)
     return table, k
+
+
+def require_unambiguous(df: DataFrame, message: Column) -> DataFrame:
+    """Fail the job on any row whose taken lookup was ambiguous.
+
+    Applied as a filter, so the check runs whichever columns a reader asks
+    for (a projection holding it could be pruned away); rows without a
+    message pass unchanged.
+    """
+    return df.where(F.when(message.isNotNull(), F.raise_error(message)).isNull())

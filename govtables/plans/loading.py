@@ -114,8 +114,10 @@ def run_load(
     applied = L.applied_files(outcomes)
     existing = _existing_max(store, users_path, applied)
     rows = appended_rows(plan, existing, applied).checkpoint(eager=True)
+    # one file per batch folder: cluster the rows by the folder keys first
     (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.repartition("target", "version", "sequence")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("target", "version", "sequence").parquet(users_path)
     )
     update = L.ledger_update(outcomes, plan.resume_with_folder, "stop")
@@ -139,7 +141,7 @@ USERS_SCHEMA = (
 def read_users(store: SnapshotStore) -> DataFrame | None:
     """The loaded users (partition values read back as text, as written)."""
     path = f"{store.root}/{USERS_DIR}"
-    if not store._fs.exists(store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+    if not store.path_exists(path):
         return None
     return store.spark.read.schema(USERS_SCHEMA).parquet(path)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from govtables.functions import code_key, person_name
 from govtables.operators.lookups import (
-    ambiguity, fail_on, first_per_key, keyed, keyed_types, left_lookup, records_of,
+    ambiguity, fail_on, first_per_key, keyed, keyed_types, left_lookup, records_of, require_unambiguous,
 )
 
 SEEDED_TASK_TYPES = [103, 104, 105, 106, 107]
@@ -166,7 +166,7 @@ def task_tool_resolution(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
     lookups fail the job."""
     r = resolve_tasks(tasks, ref_records)
     msg = F.col("_conflict")
-    return r.select(
+    return require_unambiguous(r, msg).select(
         "task_id", "generic_type", "generic_id", "tool_id",
         fail_on(msg, F.col("tool_name"), "string").alias("tool_name"),
         fail_on(msg, F.col("MODEL_ID"), "bigint").alias("model_id"),
@@ -181,7 +181,7 @@ def cus_rai_tool_lookup(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
     t = left_lookup(t, crai, "generic_id", "crai")
     t = left_lookup(t, cus, "crai_parent", "cus")
     msg = F.coalesce(ambiguity(F.lit(True), "crai", "CUS_RAI"), ambiguity(F.lit(True), "cus", "CUS"))
-    return t.select(
+    return require_unambiguous(t, msg).select(
         "task_id", "generic_id",
         fail_on(msg, F.col("crai_parent"), "bigint").alias("cus_id"),
         fail_on(msg, F.col("cus_name"), "string").alias("tool_name"),
@@ -200,7 +200,7 @@ def oi_first_model(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
     t = left_lookup(tools, oi, "tool_id", "oi")
     t = left_lookup(t, model, "oi_model_id", "oim")
     msg = ambiguity(F.lit(True), "oim", "MODEL")
-    return t.select(
+    return require_unambiguous(t, msg).select(
         "tool_id",
         F.col("oi_model_id").alias("model_id"),
         fail_on(msg, F.col("oim_name"), "string").alias("model_name"),
@@ -218,6 +218,7 @@ def mrf_sources(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
     t = left_lookup(t, rm, "generic_id", "rm")
     gg = F.col("_g")
     msg = F.coalesce(ambiguity(gg == "rai", "rai", "RAI"), ambiguity(gg == "rm", "rm", "RM"))
+    t = require_unambiguous(t, msg)
     sid = F.when(gg == "rai", F.col("rai_source_id")).otherwise(F.col("rm_source_id"))
     stype = F.when(gg == "rai", F.col("rai_source_type")).otherwise(F.col("rm_source_type"))
     return t.select(
@@ -264,7 +265,7 @@ def build_task_report(
         names, F.col("user_id") == F.col("name_user_id"), "left"
     )
     msg = F.col("_conflict")
-    return rows.select(
+    return require_unambiguous(rows, msg).select(
         F.col("start_date").alias("START_DATE"), F.col("end_date").alias("END_DATE"),
         F.col("due_date").alias("DUE_DATE"), F.col("generic_id").alias("GENERIC_ID"),
         F.col("generic_type").alias("GENERIC_TYPE"), F.col("tool_id").alias("TOOL_ID"),

@@ -59,6 +59,10 @@ class SnapshotStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def path_exists(self, path: str) -> bool:
+        """Whether a file or folder exists on the store's file system."""
+        return bool(self._fs.exists(self._Path(path)))
+
     def snapshot_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/{_PREFIX}{version:08d}"
 

@@ -111,7 +111,6 @@ def batch_stream_load(spark: SparkSession, root: str, store: SnapshotStore, chec
     )
     q.awaitTermination()
     loaded = f"{store.root}/{LOADED_DIR}"
-    jvm = spark.sparkContext._jvm
-    if not store._fs.exists(jvm.org.apache.hadoop.fs.Path(loaded)):
+    if not store.path_exists(loaded):
         return spark.createDataFrame([], "target string, path string, seq long, first_name string, last_name string, email_id string")
     return spark.read.parquet(loaded).select("target", "path", "seq", "first_name", "last_name", "email_id")

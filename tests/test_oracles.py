@@ -25,7 +25,7 @@ def test_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
     if scale == "odd" and name in ODD_FAILS:
         with pytest.raises(Exception, match="several"):
-            _run(spark, name, root).collect()
+            _run(spark, name, root).count()
         return
     df = _run(spark, name, root)
     cols, rows = duck_rows(root, load_sql(name))
