@@ -19,7 +19,8 @@ Per micro-batch, with ``foreachBatch``:
    last batch id) and the seen paths as new snapshots.
 
 A replayed batch id at or below the stored one is skipped, so a restart after
-step 4 repeats nothing, and a restart before it redoes the same batch.
+step 4 repeats nothing, and a restart before it redoes the same batch (seen
+paths carry their batch id, so a redo ignores its own earlier entries).
 """
 
 from __future__ import annotations
@@ -56,9 +57,12 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     if state.where(F.col("batch_id") >= batch_id).limit(1).count() > 0:
         return
     seen = store.read(SEEN)
+    if seen is not None:
+        # entries of this batch id come from an interrupted earlier attempt of it
+        seen = seen.where(F.col("batch_id") < batch_id)
     arrivals = L.first_arrivals(batch)
     if seen is not None:
-        arrivals = arrivals.join(seen, "path", "left_anti")
+        arrivals = arrivals.join(seen.select("path"), "path", "left_anti")
     parsed = L.parse_manifest(arrivals).select("path", "folder", "sequence", "seq_num")
     files = arrivals.select("path", "target", "modified_at", "attempt_output", "payload").join(parsed, "path")
     st = state.select("target", F.col("version").alias("s_version"), "high", "stopped")
@@ -94,7 +98,8 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
         (F.col("stopped") | F.coalesce(F.col("any_fail") == 1, F.lit(False))).alias("stopped"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
-    new_seen = arrivals.select("path") if seen is None else seen.unionByName(arrivals.select("path"))
+    mine_seen = arrivals.select("path", F.lit(batch_id).cast("long").alias("batch_id"))
+    new_seen = mine_seen if seen is None else seen.unionByName(mine_seen)
     store.write(SEEN, new_seen)
     store.write(STATE, new_state)
 

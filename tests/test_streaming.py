@@ -58,3 +58,26 @@ def test_batch_stream_is_split_invariant(spark, sf001, scratch):
     split = batches.batch_stream_load(spark, feed_root, SnapshotStore(spark, os.path.join(scratch, "b")),
                                       max_files_per_trigger=1)
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_batch_redone_after_crash_between_writes(spark, sf001, scratch, monkeypatch):
+    from govtables.sources.snapshots import SnapshotStore as Store
+
+    whole = batches.batch_stream_load(spark, sf001, SnapshotStore(spark, os.path.join(scratch, "a")))
+    store = SnapshotStore(spark, os.path.join(scratch, "b"))
+    original = Store.write
+
+    def crash_before_state(self, name, df, partition_by=None):
+        if name == batches.STATE and self.exists(batches.SEEN):
+            raise RuntimeError("driver lost before the state was published")
+        return original(self, name, df, partition_by)
+
+    ckpt = os.path.join(scratch, "ckpt")
+    monkeypatch.setattr(Store, "write", crash_before_state)
+    try:
+        batches.batch_stream_load(spark, sf001, store, checkpoint=ckpt)
+    except Exception:
+        pass
+    monkeypatch.setattr(Store, "write", original)
+    again = batches.batch_stream_load(spark, sf001, store, checkpoint=ckpt)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in whole.collect())
