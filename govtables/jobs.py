@@ -150,7 +150,7 @@ def review_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def review_row_numbers(spark: SparkSession, root: str) -> DataFrame:
     rows = _reviews(spark, root).select("dsr_id", "updated_date_time", "dsr_title")
-    numbered = number_rows(rows, ["dsr_id", "updated_date_time", "dsr_title"], name="row_no")
+    numbered = number_rows(rows, ["dsr_id", "updated_date_time", "dsr_title"], name="row_no", stable_input=True)
     return numbered.select("row_no", "dsr_id", "updated_date_time", "dsr_title")
 
 

@@ -38,11 +38,37 @@ _BASE = "__base"
 _LOW_BITS = (1 << 33) - 1
 
 
-def _num_partitions(df: DataFrame, requested: int | None) -> int:
+_MAX_PARTITIONS = 200_000
+
+
+def _num_partitions(df: DataFrame, requested: int | None, materialized: bool = False) -> int:
+    """Range partitions for ``df``: its size over the advisory partition size
+    (the target adaptive execution uses), at least two.
+
+    For a plain scan the plan's size statistic is exact enough.  For anything
+    else the estimate can be far off (joins multiply estimates), so a
+    ``materialized`` (checkpointed) input is counted instead and sized at the
+    schema's row width.
+    """
     if requested:
         return max(1, int(requested))
     conf = df.sparkSession.conf
-    return max(2, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    try:
+        if materialized:
+            size = df.count() * int(df._jdf.schema().defaultSize())
+        else:
+            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return max(2, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    return int(min(max(2, -(-size // advisory)), _MAX_PARTITIONS))
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    t = text.strip().lower()
+    num = t.rstrip("kmgb")
+    return int(float(num) * units.get(t[len(num):] or "b", 1))
 
 
 def number_rows(
@@ -52,6 +78,7 @@ def number_rows(
     partition_by: Sequence[str] = (),
     start: int = 1,
     num_partitions: int | None = None,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps, in ``order_by`` order.
 
@@ -60,6 +87,11 @@ def number_rows(
     remaining columns, so only rows identical in every column take their
     numbers in an arbitrary order.  The result equals a single-partition
     ``row_number`` of the same order, whatever the input partitioning.
+
+    The tie-breaker separating identical rows is a row position, which must
+    not change if a task is re-run.  Unless ``stable_input`` says the input is
+    a plain file scan (fixed splits, fixed order), the input is checkpointed
+    first so that positions come from fixed files.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -67,10 +99,10 @@ def number_rows(
     rest = [c for c in df.columns if c not in part and c not in order]
     sortable = [c for c in rest if _orderable(df.schema[c].dataType)]
     keys = part + order + sortable
-    n = _num_partitions(df, num_partitions)
-
+    source = df if stable_input else df.checkpoint(eager=True)
+    n = _num_partitions(source, num_partitions, materialized=not stable_input)
     staged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        source.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + [_TIE]])
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys + [_TIE]])
         .checkpoint(eager=True)
@@ -162,7 +194,8 @@ def running_offsets(
     sum inside each partition.  No step holds more than one partition.
     """
     checkpoint_dir(counts.sparkSession)
-    n = _num_partitions(counts, num_partitions)
+    counts = counts.checkpoint(eager=True)
+    n = _num_partitions(counts, num_partitions, materialized=True)
     staged = (
         counts.repartitionByRange(n, F.col(key).asc_nulls_first())
         .checkpoint(eager=True)

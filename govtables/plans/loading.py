@@ -181,7 +181,7 @@ def identity_append(batch_files: DataFrame, existing_max: int = 0) -> DataFrame:
         "modified_at", "path", "pos", F.col("row.first_name").alias("first_name"),
         F.col("row.last_name").alias("last_name"), F.col("row.email_id").alias("email_id"),
     )
-    numbered = number_rows(rows, ["modified_at", "path", "pos"], name="rank")
+    numbered = number_rows(rows, ["modified_at", "path", "pos"], name="rank", stable_input=True)
     return numbered.select(
         (F.lit(existing_max) + F.col("rank")).cast("int").alias("user_id"),
         "first_name", "last_name", "email_id", "path",

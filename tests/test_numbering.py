@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from govtables.operators.numbering import assign_sequence, number_rows, running_offsets
 
 
-def _reference(rows, order, part=None):
+def _brute_force(rows, order, part=None):
     # brute force: sort in Python with NULLs first, number per group
     def key(r):
         return tuple((v is not None, v if v is not None else 0) for v in (r[i] for i in order))
@@ -29,7 +29,7 @@ def test_matches_single_partition_row_number(spark, rows, parts):
     df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
     got = number_rows(df, ["a", "b"], name="n", num_partitions=parts).collect()
     got = sorted((tuple(r) for r in got), key=lambda x: tuple((v is None, v) for v in x))
-    assert got == _reference(rows, [0, 1])
+    assert got == _brute_force(rows, [0, 1])
 
 
 def test_per_group_numbering_with_a_hot_group(spark):
@@ -38,7 +38,7 @@ def test_per_group_numbering_with_a_hot_group(spark):
     rows = [("hot", rnd.randint(0, 50)) for _ in range(3000)] + [(f"g{i % 7}", i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, v int")
     got = sorted(tuple(r) for r in number_rows(df, ["v"], name="n", partition_by=["g"], num_partitions=6).collect())
-    want = sorted(_reference(rows, [1], part=0))
+    want = sorted(_brute_force(rows, [1], part=0))
     assert got == want
 
 
