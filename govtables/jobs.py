@@ -48,18 +48,22 @@ def review_report(spark: SparkSession, root: str, store_root: str | None = None)
 
 
 def review_models(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (model, review) pairs: each review's own model and its child models."""
     return rr.review_models(read_table(spark, root, "reviews"), read_table(spark, root, "review_children"))
 
 
 def active_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Active review-to-entity links, repeats kept."""
     return rr.active_associations(read_table(spark, root, "review_links"))
 
 
 def review_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per review version: seeded status name and approval, acknowledgement and active flags."""
     return rr.review_flags(read_table(spark, root, "reviews"), status_seed(spark))
 
 
 def production_platforms(spark: SparkSession, root: str) -> DataFrame:
+    """Each platform link with the production platform of its implementation system."""
     return rr.production_platforms(read_table(spark, root, "review_platforms"), read_table(spark, root, "ref_records"))
 
 
@@ -78,26 +82,32 @@ def task_report(spark: SparkSession, root: str, store_root: str | None = None) -
 
 
 def task_assignment_join(spark: SparkSession, root: str) -> DataFrame:
+    """Assignments with a user joined to their task when its type is seeded."""
     return tr.task_assignment_join(read_table(spark, root, "task_assignments"), read_table(spark, root, "tasks"))
 
 
 def assigned_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per assigned user: distinct names, sorted and joined by ' | '."""
     return tr.assigned_users(read_table(spark, root, "task_assignments"), read_table(spark, root, "people"))
 
 
 def task_tool_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's tool name and model, by the route its generic type selects."""
     return tr.task_tool_resolution(read_table(spark, root, "tasks"), read_table(spark, root, "ref_records"))
 
 
 def cus_rai_tool_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """For CUS RAI tasks: the CUS tool reached through the RAI record."""
     return tr.cus_rai_tool_lookup(read_table(spark, root, "tasks"), read_table(spark, root, "ref_records"))
 
 
 def oi_first_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission referenced by OI tasks: the least linked model and its name."""
     return tr.oi_first_model(read_table(spark, root, "tasks"), read_table(spark, root, "ref_records"))
 
 
 def mrf_sources(spark: SparkSession, root: str) -> DataFrame:
+    """For RAI and RM tasks: source id and type of the finding they point to."""
     return tr.mrf_sources(read_table(spark, root, "tasks"), read_table(spark, root, "ref_records"))
 
 
@@ -107,32 +117,39 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Active current reviews per seeded status (plus Unknown), zeros kept."""
     return ra.review_status_summary(_reviews(spark, root), status_seed(spark))
 
 
 def reviewer_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer and creation year: active current reviews, approved and open."""
     return ra.reviewer_workload(_reviews(spark, root))
 
 
 def deployment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 deployment delay per target year."""
     return ra.deployment_delay_quantiles(_reviews(spark, root))
 
 
 def stale_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Active, unclosed current reviews idle for 90 days before 2027-01-01."""
     return ra.stale_reviews(_reviews(spark, root))
 
 
 def submission_review_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission: current reviews citing it, any complete, in progress."""
     return ra.submission_review_status(_reviews(spark, root), read_table(spark, root, "submissions"))
 
 
 def system_deployments(spark: SparkSession, root: str) -> DataFrame:
+    """Per system: distinct reviews and models deployed on it, and link rows."""
     return ra.system_deployments(
         read_table(spark, root, "review_platforms"), read_table(spark, root, "ref_records"), _reviews(spark, root)
     )
 
 
 def model_review_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per covered model: name, reviews, platform links and systems reached."""
     return ra.model_review_coverage(
         _reviews(spark, root), read_table(spark, root, "review_children"),
         read_table(spark, root, "review_platforms"), read_table(spark, root, "ref_records"),
@@ -140,6 +157,7 @@ def model_review_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per review: report rows, distinct models and rows with a production platform."""
     t = rr.review_inputs(spark, root)
     report = rr.build_review_report(
         t["reviews"], t["review_children"], t["review_links"], t["review_platforms"],
@@ -149,6 +167,7 @@ def review_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_row_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free row numbers over all review rows by id, update time and title."""
     rows = _reviews(spark, root).select("dsr_id", "updated_date_time", "dsr_title")
     numbered = number_rows(rows, ["dsr_id", "updated_date_time", "dsr_title"], name="row_no", stable_input=True)
     return numbered.select("row_no", "dsr_id", "updated_date_time", "dsr_title")
@@ -156,22 +175,27 @@ def review_row_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 # -- task analytics -----------------------------------------------------------
 def task_type_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per task type: tasks, completed, mean days start to end, late."""
     return ta.task_type_durations(read_table(spark, root, "tasks"))
 
 
 def overdue_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks open past due at 2027-01-01, or finished after their due date."""
     return ta.overdue_tasks(read_table(spark, root, "tasks"))
 
 
 def approx_task_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per task type: approximate distinct assignees and exact assignments."""
     return ta.approx_task_users(read_table(spark, root, "task_assignments"), read_table(spark, root, "tasks"))
 
 
 def user_open_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignee: open, total and distinct open tasks on latest records."""
     return ta.user_open_workload(read_table(spark, root, "task_assignments"))
 
 
 def people_current(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per user with a display name."""
     return ta.people_current(read_table(spark, root, "people"))
 
 
@@ -181,6 +205,7 @@ def _all(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 
 
 def code_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw spellings of each code under its case- and trailing-space-free form."""
     names = sorted({t for t, _ in q.CODE_COLUMNS})
     return q.code_variants(_all(spark, root, names))
 
@@ -192,20 +217,24 @@ DUPLICATE_REPORT_TABLES = [
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, distinct rows and repeated first-column values."""
     return q.duplicate_row_report(_all(spark, root, DUPLICATE_REPORT_TABLES))
 
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, per keyed table."""
     return q.key_violations(_all(spark, root, list(q.TABLE_KEYS)))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per referencing column: references that point to no row."""
     names = ["reviews", "review_links", "review_platforms", "review_children", "submissions", "people",
              "ref_records", "tasks", "task_assignments"]
     return q.orphan_references(_all(spark, root, names))
 
 
 def lookup_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue keys with several records."""
     return q.lookup_key_conflicts(read_table(spark, root, "ref_records"))
 
 
@@ -252,38 +281,47 @@ def batch_manifest(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def manifest_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Version, sequence and naming checks per batch path."""
     return _plan(spark, root).parsed
 
 
 def naming_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Batch folders and files whose names break the naming rules."""
     return _plan(spark, root).issues
 
 
 def version_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Batch files of exactly each target's requested version."""
     return _plan(spark, root).selection.select("target", "version", "path", "file_name", "sequence")
 
 
 def missing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current requests whose version has no folder for the target."""
     return _plan(spark, root).missing
 
 
 def version_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Version rotation over each target's request history."""
     return L.version_transitions(read_table(spark, root, "load_requests"))
 
 
 def resume_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Where each requesting target resumes: state, ledger or zero."""
     return _plan(spark, root).resume
 
 
 def pending_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Pending batches under numeric ordering, numbered in apply order."""
     return _plan(spark, root).pending("numeric").drop("seq_num")
 
 
 def pending_lexical(spark: SparkSession, root: str) -> DataFrame:
+    """Pending batches when sequence and mark compare as text."""
     return _plan(spark, root).pending("lexical").drop("seq_num")
 
 
 def load_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of each pending batch and the last outcome per target."""
     return _plan(spark, root).outcomes("numeric").select(
         "target", "path", "apply_order", "outcome", "failed", "last_message"
     )
@@ -316,24 +354,29 @@ def incremental_load(spark: SparkSession, root: str, store_root: str | None = No
 
 
 def loaded_user_duplicates(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Per target: appended rows, distinct people and shared emails."""
     return ld.loaded_user_duplicates(incremental_load(spark, root, store_root))
 
 
 def load_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every request of each target in time order from an empty state."""
     batch_files, requests, _ = _load_inputs(spark, root)
     arrivals = L.first_arrivals(batch_files)
     return L.replay_history(requests, L.parse_manifest(arrivals), arrivals, batch_files)
 
 
 def first_bootstrap_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per target: least file name in its bootstrap folder."""
     return L.first_bootstrap_file(read_table(spark, root, "batch_files"))
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per target and folder: files, distinct paths, payload rows, last change."""
     return L.batch_counts(read_table(spark, root, "batch_files"))
 
 
 def identity_append(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload row of every batch with the next identity integers."""
     return ld.identity_append(read_table(spark, root, "batch_files"))
 
 
@@ -351,6 +394,7 @@ def initial_load_state(spark: SparkSession, root: str, store_root: str | None =
 
 
 def state_stamp_parse(spark: SparkSession, root: str) -> DataFrame:
+    """State rows with their text stamp parsed back to a timestamp."""
     return ld.state_stamp_parse(read_table(spark, root, "load_marks"))
 
 
@@ -361,41 +405,50 @@ def _conform(spark: SparkSession, root: str, name: str, store_root: str | None)
 
 
 def conform_reviews(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish conforming review rows; quarantine the rest with rule names."""
     return _conform(spark, root, "reviews", store_root)
 
 
 def conform_review_links(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish conforming review link rows; quarantine the rest."""
     return _conform(spark, root, "review_links", store_root)
 
 
 def conform_review_platforms(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish conforming platform link rows; quarantine the rest."""
     return _conform(spark, root, "review_platforms", store_root)
 
 
 def conform_review_children(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish conforming child link rows; quarantine the rest."""
     return _conform(spark, root, "review_children", store_root)
 
 
 def row_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken NOT NULL or length rule of the review table."""
     return mt.review_row_violations(_reviews(spark, root))
 
 
 def backfill_pre_dsr(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Set the pre-review flag on every implementation system record."""
     store = _fresh_store(spark, store_root, "backfill")
     return mt.backfill_pre_dsr(store, read_table(spark, root, "ref_records"))
 
 
 def add_acknowledged_column(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Add the acknowledgement flag to submissions without rewriting files."""
     store = _fresh_store(spark, store_root, "evolve")
     return mt.add_acknowledged_column(store, read_table(spark, root, "submissions"))
 
 
 def sequence_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Key review links from a bounded sequence and store its next value."""
     store = _fresh_store(spark, store_root, "sequence")
     return mt.sequence_keys(store, read_table(spark, root, "review_links"))
 
 
 def apply_schema_version(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Apply the review-workflow schema version as one job."""
     store = _fresh_store(spark, store_root, "schema-version")
     summary = mt.apply_schema_version(
         spark, store, read_table(spark, root, "ref_records"), read_table(spark, root, "submissions")
@@ -419,14 +472,17 @@ def _closure(spark: SparkSession, root: str):
 
 
 def model_descendants(spark: SparkSession, root: str) -> DataFrame:
+    """All models reachable from each parent model, with the shortest depth."""
     return _closure(spark, root)[1]
 
 
 def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Models that are their own ancestors, with the shortest cycle."""
     return graph.cycles(_closure(spark, root)[1])
 
 
 def lineage_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's top-most ancestors and its depth below them."""
     edges, closure = _closure(spark, root)
     return graph.roots(edges, closure)
 
