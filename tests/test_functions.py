@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from govtables.functions import (
     code_in, format_stamp, is_active, parse_stamp, person_name, round_to_seconds, strip_whitespace,
@@ -73,4 +72,3 @@ def test_no_python_udf_in_report_plans(spark, sf001):
     for df in (rr, tr):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None

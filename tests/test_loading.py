@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from govtables.operators import loading as L
 from govtables.plans import loading as ld
@@ -169,4 +168,3 @@ def test_replay_equals_brute_force(spark, scale):
     want = _brute_force_replay([r.asDict() for r in files.drop("payload").collect()],
                                [r.asDict() for r in reqs.collect()])
     assert got == want
-    assert F is not None

@@ -1,7 +1,6 @@
 """Worked examples of both reports, built from small made-up rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from govtables.plans.common import status_seed, task_type_seed
 from govtables.plans.review_report import build_review_report
@@ -110,4 +109,3 @@ def test_ambiguous_lookup_fails_only_when_taken(spark):
     assert task_tool_resolution(dsr_task, ref).collect()[0]["tool_name"] == "M5"
     with pytest.raises(Exception, match="several CUS records"):
         task_tool_resolution(cus_task, ref).collect()
-    assert F is not None
