@@ -32,6 +32,20 @@ from govtables.sources import manifest
 from govtables.sources.tables import read_table
 
 
+#: Jobs that publish whole rows return these columns of the published table.
+RETURNED_COLUMNS = {
+    "reviews": ["dsr_id", "model_id", "dsr_title", "is_active", "rationale", "release_identifier",
+                "updated_date_time", "audit_created_date_time"],
+    "review_links": ["id", "dsr_id", "entity_type", "entity_in_progress", "is_active", "association_date"],
+    "review_platforms": ["id", "dsr_id", "ait", "platform", "is_active", "association_date"],
+    "review_children": ["dsr_ims_association_id", "dsr_id", "ims_model_number_parent", "ims_model_number_child",
+                        "is_active", "association_date"],
+    "reviews_current": ["dsr_id", "updated_date_time", "dsr_status_id", "model_id", "is_active", "dsr_closure_date"],
+    "task_assignments_current": ["task_user_id", "task_id", "user_id", "status", "assigned_date_time"],
+    "review_stream": ["dsr_id", "updated_date_time", "dsr_status_id"],
+}
+
+
 # -- review report ------------------------------------------------------------
 def review_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Build the review report, publish it as a table snapshot and as view ``DSR_VIEW``."""
@@ -242,14 +256,16 @@ def lookup_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def review_latest_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Merge the review feed into the current review table (one row per review)."""
     store = store_for(spark, store_root)
-    return upsert(store, "reviews_current", _reviews(spark, root), ["dsr_id"], review_version_order())
+    current = upsert(store, "reviews_current", _reviews(spark, root), ["dsr_id"], review_version_order())
+    return current.select(*RETURNED_COLUMNS["reviews_current"])
 
 
 def task_assignment_latest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Merge replayed assignment rows into the current assignment table."""
     store = store_for(spark, store_root)
     changes = read_table(spark, root, "task_assignments")
-    return upsert(store, "task_assignments_current", changes, ["task_user_id"], ta.assignment_order())
+    current = upsert(store, "task_assignments_current", changes, ["task_user_id"], ta.assignment_order())
+    return current.select(*RETURNED_COLUMNS["task_assignments_current"])
 
 
 # -- incremental loading ------------------------------------------------------
@@ -401,7 +417,7 @@ def state_stamp_parse(spark: SparkSession, root: str) -> DataFrame:
 # -- table maintenance --------------------------------------------------------
 def _conform(spark: SparkSession, root: str, name: str, store_root: str | None) -> DataFrame:
     store = _fresh_store(spark, store_root, f"conform-{name}")
-    return mt.conform_table(store, name, read_table(spark, root, name))
+    return mt.conform_table(store, name, read_table(spark, root, name)).select(*RETURNED_COLUMNS[name])
 
 
 def conform_reviews(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -490,7 +506,8 @@ def lineage_roots(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming ----------------------------------------------------------------
 def review_change_stream(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Current reviews maintained from the review feed read as a stream."""
-    return changes.review_change_stream(spark, root, _fresh_store(spark, store_root, "review-stream"))
+    current = changes.review_change_stream(spark, root, _fresh_store(spark, store_root, "review-stream"))
+    return current.select(*RETURNED_COLUMNS["review_stream"])
 
 
 def assignment_status_stream(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

@@ -3,12 +3,8 @@ SELECT dsr_ims_association_id,
   dsr_id,
   ims_model_number_parent,
   ims_model_number_child,
-  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date,
   is_active,
-  make_timestamp(CAST(floor((epoch_us(audit_created_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS audit_created_date_time,
-  audit_created_by,
-  make_timestamp(CAST(floor((epoch_us(updated_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS updated_date_time,
-  updated_by
+  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date
 FROM review_children
 WHERE dsr_ims_association_id IS NOT NULL
   AND dsr_id IS NOT NULL

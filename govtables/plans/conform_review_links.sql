@@ -2,11 +2,9 @@
 SELECT id,
   dsr_id,
   entity_type,
-  entity_id,
-  model_id,
-  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date,
   entity_in_progress,
-  is_active
+  is_active,
+  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date
 FROM review_links
 WHERE id IS NOT NULL
   AND dsr_id IS NOT NULL

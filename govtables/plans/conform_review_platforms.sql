@@ -1,17 +1,10 @@
 -- Rows of review_platforms that satisfy the declared NOT NULL and length rules, times rounded to seconds.
 SELECT id,
   dsr_id,
-  platform_id,
-  model_id,
   ait,
   platform,
-  fact_sys_id,
-  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date,
   is_active,
-  make_timestamp(CAST(floor((epoch_us(audit_created_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS audit_created_date_time,
-  audit_created_by,
-  make_timestamp(CAST(floor((epoch_us(updated_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS updated_date_time,
-  updated_by
+  make_timestamp(CAST(floor((epoch_us(association_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS association_date
 FROM review_platforms
 WHERE id IS NOT NULL
   AND dsr_id IS NOT NULL

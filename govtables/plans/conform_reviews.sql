@@ -2,31 +2,11 @@
 SELECT dsr_id,
   model_id,
   dsr_title,
-  deployment_prior_to_approval,
+  is_active,
   rationale,
-  mrm_acceptance_of_rationale,
-  make_timestamp(CAST(floor((epoch_us(impl_testing_due_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS impl_testing_due_date,
-  make_timestamp(CAST(floor((epoch_us(target_deployment_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS target_deployment_date,
-  make_timestamp(CAST(floor((epoch_us(actual_deployment_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS actual_deployment_date,
   release_identifier,
-  dsr_reviewer_id,
-  source_type,
-  source_id,
-  dsr_status,
-  make_timestamp(CAST(floor((epoch_us(audit_created_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS audit_created_date_time,
-  audit_created_by,
   make_timestamp(CAST(floor((epoch_us(updated_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS updated_date_time,
-  updated_by,
-  make_timestamp(CAST(floor((epoch_us(dsr_closure_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS dsr_closure_date,
-  is_active,
-  dsr_submitter_id,
-  dsr_status_id,
-  dsr_approve_comments,
-  dsr_reject_comments,
-  acknowledgement_approve_comments,
-  make_timestamp(CAST(floor((epoch_us(dsr_submission_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS dsr_submission_date,
-  dsr_acknowledge_by,
-  make_timestamp(CAST(floor((epoch_us(dsr_reviewer_approval_date) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS dsr_reviewer_approval_date
+  make_timestamp(CAST(floor((epoch_us(audit_created_date_time) + 500000) / 1000000.0) AS BIGINT) * 1000000) AS audit_created_date_time
 FROM reviews
 WHERE dsr_id IS NOT NULL
   AND model_id IS NOT NULL
