@@ -530,3 +530,8 @@ def review_report_incremental(spark: SparkSession, root: str, store_root: str |
 def review_platform_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Deployed, active current reviews without an active platform link."""
     return ra.review_platform_gaps(_reviews(spark, root), read_table(spark, root, "review_platforms"), status_seed(spark))
+
+
+def reviewer_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: approved current reviews and days from submission to approval."""
+    return ra.reviewer_turnaround(_reviews(spark, root))

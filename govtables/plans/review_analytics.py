@@ -214,3 +214,25 @@ def review_platform_gaps(reviews: DataFrame, platforms: DataFrame, statuses: Dat
         "dsr_id", "dsr_status_id", "status", "actual_deployment_date",
         F.coalesce(F.col("platform_links"), F.lit(0)).cast("long").alias("platform_links"),
     )
+
+
+def reviewer_turnaround(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per reviewer: how long approval takes on current reviews.
+
+    Counts current reviews with both a submission date and a reviewer
+    approval date, and gives the approximate median and 90th percentile of
+    days between them (``percentile_approx``: bounded memory per reviewer,
+    rank error about ``1/accuracy``) and the exact mean.  Reviews without a
+    known reviewer form their own group.
+    """
+    current = latest_reviews(reviews).where(
+        F.col("dsr_submission_date").isNotNull() & F.col("dsr_reviewer_approval_date").isNotNull()
+    )
+    days = fractional_days_between("dsr_submission_date", "dsr_reviewer_approval_date")
+    q = F.percentile_approx(days, [0.5, 0.9], accuracy)
+    return (
+        current.groupBy("dsr_reviewer_id")
+        .agg(F.count(F.lit(1)).alias("approved_reviews"), F.avg(days).alias("mean_days"), q.alias("q"))
+        .select("dsr_reviewer_id", "approved_reviews", "mean_days",
+                F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p90_days"))
+    )

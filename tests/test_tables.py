@@ -110,3 +110,26 @@ def test_update_add_append_and_stamp(spark):
     stamped = stamp_audit(df.withColumn("audit_created_date_time", F.lit(None)), -4, dt.datetime(2022, 7, 8, 1, 2, 3, 999))
     row = stamped.first()
     assert (row["audit_created_by"], row["updated_date_time"]) == (-4, dt.datetime(2022, 7, 8, 1, 2, 3))
+
+
+def test_reviewer_turnaround_within_tolerance(spark, sf001):
+    from govtables.plans.review_analytics import reviewer_turnaround
+
+    reviews = read_table(spark, sf001, "reviews")
+    cur = latest_reviews(reviews).where(
+        F.col("dsr_submission_date").isNotNull() & F.col("dsr_reviewer_approval_date").isNotNull()
+    )
+    days = {}
+    for r in cur.select("dsr_reviewer_id", fractional_days_between("dsr_submission_date", "dsr_reviewer_approval_date").alias("d")).collect():
+        days.setdefault(r["dsr_reviewer_id"], []).append(r["d"])
+    got = reviewer_turnaround(reviews).collect()
+    assert {r["dsr_reviewer_id"] for r in got} == set(days)
+    for r in got:
+        values = sorted(days[r["dsr_reviewer_id"]])
+        assert r["approved_reviews"] == len(values)
+        assert abs(r["mean_days"] - sum(values) / len(values)) < 1e-9
+        for q, v in ((0.5, r["median_days"]), (0.9, r["p90_days"])):
+            assert v in values
+            rank = values.index(v) + 1
+            last = len(values) - values[::-1].index(v)
+            assert rank - 1 <= q * len(values) + 1 and last + 1 >= q * len(values) - 1
