@@ -535,3 +535,8 @@ def review_platform_gaps(spark: SparkSession, root: str) -> DataFrame:
 def reviewer_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer: approved current reviews and days from submission to approval."""
     return ra.reviewer_turnaround(_reviews(spark, root))
+
+
+def task_timeline_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Per seeded task type: completed tasks over the type's timeline or past due."""
+    return ta.task_timeline_breaches(read_table(spark, root, "tasks"), task_type_seed(spark))

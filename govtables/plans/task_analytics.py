@@ -86,3 +86,17 @@ def people_current(people: DataFrame) -> DataFrame:
         "user_id", "display_name", "last_name", "first_name", "updated_date_time",
         person_name(F.trim(F.col("display_name")), F.col("last_name"), F.col("first_name")).alias("name"),
     )
+
+
+def task_timeline_breaches(tasks: DataFrame, task_types: DataFrame) -> DataFrame:
+    """Per seeded task type: completed tasks, those that took longer than the
+    type's timeline (whole days from start to end above ``timeline_days``), and
+    those finished after their own due date."""
+    types = F.broadcast(task_types.select("task_type_id", "task_type_name", "timeline_days"))
+    done = tasks.where(F.col("end_date").isNotNull()).join(types, "task_type_id", "inner")
+    span = whole_days_between("start_date", "end_date")
+    return done.groupBy("task_type_id", "task_type_name", "timeline_days").agg(
+        F.count(F.lit(1)).alias("completed"),
+        F.count(F.when(span > F.col("timeline_days"), 1)).alias("over_timeline"),
+        F.count(F.when(F.col("end_date") > F.col("due_date"), 1)).alias("late"),
+    )
