@@ -1,17 +1,21 @@
 """Keyed upserts into snapshot tables.
 
-Parquet has no MERGE.  An upsert here reads the published snapshot, unions
-the change batch, keeps the latest row per key (``latest_per_key``: an
+Parquet has no MERGE.  ``upsert`` reads the published snapshot, unions the
+change batch, keeps the latest row per key (``latest_per_key``: an
 aggregate, so the order of batches and repeats does not matter), and writes
-the result as the next snapshot.  Readers keep seeing the previous snapshot
-until the new one commits.
+the result as the next snapshot; readers keep seeing the previous snapshot
+until the new one commits.  ``upsert_buckets`` is for streams, where a
+replayed batch is harmless: it rewrites only the hash buckets a batch
+touches, so its cost follows the batch rather than the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from govtables.operators.latest import latest_per_key
 from govtables.sources.snapshots import SnapshotStore
@@ -29,3 +33,46 @@ def upsert(store: SnapshotStore, table: str, changes: DataFrame, key: Sequence[s
     merged = merge_latest(current, changes, key, order)
     path = store.write(table, merged)
     return store.spark.read.schema(changes.schema).parquet(path)
+
+
+def upsert_buckets(
+    spark,
+    path: str,
+    changes: DataFrame,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int,
+    schema: T.StructType,
+) -> None:
+    """Upsert ``changes`` into a table partitioned by a hash bucket of ``key``.
+
+    Only the buckets the changes fall in are read, merged (``merge`` gets the
+    union of their current rows and the changes, and must be idempotent) and
+    rewritten with dynamic partition overwrite; untouched buckets are never
+    read or written.  ``schema`` is the table's schema without the bucket.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    keyed = changes.withColumn("bucket", bucket)
+    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]  # at most `buckets` values
+    if not touched:
+        return
+    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
+    both = keyed
+    if exists:
+        both = spark.read.schema(full).parquet(path).where(F.col("bucket").isin(touched)).unionByName(keyed)
+    merged = merge(both.drop("bucket")).withColumn("bucket", bucket)
+    (
+        merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(path)
+    )
+
+
+def read_buckets(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Read a bucketed table written by ``upsert_buckets`` (empty if absent)."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
+    return spark.read.schema(full).parquet(path).drop("bucket")

@@ -1,7 +1,7 @@
 """Streaming upkeep of current tables from change feeds.
 
 Each job reads a raw table as a file stream and applies every micro-batch with
-``foreachBatch`` as a keyed upsert into a snapshot table.  The upserts are
+``foreachBatch`` as a keyed upsert into a table.  The upserts are
 idempotent (latest row per key, or the greatest running count per key), so a
 micro-batch replayed after a failure leaves the same table; the stream's
 checkpoint in the shared checkpoint folder records which files were consumed,
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from govtables.operators.latest import review_version_order
-from govtables.operators.upsert import merge_latest
+from govtables.operators.upsert import merge_latest, read_buckets, upsert_buckets
 from govtables.session import scratch_path
 from govtables.sources.snapshots import SnapshotStore
 from govtables.sources.tables import stream_table
@@ -29,20 +30,31 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def review_change_stream(spark: SparkSession, root: str, store: SnapshotStore, checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``reviews_current`` up to date from the review feed; returns it."""
+                         max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """Keep the current review table up to date from the review feed; returns it.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(dsr_id), buckets)``.
+    A micro-batch reads and rewrites only the buckets its keys fall in
+    (dynamic partition overwrite), so its cost follows the batch, not the
+    table.  Merging is idempotent (latest version per key), so a batch
+    replayed after a crash, even one that stopped half way through replacing
+    buckets, leaves the same table.
+    """
     feed = stream_table(spark, root, "reviews", max_files_per_trigger)
+    path = f"{store.root}/{CURRENT_REVIEWS}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(CURRENT_REVIEWS, schema=feed.schema)
-        store.write(CURRENT_REVIEWS, merge_latest(current, batch, ["dsr_id"], review_version_order()))
+        def merge(rows: DataFrame) -> DataFrame:
+            return merge_latest(None, rows, ["dsr_id"], review_version_order())
+
+        upsert_buckets(spark, path, batch, ["dsr_id"], merge, buckets, feed.schema)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint or scratch_path(spark, "review-stream"))
-    return store.read(CURRENT_REVIEWS, schema=feed.schema)
+    return read_buckets(spark, path, feed.schema)
 
 
 def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStore, checkpoint: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Daily assignment events per status from the assignment feed.
 
     The stream keeps a running count per (day, status, user) in its state
@@ -54,14 +66,21 @@ def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStor
         F.to_date("assigned_date_time").alias("day"), F.lower(F.trim("status")).alias("status"), "user_id"
     ).groupBy("day", "status", "user_id").count()
 
+    path = f"{store.root}/{STATUS_COUNTS}"
+    schema = T.StructType([
+        T.StructField("day", T.DateType()), T.StructField("status", T.StringType()),
+        T.StructField("user_id", T.LongType()), T.StructField("count", T.LongType()),
+    ])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        # counts only grow, so the greatest count per key is the latest
+        return rows.groupBy("day", "status", "user_id").agg(F.max("count").alias("count"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(STATUS_COUNTS, schema=batch.schema)
-        both = batch if current is None else current.unionByName(batch)
-        merged = both.groupBy("day", "status", "user_id").agg(F.max("count").alias("count"))
-        store.write(STATUS_COUNTS, merged)
+        upsert_buckets(spark, path, batch, ["day", "status", "user_id"], merge, buckets, schema)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint or scratch_path(spark, "status-stream"))
-    table = store.read(STATUS_COUNTS)
+    table = read_buckets(spark, path, schema)
     return table.groupBy("day", "status").agg(
         F.sum("count").cast("long").alias("events"), F.count("user_id").alias("users")
     )
