@@ -1,18 +1,18 @@
 """The review report: one row per review, covered model, active association
 and platform link, with approval flags.
 
-Plan (all joins on ``dsr_id`` share one hash partitioning, so Spark shuffles
-the fact rows for them once):
+Plan (the joins that multiply rows all run on ``dsr_id`` and share one hash
+partitioning; every lookup happens before the fan-out):
 
 1. pairs: distinct (model, review) from each review's own model and every
-   child model linked to it;
-2. active review versions, each with its source submission (joined on
-   ``source_id`` before the rows fan out);
-3. pairs x active reviews x active associations, then the association filter
-   (association model equals the pair's model or the submission's model) --
-   applied before the platform fan-out;
-4. left joins to platform links (any activity), the seeded status, reviewer,
-   implementation system, system and model name; each match multiplies rows;
+   child model linked to it, with the model name;
+2. active review versions with their source submission, status name and
+   reviewer name;
+3. platform links (any activity) with their production platform, resolved
+   through implementation system and system;
+4. pairs x reviews x active associations, then the association filter
+   (association model equals the pair's model or the submission's model),
+   then the platform links -- the filter runs before the platform fan-out;
 5. gap-free ``view_Id`` by review id, then all other columns, NULLs first.
 """
 
@@ -109,7 +109,19 @@ def build_review_report(
     numbered: bool = True,
 ) -> DataFrame:
     """The denormalised review report (see module docstring)."""
-    pairs = review_models(reviews, children).withColumnRenamed("model_id", "pair_model")
+    # Each dimension is joined to the smallest relation it describes, before
+    # the fan-out: model names onto the pairs, submission, status and reviewer
+    # onto the review versions, implementation system and system onto the
+    # platform links.  The joins that multiply rows then all run on dsr_id and
+    # share one hash partitioning; wide fanned-out rows are never re-shuffled
+    # for a lookup.  Matches multiply rows exactly as joining later would.
+    models = records_of(ref_records, "MODEL").select(
+        F.col("record_id").alias("m_id"), F.col("name").alias("ModelName")
+    )
+    pairs = (
+        review_models(reviews, children).withColumnRenamed("model_id", "pair_model")
+        .join(models, F.col("pair_model") == F.col("m_id"), "left").drop("m_id")
+    )
 
     subs = submissions.select(
         F.col("submission_id").alias("sub_id"), F.col("model_id").alias("sub_model"),
@@ -128,19 +140,25 @@ def build_review_report(
         F.col("updated_date_time").alias("AuditUpdateDate"),
         F.col("dsr_closure_date").alias("AuditClosureDate"),
     )
-    reviews_with_source = active_reviews.join(subs, F.col("source_id") == F.col("sub_id"), "left")
+    reviewers = people.select(F.col("user_id").alias("reviewer_id"), F.col("full_name").alias("DsrReviewerName"))
+    # eight seeded rows: a fixed, proven-small broadcast
+    st = F.broadcast(statuses.select(F.col("dsr_status_id").alias("st_id"), F.col("dsr_status").alias("DSRStatus")))
+    reviews_full = (
+        active_reviews.join(subs, F.col("source_id") == F.col("sub_id"), "left")
+        .join(st, F.col("dsr_status_id") == F.col("st_id"), "left")
+        .join(reviewers, F.col("dsr_reviewer_id") == F.col("reviewer_id"), "left")
+    )
 
     assoc = active_associations(links).select(
         "dsr_id", F.col("entity_type").alias("EntityType"), F.col("entity_id").alias("EntityId"),
         F.col("model_id").alias("link_model"), F.col("association_date").alias("AssociationDate"),
     )
     covered = (
-        pairs.join(reviews_with_source, "dsr_id", "inner")
+        pairs.join(reviews_full, "dsr_id", "inner")
         .join(assoc, "dsr_id", "inner")
         .where((F.col("link_model") == F.col("pair_model")) | (F.col("link_model") == F.col("sub_model")))
     )
 
-    plat = platforms.select("dsr_id", "fact_sys_id")
     impl = records_of(ref_records, "IMPL_SYSTEM").select(
         F.col("record_id").alias("impl_id"), F.col("parent_id").alias("impl_sys"),
         F.col("name").alias("impl_name"), F.col("flag").alias("impl_flag"),
@@ -148,21 +166,14 @@ def build_review_report(
     systems = records_of(ref_records, "SYSTEM").select(
         F.col("record_id").alias("system_id"), F.col("name").alias("system_name")
     )
-    models = records_of(ref_records, "MODEL").select(
-        F.col("record_id").alias("m_id"), F.col("name").alias("ModelName")
-    )
-    reviewers = people.select(F.col("user_id").alias("reviewer_id"), F.col("full_name").alias("DsrReviewerName"))
-    # eight seeded rows: a fixed, proven-small broadcast
-    st = F.broadcast(statuses.select(F.col("dsr_status_id").alias("st_id"), F.col("dsr_status").alias("DSRStatus")))
-
-    wide = (
-        covered.join(plat, "dsr_id", "left")
-        .join(st, F.col("dsr_status_id") == F.col("st_id"), "left")
-        .join(reviewers, F.col("dsr_reviewer_id") == F.col("reviewer_id"), "left")
+    platform_names = (
+        platforms.select("dsr_id", "fact_sys_id")
         .join(impl, F.col("fact_sys_id") == F.col("impl_id"), "left")
         .join(systems, F.col("impl_sys") == F.col("system_id"), "left")
-        .join(models, F.col("pair_model") == F.col("m_id"), "left")
+        .select("dsr_id", platform_name(F.col("impl_flag"), F.col("impl_name"), F.col("system_name"))
+                .alias("ProductionPlatform"))
     )
+    wide = covered.join(platform_names, "dsr_id", "left")
     report = wide.select(
         F.col("dsr_id").alias("DsrId"), "EntityType", "EntityId",
         F.col("pair_model").alias("ModelId"), "ModelName",
@@ -170,7 +181,7 @@ def build_review_report(
         "AssociationDate",
         yes_no(code_in("sub_status", IN_PROGRESS_STATUSES)).alias("EntityInProgress"),
         "Title",
-        platform_name(F.col("impl_flag"), F.col("impl_name"), F.col("system_name")).alias("ProductionPlatform"),
+        "ProductionPlatform",
         "DeploymentPriorToApproval", "Rationale", "ImplementationTestingDueDate",
         "TargetDeploymentDate", "ActualDeploymentDate", "ReleaseIdentifier", "DsrReviewerName",
         yes_no(code_in("DSRStatus", APPROVED_STATUSES)).alias("DsrReviewerApproval"),
