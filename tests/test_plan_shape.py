@@ -32,3 +32,21 @@ def test_plan_shape(spark, name):
         if "Exchange SinglePartition" in ln:
             nxt = lines[i + 1]
             assert nxt.startswith("HashAggregate(keys=[]") or "HashAggregate(keys=[__part" in nxt, nxt
+
+
+def _formatted(df):
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def test_catalogue_filters_reach_the_scan(spark):
+    plan = _formatted(jobs.task_tool_resolution(spark, data_dir("sf0.001")))
+    for record_type in ["CUS", "CUS_RAI", "MODEL", "OI", "RAI", "RM"]:
+        assert f"EqualTo(record_type,{record_type})" in plan or f"In(record_type" in plan
+
+
+def test_review_scan_reads_only_needed_columns(spark):
+    plan = _formatted(jobs.review_flags(spark, data_dir("sf0.001")))
+    schemas = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "dsr_id" in ln]
+    assert schemas and all("rationale" not in ln and "dsr_title" not in ln for ln in schemas)
