@@ -168,3 +168,37 @@ def test_replay_equals_brute_force(spark, scale):
     want = _brute_force_replay([r.asDict() for r in files.drop("payload").collect()],
                                [r.asDict() for r in reqs.collect()])
     assert got == want
+
+
+def test_naming_rules(spark):
+    names = [
+        ("version-2.6.x", "1-a.parquet"), ("v2.6.9", "1-a.parquet"), ("version-1.2.3x", "07-a.parquet"),
+        ("version-1.2.3x", "readme"), ("version-1.2.3x", "notes-1.parquet"), ("version-0", "readme"),
+    ]
+    rows = [dict(path=f"batches/t/{f}/{n}", target="t", folder=f, file_name=n, modified_at=T0, payload=[])
+            for f, n in names]
+    parsed = L.parse_manifest(L.first_arrivals(frame(spark, "batch_files", rows)))
+    flags = {(r["folder"], r["file_name"]): (r["version"], r["folder_ok"], r["file_ok"], r["seq_num"], r["bootstrap"])
+             for r in parsed.collect()}
+    assert flags[("version-2.6.x", "1-a.parquet")] == ("2.6.x", False, True, 1, False)
+    assert flags[("v2.6.9", "1-a.parquet")] == (None, False, True, 1, False)
+    assert flags[("version-1.2.3x", "07-a.parquet")] == ("1.2.3x", True, True, 7, False)
+    assert flags[("version-1.2.3x", "readme")][2:4] == (False, None)
+    assert flags[("version-0", "readme")][4] is True
+    issues = sorted((r["folder"], r["file_name"], r["issue"]) for r in L.naming_issues(parsed).collect())
+    assert issues == [
+        ("v2.6.9", None, "folder"), ("version-1.2.3x", "notes-1.parquet", "file"),
+        ("version-1.2.3x", "readme", "file"), ("version-2.6.x", None, "folder"),
+    ]
+
+
+def test_empty_or_padded_marks_read_as_numbers(spark):
+    reqs = requests(spark, [("t1", "2.6.9"), ("t2", "2.6.9 "), ("t3", "2.6.5")])
+    marks_df = marks(spark, [
+        dict(target="t1", kind="state", version="2.6.9", mark=""),
+        dict(target="t2", kind="state", version="2.6.5", mark="4"),
+        dict(target="t2", kind="ledger", version="2.6.9", mark="12 \n"),
+    ])
+    got = {r["target"]: (r["previous_version"], r["mark"], r["source"])
+           for r in L.resume_marks(L.current_requests(reqs), marks_df).collect()}
+    assert got == {"t1": ("2.6.9", "0", "state"), "t2": ("2.6.5", "12", "ledger"), "t3": ("0", "0", "none")}
