@@ -80,3 +80,14 @@ def test_running_offsets(spark):
         want[k] = acc
         acc += k % 4 + 1
     assert got == want
+
+
+def test_append_with_identity_continues_after_existing_keys(spark):
+    from govtables.operators.numbering import append_with_identity
+
+    rows = spark.createDataFrame([("a", 2), ("a", 1), ("b", 1), ("a", 1)], "target string, pos int")
+    out = append_with_identity(rows.join(spark.createDataFrame([("a", 10)], "target string, top int"), "target", "left"),
+                               ["pos"], key="user_id", existing_max=F.coalesce(F.col("top"), F.lit(0)),
+                               partition_by=["target"])
+    got = sorted((r["target"], r["pos"], r["user_id"]) for r in out.collect())
+    assert got == [("a", 1, 11), ("a", 1, 12), ("a", 2, 13), ("b", 1, 1)]
