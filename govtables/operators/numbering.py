@@ -99,14 +99,7 @@ def number_rows(
     rest = [c for c in df.columns if c not in part and c not in order]
     sortable = [c for c in rest if _orderable(df.schema[c].dataType)]
     keys = part + order + sortable
-    source = df if stable_input else df.checkpoint(eager=True)
-    n = _num_partitions(source, num_partitions, materialized=not stable_input)
-    staged = (
-        source.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + [_TIE]])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys + [_TIE]])
-        .checkpoint(eager=True)
-    )
+    staged = stage_ranges(df, keys, num_partitions, stable_input)
     located = staged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
@@ -124,6 +117,25 @@ def number_rows(
     return numbered.select(*df.columns, name)
 
 
+def stage_ranges(
+    df: DataFrame, keys: Sequence[str], num_partitions: int | None = None, stable_input: bool = False
+) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` plus a per-row tie-breaker, sort each
+    partition and checkpoint it.  Rows equal on every key (a hot group) are
+    told apart by the tie-breaker, so they spread over as many partitions as
+    their share of the data calls for."""
+    keys = list(keys)
+    source = df if stable_input else df.checkpoint(eager=True)
+    n = _num_partitions(source, num_partitions, materialized=not stable_input)
+    order = [F.col(k).asc_nulls_first() for k in keys + [_TIE]]
+    return (
+        source.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .checkpoint(eager=True)
+    )
+
+
 def _orderable(t: T.DataType) -> bool:
     if isinstance(t, T.MapType):
         return False

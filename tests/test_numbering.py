@@ -91,3 +91,16 @@ def test_append_with_identity_continues_after_existing_keys(spark):
                                partition_by=["target"])
     got = sorted((r["target"], r["pos"], r["user_id"]) for r in out.collect())
     assert got == [("a", 1, 11), ("a", 1, 12), ("a", 2, 13), ("b", 1, 1)]
+
+
+def test_hot_identical_group_spreads_over_partitions(spark):
+    from govtables.operators.numbering import stage_ranges
+
+    # a third of the rows are one identical row; the rest are distinct
+    hot = spark.range(3000).select(F.lit(7).alias("k"), F.lit("same").alias("v"))
+    rest = spark.range(6000).select((F.col("id") % 500).alias("k"), F.col("id").cast("string").alias("v"))
+    staged = stage_ranges(hot.unionByName(rest), ["k", "v"], num_partitions=9)
+    sizes = [r[1] for r in staged.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    hot_parts = staged.where((F.col("k") == 7) & (F.col("v") == "same")).select(F.spark_partition_id()).distinct().count()
+    assert hot_parts >= 2
+    assert max(sizes) <= 2 * (9000 / 9)
