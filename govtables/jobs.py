@@ -540,3 +540,8 @@ def reviewer_turnaround(spark: SparkSession, root: str) -> DataFrame:
 def task_timeline_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Per seeded task type: completed tasks over the type's timeline or past due."""
     return ta.task_timeline_breaches(read_table(spark, root, "tasks"), task_type_seed(spark))
+
+
+def review_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between consecutive versions of each review."""
+    return ra.review_status_history(_reviews(spark, root))

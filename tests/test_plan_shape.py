@@ -11,7 +11,7 @@ LAZY_JOBS = [
     "review_models", "active_associations", "review_flags", "production_platforms", "review_fanout",
     "review_row_numbers", "review_status_summary", "reviewer_workload", "deployment_delay_quantiles",
     "stale_reviews", "submission_review_status", "system_deployments", "model_review_coverage",
-    "review_platform_gaps", "reviewer_turnaround", "task_assignment_join", "assigned_users", "task_tool_resolution",
+    "review_platform_gaps", "reviewer_turnaround", "review_status_history", "task_assignment_join", "assigned_users", "task_tool_resolution",
     "cus_rai_tool_lookup", "oi_first_model", "mrf_sources", "task_type_durations", "task_timeline_breaches", "overdue_tasks",
     "approx_task_users", "user_open_workload", "people_current", "code_variants", "duplicate_row_report",
     "key_violations", "orphan_references", "lookup_key_conflicts", "row_violations", "manifest_parse",
