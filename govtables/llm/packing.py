@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_CACHED_WORDS = 1_200_000
+#: Of about 200 bytes each.
+_CACHED_WORDS = 2_000_000
 _caches: dict[str, "_WordIds"] = {}
 
 
@@ -53,12 +55,31 @@ class _WordIds:
         if len(known) > _CACHED_WORDS:
             known.clear()
             known[b""] = b""
-        split = [_words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            known[word] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        words: list[bytes] = []
+        bounds = [0]
+        for text in texts:
+            words += _words(text)
+            bounds.append(len(words))
+        ids = [*map(known.get, words)]
+        unknown = [i for i, own in enumerate(ids) if own is None]
+        new = {words[i] for i in unknown}
+        stems = [(word, _stem(word)) for word in new]
+        parts = [p for p in {p for word, stem in stems for p in (stem, word[len(stem) :])} if p not in known]
+        found = self._tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        for part, own in zip(parts, found):
+            known[part] = array("I", own.ids).tobytes()
+        for word, stem in stems:
+            if stem is not word:
+                known[word] = known[stem] + known[word[len(stem) :]]
+        for i in unknown:
+            ids[i] = known[words[i]]
+        return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _stem(word: bytes) -> bytes:
+    """``word`` without the punctuation after its last letter or digit, which is always split off."""
+    stem = word.rstrip(b".,;:!?|%*$#&)")
+    return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
 
 
 def _words(text: str) -> list[bytes]:
