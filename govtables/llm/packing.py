@@ -62,23 +62,23 @@ class _WordIds:
             bounds.append(len(words))
         ids = [*map(known.get, words)]
         unknown = [i for i, own in enumerate(ids) if own is None]
-        new = {words[i] for i in unknown}
-        stems = [(word, _stem(word)) for word in new]
-        parts = [p for p in {p for word, stem in stems for p in (stem, word[len(stem) :])} if p not in known]
+        stems = {word: _stem(word) for word in {words[i] for i in unknown}}
+        parts = {p for word, stem in stems.items() for p in (stem, word[len(stem) :])}
+        parts = [p for p in parts if p not in known]
         found = self._tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
         for part, own in zip(parts, found):
             known[part] = array("I", own.ids).tobytes()
-        for word, stem in stems:
-            if stem is not word:
-                known[word] = known[stem] + known[word[len(stem) :]]
-        for i in unknown:
-            ids[i] = known[words[i]]
+        for i in unknown:  # a word with punctuation is seldom seen again
+            stem = stems[words[i]]
+            ids[i] = known[stem] + known[words[i][len(stem) :]]
         return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _stem(word: bytes) -> bytes:
     """``word`` without the punctuation after its last letter or digit, which is always split off."""
     stem = word.rstrip(b".,;:!?|%*$#&)")
+    if stem[-1:].isalnum():
+        return stem
     return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
 
 
