@@ -41,7 +41,7 @@ def _member(headers: dict[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode()
-    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(9, zlib.DEFLATED, 31)
     return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -87,7 +87,7 @@ def write_archives(
                 columns = [part[c].to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to")]
                 made = [page_record(p, u, h.encode(), d, r, date) for p, u, h, d, r in zip(*columns)]
                 # what sorts equal is the same record
-                keys = [f"{u or ''}\0{-1 if p is None else p:020d}\0{d}" for p, u, _, d, _ in zip(*columns)]
+                keys = [f"{u or ''}\0{-1 if p is None else p:020d}\0{d[:8]}" for p, u, _, d, _ in zip(*columns)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(made, pa.binary())], ["key", "record"])
 
     records = keyed.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(compress, "key string, record binary")
