@@ -254,15 +254,21 @@ def lookup_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- current tables (upserts) -------------------------------------------------
 def review_latest_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Merge the review feed into the current review table (one row per review)."""
-    store = store_for(spark, store_root)
+    """Merge the review feed into the current review table (one row per review).
+
+    The table is kept in ``store_root``; without it the merge starts afresh.
+    """
+    store = _fresh_store(spark, store_root, "reviews-current")
     current = upsert(store, "reviews_current", _reviews(spark, root), ["dsr_id"], review_version_order())
     return current.select(*RETURNED_COLUMNS["reviews_current"])
 
 
 def task_assignment_latest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Merge replayed assignment rows into the current assignment table."""
-    store = store_for(spark, store_root)
+    """Merge replayed assignment rows into the current assignment table.
+
+    The table is kept in ``store_root``; without it the merge starts afresh.
+    """
+    store = _fresh_store(spark, store_root, "assignments-current")
     changes = read_table(spark, root, "task_assignments")
     current = upsert(store, "task_assignments_current", changes, ["task_user_id"], ta.assignment_order())
     return current.select(*RETURNED_COLUMNS["task_assignments_current"])

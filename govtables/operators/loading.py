@@ -354,13 +354,13 @@ def replay_history(requests: DataFrame, parsed: DataFrame, arrivals: DataFrame,
         parsed.where(F.col("seq_num").isNotNull())
         .join(outcome, F.col("path") == F.col("a_path"), "inner")
         .where(F.col("folder").startswith("version-"))
-        .select("target", F.substring("folder", len("version-") + 1, 1 << 20).alias("version"), "file_name",
+        .select("target", F.expr("substring(folder, 9)").alias("version"), "file_name",
                 "sequence", "seq_num",
                 F.col("outcome").startswith("ERROR:").alias("failed"))
     )
     has_folder = (
         batch_files.where(F.col("folder").startswith("version-"))
-        .select("target", F.substring("folder", len("version-") + 1, 1 << 20).alias("version"))
+        .select("target", F.expr("substring(folder, 9)").alias("version"))
         .distinct().withColumn("folder_exists", F.lit(True))
     )
     chains = reqs.select("target", "version").distinct().join(has_folder, ["target", "version"], "left")

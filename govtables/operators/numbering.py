@@ -38,9 +38,6 @@ _BASE = "__base"
 _LOW_BITS = (1 << 33) - 1
 
 
-_MAX_PARTITIONS = 200_000
-
-
 def _num_partitions(df: DataFrame, requested: int | None, materialized: bool = False) -> int:
     """Range partitions for ``df``: its size over the advisory partition size
     (the target adaptive execution uses), at least two.
@@ -61,7 +58,7 @@ def _num_partitions(df: DataFrame, requested: int | None, materialized: bool = F
             size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return max(2, int(conf.get("spark.sql.shuffle.partitions", "200")))
-    return int(min(max(2, -(-size // advisory)), _MAX_PARTITIONS))
+    return int(max(2, -(-size // advisory)))
 
 
 def _bytes(text: str) -> int:
@@ -108,10 +105,10 @@ def number_rows(
     )
     running = Window.partitionBy(*part).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn(_BASE, F.coalesce(F.sum(_CNT).over(running), F.lit(0))).drop(_CNT)
-    if not part:
-        # one row per partition: bounded by the partition count
-        offsets = F.broadcast(offsets)
-    numbered = located.join(offsets, part + [_PART], "inner").withColumn(
+    # without groups, one row per partition: bounded by the partition count
+    keyed = offsets.select(*[F.col(c).alias(f"__of_{c}") for c in part + [_PART]], _BASE, _FIRST)
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in part + [_PART]]  # NULL is a group like any other
+    numbered = located.join(keyed if part else F.broadcast(keyed), same, "inner").withColumn(
         name, (F.lit(start) + F.col(_BASE) + F.col(_POS) - F.col(_FIRST)).cast("long")
     )
     return numbered.select(*df.columns, name)

@@ -102,7 +102,7 @@ def _route(g: Column, values: dict[str, Column], default: Column) -> Column:
     return out.otherwise(default)
 
 
-def _resolved_columns(t_tool_id: Column) -> dict[str, Column]:
+def _resolved_columns(t_tool_id: Column, sources: bool = True) -> dict[str, Column]:
     """tool_name, MODEL_ID, MRF source and the conflict message of each task."""
     g = F.col("_g")
     no_tool = t_tool_id.isNull()
@@ -143,8 +143,7 @@ def _resolved_columns(t_tool_id: Column) -> dict[str, Column]:
         ambiguity(g == "est midc", "midc", "MIDC_CYCLE"),
         ambiguity(g.isin("cus cr", "attestation", "est midc", "dsr") | other, "def", "MODEL"),
         ambiguity(g == "oi", "oim", "MODEL"),
-        ambiguity(g == "rai", "rai", "RAI"),
-        ambiguity(g == "rm", "rm", "RM"),
+        *([ambiguity(g == "rai", "rai", "RAI"), ambiguity(g == "rm", "rm", "RM")] if sources else []),
     )
     mrf_id = F.when(g == "rai", F.col("rai_source_id")).when(g == "rm", F.col("rm_source_id"))
     mrf_type = F.when(g == "rai", F.col("rai_source_type")).when(g == "rm", F.col("rm_source_type"))
@@ -154,17 +153,21 @@ def _resolved_columns(t_tool_id: Column) -> dict[str, Column]:
     }
 
 
-def resolve_tasks(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
-    """All task columns plus tool_name, MODEL_ID, MRF source and ``_conflict``."""
+def resolve_tasks(tasks: DataFrame, ref_records: DataFrame, sources: bool = True) -> DataFrame:
+    """All task columns plus tool_name, MODEL_ID, MRF source and ``_conflict``.
+
+    Without ``sources``, ambiguous RAI and RM records are no conflict, as only
+    the MRF source reads them.
+    """
     t = _catalogue_lookups(tasks, ref_records)
-    cols = _resolved_columns(F.col("tool_id"))
+    cols = _resolved_columns(F.col("tool_id"), sources)
     return t.select(*tasks.columns, *[c.alias(n) for n, c in cols.items()])
 
 
 def task_tool_resolution(tasks: DataFrame, ref_records: DataFrame) -> DataFrame:
     """Each task's tool name and model id by its generic type; ambiguous taken
     lookups fail the job."""
-    r = resolve_tasks(tasks, ref_records)
+    r = resolve_tasks(tasks, ref_records, sources=False)
     msg = F.col("_conflict")
     return require_unambiguous(r, msg).select(
         "task_id", "generic_type", "generic_id", "tool_id",
