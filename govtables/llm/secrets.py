@@ -72,7 +72,9 @@ class MarkovRatio:
     def __init__(self, random: np.ndarray, ordinary: np.ndarray):
         logs = []
         for counts in (random, ordinary):
-            smooth = counts[:-1, :-1] + 0.5
+            own = counts[:-1, :-1]
+            # after a character hardly seen, what follows is as frequent as anywhere
+            smooth = own + 5 * (own.sum(axis=0) + 0.5) / (own.sum() + 0.5 * len(own))
             logs.append(np.log(smooth / smooth.sum(axis=1, keepdims=True)))
         self.table = logs[0] - logs[1]
 
