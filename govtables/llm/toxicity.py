@@ -131,7 +131,7 @@ def fit_chain(buckets: list[np.ndarray], labels: np.ndarray, categories: Sequenc
     return chain
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], rows: int = 20_000) -> Chain:
+def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], rows: int = 8_000) -> Chain:
     """Fit a chain on about ``rows`` labelled documents (all, if there are fewer).
 
     ``categories`` maps each category to an SQL condition on the columns of
@@ -153,7 +153,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str],
 
     # the sample has at most about `rows` rows of a few bytes, so it is sent to the texts
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    found = sample.mapInPandas(featurise, "doc_id bigint, truth array<int>, buckets binary").toPandas()
+    found = sample.mapInPandas(featurise, "doc_id bigint, truth array<int>, buckets binary").toArrow().to_pandas()
     found = found.sort_values("doc_id", kind="stable")
     truth = np.array(found["truth"].tolist(), dtype=int).reshape(len(found), len(categories))
     return fit_chain([np.frombuffer(b, np.int32) for b in found["buckets"]], truth, list(categories))
