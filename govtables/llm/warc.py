@@ -90,8 +90,8 @@ def write_archives(
                 keys = [f"{u or ''}\0{-1 if p is None else p:020d}\0{d[:8]}" for p, u, _, d, _ in zip(*columns)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(made, pa.binary())], ["key", "record"])
 
+    # compressed once for the sizes and again for the files, as keeping the records would take as much disk as the archives
     records = keyed.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(compress, "key string, record binary")
-    records = records.checkpoint()
     sizes = records.groupBy("key").agg(F.sum(F.octet_length("record")).alias("bytes"))
     files = running_offsets(sizes, "key", "bytes").groupBy(F.expr(f"offset div {file_bytes}").alias("file"))
     # one row per file
