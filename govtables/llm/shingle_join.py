@@ -45,13 +45,18 @@ class PartEnum:
 
     ``parts`` is the number of parts in a group, of which a signature leaves
     out one; ``ratio`` is how much larger the largest set of a band is than its
-    smallest; ``spare`` is the share of groups beyond those needed.  Thanks to
-    these, choices with fewer than ``least`` shingles can be left out unless a
-    set has so many of them that a link might rest on them alone.
+    smallest.
+
+    A set signs only as many groups, in a fixed order, as can differ in more
+    than one part from any set it links with, and one more.  Groups in which a
+    choice has fewer than ``least`` shingles don't count, and such choices, which
+    unrelated sets share, are left out.  Of two linked sets, the one that stops
+    first has a group that both sign alike.  A set without enough full groups
+    signs all choices.
     """
 
-    def __init__(self, similarity: Fraction, parts: int = 3, ratio: float = 1.5, spare: float = 0.1, least: int = 3):
-        self.similarity, self.parts, self.least, self.spare = similarity, parts, least, spare
+    def __init__(self, similarity: Fraction, parts: int = 3, ratio: float = 1.5, least: int = 1):
+        self.similarity, self.parts, self.least = similarity, parts, least
         self.ratio = max(ratio, float(1 / similarity))
         self.tops = [0, 1]  # the largest size of each band, by number
 
@@ -61,19 +66,21 @@ class PartEnum:
             self.tops.append(max(low, floor(low * self.ratio)))
         return int(np.searchsorted(self.tops, size))
 
+    def _differ(self, sizes: int) -> int:
+        """In how many shingles two linked sets of ``sizes`` together may differ."""
+        return floor((1 - self.similarity) / (1 + self.similarity) * sizes)
+
     @cache
     def _plan(self, band: int):
-        """Cell bounds, groups, parts, group count that a link needs, and the choices of parts."""
-        gap = (1 - self.similarity) / (1 + self.similarity)
-        differ = floor(gap * 2 * self.tops[band])
+        """Cell bounds, groups, parts and the choices of parts."""
+        differ = self._differ(2 * self.tops[band])
         parts, off = (self.parts, 1) if differ else (1, 0)
-        bad = differ // (off + 1)
-        groups = bad + 1 + floor(self.spare * (bad + 1))
+        groups = differ // (off + 1) + 1
         cells = groups * parts
         bounds = np.array([(i << 64) // cells for i in range(1, cells)], dtype=np.uint64)
         choices = np.array(list(combinations(range(parts), parts - off)))
         salt = mix(np.arange(groups * len(choices), dtype=np.uint64) + np.uint64(band << 40))
-        return bounds, groups, parts, groups - bad, choices, salt.reshape(groups, -1)
+        return bounds, groups, parts, off, choices, salt.reshape(groups, -1)
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         """The signatures of a sorted set of 64-bit hashes."""
@@ -86,14 +93,18 @@ class PartEnum:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
         found = []
         for b in bands:
-            bounds, groups, parts, needed, choices, salt = self._plan(b)
+            bounds, groups, parts, off, choices, salt = self._plan(b)
             at = np.concatenate(([0], np.searchsorted(shingles, bounds), [size]))
-            count = np.diff(at).reshape(groups, parts)[:, choices].sum(axis=2)
+            signed = np.diff(at).reshape(groups, parts)[:, choices].sum(axis=2) >= self.least
             value = mix(np.diff(sums[at]).reshape(groups, parts)[:, choices].sum(axis=2) ^ salt)
-            heavy = count >= self.least
-            if groups - heavy.all(axis=1).sum() >= needed:
-                heavy[:] = True
-            found.append(value[heavy])
+            largest = min(self.tops[b], floor(size / self.similarity))
+            needed = self._differ(size + largest) // (off + 1) + 1
+            full = np.cumsum(signed.all(axis=1))
+            if full[-1] >= needed:
+                signed[np.searchsorted(full, needed) + 1 :] = False
+            else:
+                signed[:] = True
+            found.append(value[signed])
         return np.concatenate(found)
 
 
@@ -106,8 +117,36 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate([np.zeros(0, np.uint64), *values])))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, _TEXTS_AT_ONCE) for at in range(0, batch.num_rows, _TEXTS_AT_ONCE))
+
+
+def _keys(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: set size and a key of 128 bits that equal sets share."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            sets = shingle_sets(part.column(1).to_pylist(), words)
+            keys = [_signed(np.array([own(s) for s in sets], np.uint64)) for own in (_key, _second_key)]
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0), sizes, *keys], ["doc_id", "n_shingles", "key", "key2"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "doc_id bigint, n_shingles bigint, key bigint, key2 bigint"
+    )
+
+
+def _key(shingles: np.ndarray) -> np.uint64:
+    return mix(shingles).sum()
+
+
+def _second_key(shingles: np.ndarray) -> np.uint64:
+    return mix(shingles ^ np.uint64(len(shingles) + 1)).sum()
+
+
 def _signatures(docs: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
-    """Per document: set size, a key of 128 bits that equal sets share, and the set's signatures.
+    """``key`` and ``signature`` for every signature of a set.
 
     A task writes the signatures of equal sets only once, so that many copies
     of a text cost little.
@@ -115,35 +154,29 @@ def _signatures(docs: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
-                sets = shingle_sets(part.column(1).to_pylist(), words)
-                keys = np.array([[mix(s).sum(), mix(s ^ np.uint64(len(s) + 1)).sum()] for s in sets], np.uint64)
-                own = []
-                for key, shingles in zip(keys[:, 0].tolist(), sets):
-                    own.append(np.zeros(0, np.uint64) if key in seen else scheme(shingles))
-                    seen.add(key)
-                if len(seen) > 2_000_000:
-                    seen.clear()
-                sizes = pa.array([len(s) for s in sets], pa.int64())
-                columns = [part.column(0), sizes, _signed(keys[:, 0].copy()), _signed(keys[:, 1].copy()), _lists(own)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "key2", "signatures"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, key bigint, key2 bigint, signatures array<bigint>"
-    )
+        for part in _parts(batches):
+            keys, found = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for shingles in shingle_sets(part.column(0).to_pylist(), words):
+                key = _key(shingles)
+                if int(key) not in seen:
+                    seen.add(int(key))
+                    found.append(scheme(shingles))
+                    keys.append(np.full(len(found[-1]), key, np.uint64))
+            if len(seen) > 2_000_000:
+                seen.clear()
+            columns = [_signed(np.concatenate(keys)), _signed(np.concatenate(found))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "signature"])
+
+    return docs.where("doc_id is not null").select("text").mapInArrow(sign, "key bigint, signature bigint")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The shingle sets of the documents in ``ids``, as ``id`` and ``shingles``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
-                sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist(), words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        for part in _parts(batches):
+            sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist(), words)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     if ids.count() <= _BROADCAST_ROWS:
         ids = F.broadcast(ids)
@@ -262,12 +295,13 @@ def similar_documents(docs: DataFrame, words: int = 3, similarity: str = "0.9",
     """
     checkpoint_dir(docs.sparkSession)
     threshold = Fraction(similarity)
-    signed = _signatures(docs, words, PartEnum(threshold, **scheme)).checkpoint()
+    signed = _keys(docs, words).checkpoint()
     some = signed.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("key", "key2").agg(F.min("doc_id").alias("first"))
 
     same = Window.partitionBy("signature").orderBy("key")
-    shared = some.select("key", F.explode("signatures").alias("signature")).withColumn("hub", F.first("key").over(same))
+    # read again from the texts, as signatures take more room than these
+    shared = _signatures(docs, words, PartEnum(threshold, **scheme)).withColumn("hub", F.first("key").over(same))
     pairs = shared.where("hub != key").select("hub", "key").distinct()
     named = classes.select("key", "first")
     pairs = pairs.join(named.withColumnRenamed("first", "id"), "key").drop("key")
@@ -275,7 +309,7 @@ def similar_documents(docs: DataFrame, words: int = 3, similarity: str = "0.9",
     pairs = pairs.select(F.col("first").alias("hub"), "id").checkpoint()
 
     ids = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct().checkpoint()
-    sets = _sets(docs, ids, words).checkpoint()
+    sets = _sets(docs, ids, words)  # dealt by id once, for both sides of the pairs
     compared = _compare(pairs, sets, threshold).checkpoint()
     links = compared.where("linked").select("hub", "id").unionByName(_links_in_groups(compared, threshold))
 
