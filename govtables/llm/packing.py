@@ -15,10 +15,12 @@ shuffled, never texts or ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,7 @@ class _WordIds:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {b"": b""}
+        (self._bar,) = self._tokenizer.encode("|", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self._known
@@ -65,15 +68,29 @@ class _WordIds:
         stems = {word: _stem(word) for word in {words[i] for i in unknown}}
         parts = {p for word, stem in stems.items() for p in (stem, word[len(stem) :])}
         parts = [p for p in parts if p not in known]
-        found = self._tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        for part, own in zip(parts, found):
-            known[part] = array("I", own.ids).tobytes()
+        self._learn([p for p in parts if b"|" not in p], 200)
+        self._learn([p for p in parts if b"|" in p], 1)
         for i in unknown:  # a word with punctuation is seldom seen again
             stem = stems[words[i]]
             ids[i] = known[stem] + known[words[i][len(stem) :]]
         return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+    def _learn(self, parts: list[bytes], together: int) -> None:
+        """Add the ids of ``parts``, so many ``together`` in one text with bars between, which is faster than one by one."""
+        groups = [parts[i : i + together] for i in range(0, len(parts), together)]
+        found = self._tokenizer.encode_batch_fast([b" | ".join(g).decode() for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found):
+            ids = array("I", encoded.ids)
+            bars = (np.flatnonzero(np.frombuffer(ids, np.uint32) == self._bar) * 4).tolist() if len(group) > 1 else []
+            if len(bars) != len(group) - 1:  # a part has a character that the tokenizer reads as a bar
+                self._learn(group, 1)
+                continue
+            data = ids.tobytes()
+            for part, start, end in zip(group, [0, *(b + 4 for b in bars)], [*bars, len(data)]):
+                self._known[part] = data[start:end]
+
+
 def _stem(word: bytes) -> bytes:
     """``word`` without the punctuation after its last letter or digit, which is always split off."""
     stem = word.rstrip(b".,;:!?|%*$#&)")
@@ -82,10 +99,15 @@ def _stem(word: bytes) -> bytes:
     return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
 
 
+#: Punctuation between a letter or digit and a space is split off, so it can be a word of its own.
+_CLOSING = re.compile(rb"[.,;:!?](?<=[a-z0-9].) ")
+
+
 def _words(text: str) -> list[bytes]:
     data = text.encode("utf-8", "replace").replace(b"\n", b" ")
     # the vocabulary is lower case; special tokens are matched before lowering
-    return (data if b"<|" in data else data.lower()).split(b" ")
+    data = data if b"<|" in data else data.lower()
+    return _CLOSING.sub(rb" \g<0>", data).split(b" ")
 
 
 def tokenize_pieces(
