@@ -7,6 +7,7 @@ session's warehouse folder); the rest return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from govtables.plans import review_refresh
 from govtables.plans import review_report as rr
 from govtables.plans import task_analytics as ta
 from govtables.plans import task_report as tr
+from govtables.plans import worklists as wl
 from govtables.plans.common import now_literal, seeded_table, status_seed, store_for, task_type_seed
 from govtables.session import scratch_path
 from govtables.sources import manifest
@@ -40,7 +42,6 @@ RETURNED_COLUMNS = {
     "review_platforms": ["id", "dsr_id", "ait", "platform", "is_active", "association_date"],
     "review_children": ["dsr_ims_association_id", "dsr_id", "ims_model_number_parent", "ims_model_number_child",
                         "is_active", "association_date"],
-    "reviews_current": ["dsr_id", "updated_date_time", "dsr_status_id", "model_id", "is_active", "dsr_closure_date"],
     "task_assignments_current": ["task_user_id", "task_id", "user_id", "status", "assigned_date_time"],
     "review_stream": ["dsr_id", "updated_date_time", "dsr_status_id"],
 }
@@ -145,9 +146,9 @@ def deployment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ra.deployment_delay_quantiles(_reviews(spark, root))
 
 
-def stale_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Active, unclosed current reviews idle for 90 days before 2027-01-01."""
-    return ra.stale_reviews(_reviews(spark, root))
+def stale_reviews(spark: SparkSession, root: str, as_of: dt.datetime = ra.DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Active, unclosed current reviews not updated for ``days`` before ``as_of``."""
+    return ra.stale_reviews(_reviews(spark, root), as_of, days)
 
 
 def submission_review_status(spark: SparkSession, root: str) -> DataFrame:
@@ -193,9 +194,9 @@ def task_type_durations(spark: SparkSession, root: str) -> DataFrame:
     return ta.task_type_durations(read_table(spark, root, "tasks"))
 
 
-def overdue_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Tasks open past due at 2027-01-01, or finished after their due date."""
-    return ta.overdue_tasks(read_table(spark, root, "tasks"))
+def overdue_tasks(spark: SparkSession, root: str, as_of: dt.datetime = ra.DEFAULT_AS_OF) -> DataFrame:
+    """Tasks open past due at ``as_of``, or finished after their due date."""
+    return ta.overdue_tasks(read_table(spark, root, "tasks"), as_of)
 
 
 def approx_task_users(spark: SparkSession, root: str) -> DataFrame:
@@ -259,8 +260,7 @@ def review_latest_versions(spark: SparkSession, root: str, store_root: str | Non
     The table is kept in ``store_root``; without it the merge starts afresh.
     """
     store = _fresh_store(spark, store_root, "reviews-current")
-    current = upsert(store, "reviews_current", _reviews(spark, root), ["dsr_id"], review_version_order())
-    return current.select(*RETURNED_COLUMNS["reviews_current"])
+    return upsert(store, "reviews_current", _reviews(spark, root), ["dsr_id"], review_version_order())
 
 
 def task_assignment_latest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -383,7 +383,7 @@ def loaded_user_duplicates(spark: SparkSession, root: str, store_root: str | Non
 def load_history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay every request of each target in time order from an empty state."""
     batch_files, requests, _ = _load_inputs(spark, root)
-    arrivals = L.first_arrivals(batch_files)
+    arrivals = L.first_arrivals(batch_files.drop("payload"))
     return L.replay_history(requests, L.parse_manifest(arrivals), arrivals, batch_files)
 
 
@@ -397,9 +397,9 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     return L.batch_counts(read_table(spark, root, "batch_files"))
 
 
-def identity_append(spark: SparkSession, root: str) -> DataFrame:
+def identity_append(spark: SparkSession, root: str, existing_max: int = 0) -> DataFrame:
     """Every payload row of every batch with the next identity integers."""
-    return ld.identity_append(read_table(spark, root, "batch_files"))
+    return ld.identity_append(read_table(spark, root, "batch_files"), existing_max)
 
 
 def initial_load_state(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -463,10 +463,12 @@ def add_acknowledged_column(spark: SparkSession, root: str, store_root: str | No
     return mt.add_acknowledged_column(store, read_table(spark, root, "submissions"))
 
 
-def sequence_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def sequence_keys(
+    spark: SparkSession, root: str, store_root: str | None = None, start: int = 1, step: int = 1
+) -> DataFrame:
     """Key review links from a bounded sequence and store its next value."""
     store = _fresh_store(spark, store_root, "sequence")
-    return mt.sequence_keys(store, read_table(spark, root, "review_links"))
+    return mt.sequence_keys(store, read_table(spark, root, "review_links"), start, step)
 
 
 def apply_schema_version(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -551,3 +553,50 @@ def task_timeline_breaches(spark: SparkSession, root: str) -> DataFrame:
 def review_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Status changes between consecutive versions of each review."""
     return ra.review_status_history(_reviews(spark, root))
+
+
+# -- worklists ----------------------------------------------------------------
+def signoff_control_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Active current reviews and the signoff controls they break."""
+    return wl.signoff_control_breaches(
+        read_table(spark, root, "reviews")
+    )
+
+
+def review_task_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Where the status of reviews and the open workflow tasks disagree."""
+    return wl.review_task_gaps(
+        read_table(spark, root, "reviews"), read_table(spark, root, "tasks")
+    )
+
+
+def model_deployment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and review: deployment dates and the platforms reached."""
+    return wl.model_deployment_timeline(
+        read_table(spark, root, "reviews"), read_table(spark, root, "review_children"), read_table(spark, root, "review_platforms"), read_table(spark, root, "ref_records")
+    )
+
+
+def model_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: the systems that run it or any model below it."""
+    return wl.model_change_impact(
+        read_table(spark, root, "reviews"), read_table(spark, root, "review_children"), read_table(spark, root, "review_platforms"), read_table(spark, root, "ref_records")
+    )
+
+
+def assignment_reassignments(spark: SparkSession, root: str) -> DataFrame:
+    """Each time a task assignment passes from one user to another."""
+    return ta.assignment_reassignments(
+        read_table(spark, root, "task_assignments"), read_table(spark, root, "assignment_changes")
+    )
+
+
+def model_open_items(spark: SparkSession, root: str, as_of: dt.datetime = ra.DEFAULT_AS_OF) -> DataFrame:
+    """Per model: open reviews and tasks, and those overdue at ``as_of``."""
+    t = _all(spark, root, ["reviews", "review_children", "tasks", "ref_records"])
+    return wl.model_open_items(t["reviews"], t["review_children"], t["tasks"], t["ref_records"], as_of)
+
+
+def batch_preflight(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Stored batches checked against the users table; bad rows go to a quarantine table."""
+    return ld.batch_preflight(_fresh_store(spark, store_root, "preflight"), read_table(spark, root, "batch_files"))

@@ -1,8 +1,8 @@
 """Latest record per key (upsert semantics).
 
 ``latest_per_key`` keeps, for each key, the row with the greatest ordering
-tuple, NULL lowest.  It is an aggregate (``max_by`` over a struct of the whole
-row), not a window: Spark combines partial results before the shuffle, so a
+tuple, NULL lowest.  It is an aggregate (the greatest struct of ordering tuple
+and row), not a window: Spark combines partial results before the shuffle, so a
 key holding a third of all rows costs one small partial row per task instead
 of a sort of all its rows in one task.  The final tie-breaker is the whole row,
 which makes the result deterministic and independent of batch order.
@@ -10,25 +10,26 @@ which makes the result deterministic and independent of batch order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govtables.operators.numbering import _orderable
+
+def _outermost(df: DataFrame, key: Sequence[str], order: Sequence[Column], pick: Callable[[Column], Column]) -> DataFrame:
+    row = F.struct(*[F.col(c) for c in df.columns])
+    ranked = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], row.alias("row"))
+    return df.groupBy(*[F.col(k) for k in key]).agg(pick(ranked).alias("__picked")).select("__picked.row.*")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is greatest."""
-    cols = df.columns
-    whole = F.struct(*[F.col(c) for c in cols if _orderable(df.schema[c].dataType)])
-    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], whole.alias("row"))
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(*[F.col(k) for k in key])
-        .agg(F.max_by(packed, rank).alias("__latest"))
-        .select("__latest.*")
-    )
+    return _outermost(df, key, order, F.max)
+
+
+def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``key``: the row whose ``order`` tuple is least (NULL lowest)."""
+    return _outermost(df, key, order, F.min)
 
 
 def review_version_order() -> list[Column]:
@@ -39,16 +40,3 @@ def review_version_order() -> list[Column]:
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The current version of every review."""
     return latest_per_key(reviews, ["dsr_id"], review_version_order())
-
-
-def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` tuple is least (NULL lowest)."""
-    cols = df.columns
-    whole = F.struct(*[F.col(c) for c in cols if _orderable(df.schema[c].dataType)])
-    rank = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], whole.alias("row"))
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(*[F.col(k) for k in key])
-        .agg(F.min_by(packed, rank).alias("__first"))
-        .select("__first.*")
-    )

@@ -7,7 +7,8 @@ then performs it:
 1. the rows of applied batches are numbered per target (identity keys after
    the target's highest existing key) and checkpointed, so the appended set is
    fixed before anything is published;
-2. they are written under ``users/target=../version=../sequence=..`` with
+2. the reports (missing versions, bad names, user rows that break the users
+   table's rules) are published, and the rows are written under ``users/target=../version=../sequence=..`` with
    dynamic partition overwrite, so a retry rewrites exactly the same folders;
 3. the new state and ledger are published last, as one snapshot.
 
@@ -26,17 +27,23 @@ from pyspark.sql import functions as F
 
 from govtables.functions import format_stamp, parse_stamp
 from govtables.operators import loading as L
+from govtables.operators.constraints import row_violations
 from govtables.operators.numbering import number_rows
 from govtables.plans.common import now_literal
-from govtables.schemas import RAW_SCHEMAS
+from govtables.schemas import RAW_SCHEMAS, SPECS
 from govtables.sources.snapshots import SnapshotStore
 
 MARKS_TABLE = "load_marks"
+MISSING_TABLE = "load_missing_versions"
+ISSUES_TABLE = "load_naming_issues"
+VIOLATIONS_TABLE = "load_user_violations"
+QUARANTINE_TABLE = "batch_quarantine"
 USERS_DIR = "users"
 
 
 @dataclass
 class LoadPlan:
+    batch_files: DataFrame
     arrivals: DataFrame
     parsed: DataFrame
     current: DataFrame
@@ -58,14 +65,15 @@ class LoadPlan:
 
 
 def plan_load(batch_files: DataFrame, requests: DataFrame, marks: DataFrame) -> LoadPlan:
-    arrivals = L.first_arrivals(batch_files)
+    # payload is the last column, so leaving it out picks the same arrivals
+    arrivals = L.first_arrivals(batch_files.drop("payload"))
     parsed = L.parse_manifest(arrivals)
     current = L.current_requests(requests)
     missing = L.missing_versions(batch_files, current)
     selection = L.version_selection(parsed, current)
     resume = L.resume_marks(current, marks)
     return LoadPlan(
-        arrivals=arrivals, parsed=parsed, current=current, missing=missing, selection=selection,
+        batch_files=batch_files, arrivals=arrivals, parsed=parsed, current=current, missing=missing, selection=selection,
         resume=resume, resume_with_folder=L.with_folders(resume, missing), issues=L.naming_issues(parsed),
     )
 
@@ -76,7 +84,8 @@ def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None, applied
     ``existing_max`` holds (target, max_id) of rows already loaded.
     """
     applied = L.applied_files(plan.outcomes("numeric")) if applied is None else applied
-    rows = L.payload_rows(applied, plan.arrivals)
+    files = plan.batch_files.join(applied.select("path"), "path", "left_semi").select(plan.batch_files.columns)
+    rows = L.payload_rows(applied, L.first_arrivals(files))
     numbered = number_rows(
         rows.select("target", "apply_order", "pos", "version", "sequence", "path", "first_name", "last_name", "email_id"),
         ["apply_order", "pos"], name="rank", partition_by=["target"],
@@ -112,8 +121,10 @@ def run_load(
     users_path = f"{store.root}/{USERS_DIR}"
     outcomes = plan.outcomes("numeric").checkpoint(eager=True)
     applied = L.applied_files(outcomes)
-    existing = _existing_max(store, users_path, applied)
-    rows = appended_rows(plan, existing, applied).checkpoint(eager=True)
+    rows = appended_rows(plan, _existing_max(store), applied).checkpoint(eager=True)
+    store.write(MISSING_TABLE, plan.missing)
+    store.write(ISSUES_TABLE, plan.issues)
+    store.write(VIOLATIONS_TABLE, row_violations(rows, SPECS["users"], ["target", "user_id", "path"]))
     # one file per batch folder: cluster the rows by the folder keys first
     (
         rows.repartition("target", "version", "sequence")
@@ -139,23 +150,25 @@ USERS_SCHEMA = (
 
 
 def read_users(store: SnapshotStore) -> DataFrame | None:
-    """The loaded users (partition values read back as text, as written)."""
+    """The loaded users (partition values read back as text, as written).
+
+    Only batches up to the ledger's mark count: rows that an interrupted load
+    has written beyond it stay hidden until a later load writes them again.
+    """
     path = f"{store.root}/{USERS_DIR}"
     if not store.path_exists(path):
         return None
-    return store.spark.read.schema(USERS_SCHEMA).parquet(path)
+    marks = L.ledger_rows(store.read(MARKS_TABLE, schema=RAW_SCHEMAS["load_marks"]))
+    users = store.spark.read.schema(USERS_SCHEMA).parquet(path)
+    covered = F.expr("try_cast(sequence AS BIGINT) <= try_cast(l_mark AS BIGINT)")
+    return users.join(marks, ["target", "version"]).where(covered).select(users.columns)
 
 
-def _existing_max(store: SnapshotStore, users_path: str, applied: DataFrame) -> DataFrame | None:
-    """Highest identity per target, ignoring the batch folders this run
-    rewrites: a run restarted after writing rows but before publishing the
-    ledger must number them exactly as the first attempt did."""
+def _existing_max(store: SnapshotStore) -> DataFrame | None:
+    """Highest identity per target.  A run restarted before its ledger was
+    published finds none of its own rows, so it numbers them as before."""
     users = read_users(store)
-    if users is None:
-        return None
-    rewritten = applied.select("target", "version", "sequence").distinct()
-    kept = users.join(rewritten, ["target", "version", "sequence"], "left_anti")
-    return kept.groupBy("target").agg(F.max("user_id").alias("max_id"))
+    return None if users is None else users.groupBy("target").agg(F.max("user_id").alias("max_id"))
 
 
 def loaded_user_duplicates(rows: DataFrame) -> DataFrame:
@@ -188,6 +201,31 @@ def identity_append(batch_files: DataFrame, existing_max: int = 0) -> DataFrame:
     )
 
 
+def batch_preflight(store: SnapshotStore, batch_files: DataFrame) -> DataFrame:
+    """Check every stored batch against the users table's rules before any load.
+
+    Returns, per batch row, how many payload rows it holds, how many break a
+    rule, and the rules broken.  The bad payload rows are published in
+    ``batch_quarantine`` with their position and broken rules.
+    """
+    rules = [rule for rule in SPECS["users"].rules if rule.column != "user_id"]
+
+    def broken(row):
+        checks = [F.when(row[r.column].isNull(), F.lit(f"not_null:{r.column}")) for r in rules]
+        checks += [F.when(F.char_length(row[r.column]) > r.max_length, F.lit(f"length:{r.column}")) for r in rules]
+        return F.array_compact(F.array(*checks))
+
+    rows = batch_files.select("path", "target", "modified_at", F.posexplode("payload").alias("position", "row"))
+    bad = rows.withColumn("broken_rules", broken(F.col("row"))).where(F.size("broken_rules") > 0)
+    store.write(QUARANTINE_TABLE, bad.select("path", "target", "modified_at", "position", "row.*", "broken_rules"))
+    checked = batch_files.select("path", "target", "modified_at", F.transform("payload", broken).alias("found"))
+    bad_rows = F.size(F.filter("found", lambda x: F.size(x) > 0)).cast("long")
+    return checked.select(
+        "path", "target", "modified_at", F.size("found").cast("long").alias("rows"), bad_rows.alias("bad_rows"),
+        F.array_sort(F.array_distinct(F.flatten("found"))).alias("broken_rules"), (bad_rows == 0).alias("loadable"),
+    )
+
+
 def initial_load_state(requests: DataFrame, marks: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """A zero state row for every requesting target without one."""
     targets = requests.select("target").distinct()

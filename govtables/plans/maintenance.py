@@ -75,20 +75,25 @@ def sequence_keys(store: SnapshotStore, links: DataFrame, start: int = 1, step:
                   sequence_name: str = "rel_dsr_association_seq") -> DataFrame:
     """Key review links from a bounded sequence and store its next value.
 
-    Keys follow (dsr_id, id, association_date), NULLs first.  A key beyond the
-    sequence's bound fails the job before anything is published.
+    Keys follow (dsr_id, id, association_date), NULLs first, and continue at
+    the stored next value; ``start`` counts for a sequence not stored yet.  A
+    key beyond the sequence's bound fails the job before anything is published.
+    The next value is stored before the keys, so that a run interrupted between
+    both leaves a gap and no key is ever drawn twice.
     """
+    current = store.read(SEQUENCES_TABLE, schema=SEQUENCE_SCHEMA)
+    if current is not None:
+        stored = current.where(F.col("sequence_name") == sequence_name).first()
+        start = int(stored["next_value"]) if stored else start
     keyed = assign_sequence(
         links, ["dsr_id", "id", "association_date"], key="new_id", start=start, step=step
     ).select("new_id", "id", "dsr_id").checkpoint(eager=True)
     n = keyed.count()
-    path = store.write("review_links_keyed", keyed)
     nxt = sequence_next_value(start, step, n)
     seq = store.spark.createDataFrame([(sequence_name, Decimal(nxt))], SEQUENCE_SCHEMA)
-    current = store.read(SEQUENCES_TABLE, schema=SEQUENCE_SCHEMA)
     kept = current.where(F.col("sequence_name") != sequence_name) if current is not None else None
     store.write(SEQUENCES_TABLE, seq if kept is None else kept.unionByName(seq))
-    return store.spark.read.parquet(path)
+    return store.spark.read.parquet(store.write("review_links_keyed", keyed))
 
 
 #: Sequences declared by the schema version; each starts at 1.

@@ -22,7 +22,7 @@ from govtables.schemas import APPROVED_STATUS_IDS, COMPLETE_STATUS_ID, IN_PROGRE
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1)
 
 
-def _ts(value: dt.datetime):
+def timestamp_literal(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
@@ -86,7 +86,7 @@ def deployment_delay_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> Da
 def stale_reviews(reviews: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Active, unclosed current reviews not updated within ``days`` before ``as_of``."""
     current = latest_reviews(reviews)
-    cutoff = F.timestamp_add("DAY", F.lit(-days), _ts(as_of))
+    cutoff = F.timestamp_add("DAY", F.lit(-days), timestamp_literal(as_of))
     kept = current.where(
         is_active("is_active")
         & F.col("dsr_closure_date").isNull()
@@ -94,7 +94,7 @@ def stale_reviews(reviews: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days:
     )
     return kept.select(
         "dsr_id", "updated_date_time", "dsr_status_id",
-        whole_days_between(F.col("updated_date_time"), _ts(as_of)).alias("idle_days"),
+        whole_days_between(F.col("updated_date_time"), timestamp_literal(as_of)).alias("idle_days"),
     )
 
 
@@ -117,7 +117,7 @@ def submission_review_status(reviews: DataFrame, submissions: DataFrame) -> Data
     )
 
 
-def _platform_systems(platforms: DataFrame, ref_records: DataFrame) -> DataFrame:
+def platform_systems(platforms: DataFrame, ref_records: DataFrame) -> DataFrame:
     """Platform links with the SYSTEM records reached through their IMPL_SYSTEM."""
     impl = records_of(ref_records, "IMPL_SYSTEM").select(
         F.col("record_id").alias("impl_id"), F.col("parent_id").alias("impl_parent")
@@ -132,7 +132,7 @@ def _platform_systems(platforms: DataFrame, ref_records: DataFrame) -> DataFrame
 
 def system_deployments(platforms: DataFrame, ref_records: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per system: distinct reviews and models deployed on it, and link rows."""
-    reached = _platform_systems(platforms.select("dsr_id", "fact_sys_id"), ref_records)
+    reached = platform_systems(platforms.select("dsr_id", "fact_sys_id"), ref_records)
     per_system = reached.groupBy("sys_id").agg(
         F.min("sys_name").alias("system_name"),
         F.count_distinct("dsr_id").alias("reviews"),
@@ -157,7 +157,7 @@ def model_review_coverage(
     pairs = review_models(reviews, children).where(F.col("model_id").isNotNull())
     links_per_review = platforms.groupBy("dsr_id").agg(F.count(F.lit(1)).alias("links"))
     systems_per_review = (
-        _platform_systems(platforms.select("dsr_id", "fact_sys_id"), ref_records)
+        platform_systems(platforms.select("dsr_id", "fact_sys_id"), ref_records)
         .select("dsr_id", "sys_id").distinct()
     )
     names = records_of(ref_records, "MODEL").groupBy(F.col("record_id").alias("model_id")).agg(

@@ -77,20 +77,23 @@ def _catalogue_lookups(tasks: DataFrame, ref: DataFrame) -> DataFrame:
         "att": ("ATTESTATION_CYCLE", {"name": "name"}),
         "midc": ("MIDC_CYCLE", {"name": "name"}),
         "def": ("MODEL", {"name": "name"}),
-    }, firsts={"oi": ("OI", "model_id")})
+    })
     by_generic, generic_key = keyed_types(ref, {
         "crai": ("CUS_RAI", {"parent": "parent_id"}),
         "rai": ("RAI", {"source_id": "source_id", "source_type": "source_type"}),
         "rm": ("RM", {"source_id": "source_id", "source_type": "source_type"}),
     })
     cus_via_rai = keyed(records_of(ref, "CUS"), "record_id", {"name": "name", "model_id": "model_id"}, "cus2")
-    oi_model = keyed(records_of(ref, "MODEL"), "record_id", {"name": "name"}, "oim")
+    names = records_of(ref, "MODEL").groupBy(F.col("record_id").alias("id")).agg(F.min("name").alias("name"))
+    known = records_of(ref, "OI").join(names, F.col("model_id") == F.col("id")).groupBy(F.col("record_id").alias("oi_key"))
+    first_known = known.agg(F.min(F.struct("id", names["name"])).alias("m"))
+    oi_model = first_known.select("oi_key", F.col("m.id").alias("oi_model_id"), F.col("m.name").alias("oim_name"))
 
     t = tasks.withColumn("_g", code_key("generic_type"))
     t = t.join(by_tool, F.col("tool_id") == F.col(tool_key), "left").drop(tool_key)
     t = t.join(by_generic, F.col("generic_id") == F.col(generic_key), "left").drop(generic_key)
     t = left_lookup(t, cus_via_rai, "crai_parent", "cus2")
-    t = left_lookup(t, oi_model, "oi_model_id", "oim")
+    t = left_lookup(t, oi_model, "tool_id", "oi")
     return t
 
 
@@ -142,7 +145,6 @@ def _resolved_columns(t_tool_id: Column, sources: bool = True) -> dict[str, Colu
         ambiguity(g == "attestation", "att", "ATTESTATION_CYCLE"),
         ambiguity(g == "est midc", "midc", "MIDC_CYCLE"),
         ambiguity(g.isin("cus cr", "attestation", "est midc", "dsr") | other, "def", "MODEL"),
-        ambiguity(g == "oi", "oim", "MODEL"),
         *([ambiguity(g == "rai", "rai", "RAI"), ambiguity(g == "rm", "rm", "RM")] if sources else []),
     )
     mrf_id = F.when(g == "rai", F.col("rai_source_id")).when(g == "rm", F.col("rm_source_id"))

@@ -47,7 +47,8 @@ SELECT
       (SELECT min(r.name) FROM ref_records r WHERE r.record_type = 'MIDC_CYCLE' AND r.record_id = b.tool_id)
     WHEN b.g = 'oi' THEN
       (SELECT min(m.name) FROM ref_records m WHERE m.record_type = 'MODEL' AND m.record_id =
-        (SELECT min(o.model_id) FROM ref_records o WHERE o.record_type = 'OI' AND o.record_id = b.tool_id))
+        (SELECT min(o.model_id) FROM ref_records o WHERE o.record_type = 'OI' AND o.record_id = b.tool_id
+          AND o.model_id IN (SELECT record_id FROM ref_records WHERE record_type = 'MODEL')))
     WHEN b.g = 'dsr' THEN
       (SELECT min(r.name) FROM ref_records r WHERE r.record_type = 'MODEL' AND r.record_id = b.tool_id)
     WHEN b.tool_id IS NULL THEN 'N/A'
@@ -60,7 +61,8 @@ SELECT
       (SELECT min(c.model_id) FROM ref_records c WHERE c.record_type = 'CUS' AND c.record_id =
         (SELECT min(x.parent_id) FROM ref_records x WHERE x.record_type = 'CUS_RAI' AND x.record_id = b.generic_id))
     WHEN b.g = 'oi' THEN
-      (SELECT min(o.model_id) FROM ref_records o WHERE o.record_type = 'OI' AND o.record_id = b.tool_id)
+      (SELECT min(o.model_id) FROM ref_records o WHERE o.record_type = 'OI' AND o.record_id = b.tool_id
+          AND o.model_id IN (SELECT record_id FROM ref_records WHERE record_type = 'MODEL'))
     WHEN b.g IN ('cus cr', 'attestation', 'est midc', 'dsr') OR b.tool_id IS NOT NULL THEN
       (SELECT min(r.record_id) FROM ref_records r WHERE r.record_type = 'MODEL' AND r.record_id = b.tool_id)
   END AS MODEL_ID,

@@ -82,6 +82,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("stamped", S), ("message", S),
     ),
 }
+#: The later feed of assignments repeats their layout.
+RAW_SCHEMAS["assignment_changes"] = RAW_SCHEMAS["task_assignments"]
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from govtables.operators import loading as L
-from govtables.session import scratch_path
 from govtables.sources.snapshots import SnapshotStore
 from govtables.sources.tables import read_table, stream_table
 
@@ -106,12 +105,15 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
 
 def batch_stream_load(spark: SparkSession, root: str, store: SnapshotStore, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream over everything available; returns all applied payload rows."""
+    """Run the stream over everything available; returns all applied payload rows.
+
+    Its progress is kept with the store, so a later call takes only new files.
+    """
     store.ensure(STATE, _initial_state(spark, root))
     feed = stream_table(spark, root, "batch_files", max_files_per_trigger)
     q = (
         feed.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id))
-        .option("checkpointLocation", checkpoint or scratch_path(spark, "batch-stream"))
+        .option("checkpointLocation", checkpoint or f"{store.root}/_checkpoints/batch-stream")
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()

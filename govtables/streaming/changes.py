@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from govtables.operators.latest import review_version_order
 from govtables.operators.upsert import merge_latest, read_buckets, upsert_buckets
-from govtables.session import scratch_path
 from govtables.sources.snapshots import SnapshotStore
 from govtables.sources.tables import stream_table
 
@@ -49,7 +48,7 @@ def review_change_stream(spark: SparkSession, root: str, store: SnapshotStore, c
 
         upsert_buckets(spark, path, batch, ["dsr_id"], merge, buckets, feed.schema)
 
-    _run(feed.writeStream.foreachBatch(apply), checkpoint or scratch_path(spark, "review-stream"))
+    _run(feed.writeStream.foreachBatch(apply), checkpoint or f"{store.root}/_checkpoints/review-stream")
     return read_buckets(spark, path, feed.schema)
 
 
@@ -79,7 +78,7 @@ def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStor
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_buckets(spark, path, batch, ["day", "status", "user_id"], merge, buckets, schema)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint or scratch_path(spark, "status-stream"))
+    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint or f"{store.root}/_checkpoints/status-stream")
     table = read_buckets(spark, path, schema)
     return table.groupBy("day", "status").agg(
         F.sum("count").cast("long").alias("events"), F.count("user_id").alias("users")

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "reviews", "review_links", "review_platforms", "review_children", "submissions", "people",
-    "ref_records", "tasks", "task_assignments", "batch_files", "load_requests", "load_marks",
+    "ref_records", "tasks", "task_assignments", "batch_files", "load_requests", "load_marks", "assignment_changes",
 ]
 
 

@@ -34,4 +34,4 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 #: On the odd extract these jobs reach ambiguous catalogue keys and must fail.
-ODD_FAILS = {"task_report", "task_tool_resolution", "cus_rai_tool_lookup", "mrf_sources", "oi_first_model"}
+ODD_FAILS = {"task_report", "task_tool_resolution", "cus_rai_tool_lookup", "mrf_sources", "oi_first_model", "model_open_items"}

@@ -68,7 +68,7 @@ def _task_catalogue(spark):
 ROUTES = [
     ("CUS", 5, "C5", 6), ("CUS Submission", 5, "C5", 6), ("CUS CR", 5, "C5", 5), ("CUS RAI", None, "C5", 6),
     ("Attestation", 5, "A5", 5), ("EST MIDC", 5, "E5", 5), ("DSR", 5, "M5", 5), ("DSR", None, None, None),
-    ("OI", 5, None, 1), ("RAI", 5, "M5", 5), ("RM", None, "N/A", None), (None, 404, None, None),
+    ("OI", 5, "M5", 5), ("RAI", 5, "M5", 5), ("RM", None, "N/A", None), (None, 404, None, None),
     ("cus cr ", 5, "C5", 5),
 ]
 

@@ -82,3 +82,19 @@ def test_batch_redone_after_crash_between_writes(spark, sf001, scratch, monkeypa
     monkeypatch.setattr(Store, "write", original)
     again = batches.batch_stream_load(spark, sf001, store, checkpoint=ckpt)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_later_call_loads_only_new_files(spark, sf001, scratch):
+    whole = batches.batch_stream_load(spark, sf001, SnapshotStore(spark, os.path.join(scratch, "a")))
+    feed_root = os.path.join(scratch, "feed")
+    for name in ["load_requests", "load_marks"]:
+        read_table(spark, sf001, name).write.parquet(os.path.join(feed_root, f"{name}.parquet"))
+    ordered = read_table(spark, sf001, "batch_files").withColumn(
+        "part", F.ntile(2).over(Window.orderBy("modified_at", "path"))
+    )
+    store = SnapshotStore(spark, os.path.join(scratch, "b"))
+    for part in (1, 2):  # the second half arrives after the first call has ended
+        arrived = ordered.where(F.col("part") == part).drop("part").coalesce(1)
+        arrived.write.mode("append").parquet(os.path.join(feed_root, "batch_files.parquet"))
+        got = batches.batch_stream_load(spark, feed_root, store)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in whole.collect())
