@@ -1,141 +1,236 @@
 """Scoring documents by cross-entropy difference.
 
-Two character n-gram models, one of target documents and one of the whole
-corpus, are matched: they share one vocabulary, order and smoothing.  A
-document's score is the mean difference of their losses per character; the
-lower it is, the more the document resembles the target.
-
-Both models are counted over every document.  The vocabulary is the corpus's
-most frequent characters and a symbol for the rest, which bounds the models
-whatever the size of the corpus.
+Two models of words and word pairs, one of target documents and one of the
+whole corpus, are matched: they share one vocabulary, order and smoothing.  A
+document's score is the mean difference of their losses per n-gram; the lower
+it is, the more the document resembles the target.
+
+Both models are counted over every document, and the vocabulary is all that
+occurs.  A document's own n-grams are left out of the counts it is scored by,
+or else each target document would find its rare words in the target model.
+
+N-grams meet their counts in one exchange.  Those so common that they would
+crowd a task are counted beforehand and scored where the texts are read, which
+changes no score.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govtables.llm.tables import corpus_table
-
-#: Symbols of the vocabulary: 0 begins a text, 1 stands for rare characters.
-SYMBOLS = 128
-_LENGTH = 1 << 20  # characters handled at once
-
-
-@dataclass
-class MatchedModels:
-    """Losses, in nats, of a character after the two before it."""
-
-    vocabulary: np.ndarray  # code point -> symbol
-    target: np.ndarray
-    background: np.ndarray
-
-
-def _trigrams(texts: list[str | None], vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per run of texts: the code of each character with the two before it, and each one's text."""
-    at = 0
-    while at < len(texts):
-        end, length = at, 0
-        while end < len(texts) and (end == at or length < _LENGTH):
-            length += len(texts[end] or "")
-            end += 1
-        joined = "".join("\0\0" + (t or "") for t in texts[at:end]).encode("utf-32-le", "replace")
-        sizes = np.array([len(t or "") for t in texts[at:end]])
-        symbols = vocabulary[np.frombuffer(joined, np.uint32)].astype(np.int32)
-        first = np.cumsum(sizes + 2) - sizes - 2
-        symbols[first] = symbols[first + 1] = 0
-        codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-        own = np.repeat(np.arange(at, end), sizes)
-        yield codes[np.arange(len(own)) + 2 * (own - at)], own
-        at = end
-
-
-def shared_vocabulary(docs: DataFrame) -> np.ndarray:
-    """The symbol of every code point, from the counts of characters in all documents."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total = np.zeros(0x110000, np.int64)
-            for text in batch["text"].dropna():
-                data = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-                found = np.bincount(data)
-                total[: len(found)] += found
-            points = np.flatnonzero(total)
-            yield pd.DataFrame({"point": points, "n": total[points]})
-
-    counts = docs.select("text").mapInPandas(count, "point int, n bigint").groupBy("point").agg(F.sum("n").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "point").limit(SYMBOLS - 2).toPandas()
-    vocabulary = np.ones(0x110000, np.uint8)
-    vocabulary[kept["point"]] = np.arange(2, len(kept) + 2)
-    return vocabulary
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Losses of a model that falls back on shorter contexts where it has seen little (Witten-Bell)."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(3):
-        own = counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0) if order < 2 else counts.reshape(-1, SYMBOLS)
-        kinds = np.maximum(1, (own > 0).sum(axis=1, keepdims=True))
-        shorter = np.tile(chance.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        chance = (own + kinds * shorter) / (own.sum(axis=1, keepdims=True) + kinds)
-    return -np.log(chance).astype(np.float32).ravel()
-
-
-def train_models(docs: DataFrame, target_ids: DataFrame) -> MatchedModels:
-    """Count both models over all ``docs``; those with an id in ``target_ids`` are the target as well."""
-    vocabulary = shared_vocabulary(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total = np.zeros((2, SYMBOLS**3), np.int64)
-            target = batch["is_target"].to_numpy(bool)
-            for codes, own in _trigrams(batch["text"].tolist(), shared.value):
-                total[0] += np.bincount(codes, minlength=SYMBOLS**3)
-                total[1] += np.bincount(codes[target[own]], minlength=SYMBOLS**3)
-            codes = np.flatnonzero(total[0])
-            yield pd.DataFrame({"code": codes, "n": total[0][codes], "n_target": total[1][codes]})
-
-    marked = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(marked, "doc_id", "left")
-    marked = marked.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counted = marked.mapInPandas(count, "code int, n bigint, n_target bigint").groupBy("code")
-    # at most SYMBOLS**3 rows, whatever the corpus
-    counted = counted.agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
-    total = np.zeros((2, SYMBOLS**3), np.float32)
-    total[0][counted["code"]], total[1][counted["code"]] = counted["n"], counted["n_target"]
-    return MatchedModels(vocabulary, target=_losses(total[1]), background=_losses(total[0]))
-
-
-def score_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
-    """``doc_id``, ``n_tokens``, both losses per character and their difference, ``score``.
-
-    Null and empty texts have no tokens and null losses.
+from govtables.llm.words import mix
+
+#: Rows of about 16 bytes, so a broadcast stays under 80 MB; above it, texts are shuffled.
+BROADCAST_ROWS = 4_000_000
+_LENGTH = 1 << 21  # characters handled at once
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Scripts written without spaces, where each character counts as a word.
+_UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Of every code point: 0 for space, 1 inside words, 2 for a word by itself; and a number, the same for both cases."""
+    kinds, lower = np.full(0x110000, 2, np.uint8), np.arange(0x110000, dtype=np.uint64)
+    for point in range(0x20000):
+        char = chr(point)
+        kinds[point] = 0 if char.isspace() else 1 if unicodedata.category(char)[0] in "LMN" else 2
+        if len(char.lower()) == 1:
+            lower[point] = ord(char.lower())
+    for first, last in _UNSPACED:
+        kinds[first : last + 1][kinds[first : last + 1] == 1] = 2
+    return kinds, mix((lower + np.uint64(1)) * _ODD)
+
+
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of all pairs of neighbours, the text of each, and the number of words per text.
+
+    A text's first word also forms a pair with its beginning.
+    """
+    kinds, numbers = _characters()
+    points = np.frombuffer("".join(" " + (t or "") for t in texts).encode("utf-32-le", "replace"), np.uint32)
+    kind = kinds[points]
+    begins = kind == 2
+    begins[1:] |= (kind[1:] == 1) & (kind[:-1] != 1)
+    sizes = np.array([len(t or "") + 1 for t in texts])
+    words = np.add.reduceat(begins, np.cumsum(sizes) - sizes, dtype=np.int64)
+    if not words.any():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), words
+    seen = kind > 0
+    first = np.flatnonzero(begins[seen])
+    lengths = np.diff(first, append=np.count_nonzero(seen))
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    powers = np.cumprod(np.full(lengths.max(), _ODD))
+    word = mix(np.add.reduceat(numbers[points[seen]] * powers[place], first))
+    before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
+    before[(np.cumsum(words) - words)[words > 0]] = 0
+    own = np.repeat(np.arange(len(texts)), words)
+    return np.concatenate([word, mix(before * _ODD + word + np.uint64(1))]), np.concatenate([own, own]), words
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with a ``text`` column, of about ``_LENGTH`` characters or one text."""
+    for batch in batches:
+        ends = np.cumsum([len(t or "") for t in batch["text"].to_pylist()])
+        at = 0
+        while at < len(ends):
+            start = ends[at - 1] if at else 0
+            end = min(max(at + 1, int(np.searchsorted(ends, start + _LENGTH))), at + (1 << 15))
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def _common_ngrams(docs: DataFrame, rows: int = 5_000, least: int = 5) -> np.ndarray:
+    """N-grams found ``least`` times in about ``rows`` documents, in order: a bounded number, whatever the corpus."""
+    share = min(1.0, rows / max(1, docs.count()))
+    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            codes, n = np.unique(ngrams(chunk["text"].to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+
+    found = picked.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    return np.sort(found.where(F.col("n") >= least).select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
+
+
+def _find(codes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code stands in ``common``, and whether it does."""
+    if not len(common):
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+    return at, common[at] == codes
+
+
+def _count_common(marked: DataFrame, common: np.ndarray) -> np.ndarray:
+    """How often each common n-gram occurs in all documents and in the target; the last column has all n-grams."""
+    shared = marked.sparkSession.sparkContext.broadcast(common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(shared.value) + 1), np.int64)
+        for chunk in _chunks(batches):
+            codes, own, _ = ngrams(chunk["text"].to_pylist())
+            target = np.array(chunk["is_target"].to_pylist(), bool)[own]
+            at, found = _find(codes, shared.value)
+            at[~found] = len(shared.value)
+            total += [np.bincount(at, minlength=total.shape[1]), np.bincount(at[target], minlength=total.shape[1])]
+        place = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place, *total[:, place])], ["place", "n", "n_target"])
+
+    counted = marked.select("text", "is_target").mapInArrow(count, "place bigint, n bigint, n_target bigint")
+    counted = counted.groupBy("place").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
+    total = np.zeros((2, len(common) + 1), np.int64)
+    total[:, counted["place"]] = counted["n"], counted["n_target"]
+    total[:, -1] = total.sum(axis=1)
+    return total
+
+
+def _losses(n: np.ndarray, is_target: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Losses, in nats, of n-grams found ``n`` times in a document, by the target's model and the corpus's.
+
+    Counts are scaled to the size of the corpus and raised by one, so an n-gram
+    that neither model knows costs the same in both.  Half of the chances, less
+    one per known n-gram, is left to those that the corpus lacks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    others = np.stack([(counts[1] - n * is_target) * (sizes[0] / max(1, sizes[1])), counts[0] - n])
+    return n * (np.log(2 * sizes[0]) - np.log1p(others))
 
-    @F.pandas_udf("n_tokens bigint, target_loss double, background_loss double")
-    def losses(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for text in texts:
-            sums = np.zeros((2, len(text)))
-            for codes, own in _trigrams(text.tolist(), shared.value.vocabulary):
-                sums[0] += np.bincount(own, shared.value.target[codes], minlength=len(text))
-                sums[1] += np.bincount(own, shared.value.background[codes], minlength=len(text))
-            size = text.str.len().fillna(0).astype("int64")
-            yield pd.DataFrame({"n_tokens": size, "target_loss": sums[0], "background_loss": sums[1]})
 
-    scored = docs.select("doc_id", losses("text").alias("l")).select("doc_id", "l.*")
-    mean = {c: F.expr(f"if(n_tokens > 0, {c} / n_tokens, null)") for c in ("target_loss", "background_loss")}
-    return scored.withColumns(mean).withColumn("score", F.col("target_loss") - F.col("background_loss"))
+def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens``, both losses per n-gram and their difference, ``score``.
+
+    Both models are counted over all ``docs``; those with an id in
+    ``target_ids`` are the target as well.  Texts without words have no tokens
+    and null losses.
+    """
+    spark = docs.sparkSession
+    targets = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
+    if targets.count() <= BROADCAST_ROWS:
+        targets = F.broadcast(targets)
+    marked = docs.select("doc_id", "text").join(targets, "doc_id", "left")
+    marked = marked.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    common = _common_ngrams(docs)
+    counts = _count_common(marked, common)
+    sizes, buckets = counts[:, -1], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    model = spark.sparkContext.broadcast((common, counts))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's n-grams by range of hash, once per text; its texts, with the losses of common ones, go along."""
+        common, counts = model.value
+        bounds = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
+        base = TaskContext.get().partitionId() << 33
+        for number, chunk in enumerate(_chunks(batches)):
+            codes, own, words = ngrams(chunk["text"].to_pylist())
+            target = np.array(chunk["is_target"].to_pylist(), np.int64)
+            at, found = _find(codes, common)
+            pairs, n = np.unique(own[found] * (len(common) + 1) + at[found], return_counts=True)
+            text, at = np.divmod(pairs, len(common) + 1)
+            sums = [np.bincount(text, x, len(words)) for x in _losses(n, target[text], counts[:, at], sizes)]
+            codes, own = codes[~found], own[~found]
+            order = np.lexsort((own, codes))
+            codes, own = codes[order], own[order]
+            first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]).astype(bool) | np.diff(own, prepend=-1).astype(bool))
+            n = np.diff(first, append=len(codes)).astype(np.uint32)
+            codes, own = codes[first], (2 * own + target[own])[first].astype(np.uint16)
+            cuts = [0, *np.searchsorted(codes, bounds), len(codes)]
+            parts = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (codes, own, n)]
+            texts = [None] * buckets
+            texts[number % buckets] = [
+                dict(zip(("doc_id", "n_tokens", "t", "b"), x)) for x in zip(chunk["doc_id"].to_pylist(), words.tolist(), *(s.tolist() for s in sums))
+            ]
+            kind = pa.list_(pa.struct([("doc_id", chunk["doc_id"].type), ("n_tokens", pa.int64()), ("t", pa.float64()), ("b", pa.float64())]))
+            columns = [pa.array(range(buckets), pa.int32()), pa.array([base] * buckets, pa.int64())]
+            columns += [*(pa.array(p, pa.binary()) for p in parts), pa.array(texts, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "base", "codes", "own", "n", "texts"])
+            base += len(words)
+
+    def score(rows: pa.Table) -> pa.Table:
+        """Losses of a range of n-grams, summed by text."""
+        codes, own, n = (
+            np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("codes", np.uint64), ("own", np.uint16), ("n", np.uint32))
+        )
+        text = np.repeat(rows["base"].to_numpy(), [len(x) // 2 for x in rows["own"].to_pylist()]) + (own >> 1)
+        order = np.argsort(codes)
+        codes, text, n, target = codes[order], text[order], n[order].astype(np.int64), (own[order] & 1).astype(np.int64)
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        counts = np.array([np.add.reduceat(x, first) if len(first) else x for x in (n, n * target)])
+        losses = _losses(n, target, np.repeat(counts, np.diff(first, append=len(codes)), axis=1), sizes)
+        found, place = np.unique(text, return_inverse=True)
+        t, b = (np.bincount(place, x, len(found)) for x in losses)
+        return pa.table({"text": found, "t": t, "b": b})
+
+    def score_range(rows: pa.Table) -> pa.Table:
+        scored, own = score(rows), [(base + i, x) for base, texts in zip(rows["base"].to_pylist(), rows["texts"].to_pylist()) for i, x in enumerate(texts or [])]
+        kind = rows.schema.field("texts").type.value_type
+        known = pa.table({"text": pa.array([i for i, _ in own], pa.int64()), **{f.name: pa.array([x[f.name] for _, x in own], f.type) for f in kind}})
+        return pa.concat_tables([known, scored], promote_options="default").select(["text", "doc_id", "n_tokens", "t", "b"])
+
+    dealt = marked.mapInArrow(
+        deal, f"bucket int, base bigint, codes binary, own binary, n binary, texts array<struct<doc_id: {id_type}, n_tokens: bigint, t: double, b: double>>"
+    )
+    parts = dealt.groupBy("bucket").applyInArrow(score_range, f"text bigint, doc_id {id_type}, n_tokens bigint, t double, b double")
+    scored = parts.groupBy("text").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum("t").alias("target_loss"), F.sum("b").alias("background_loss"),
+    )
+    # each word counts by itself and in a pair
+    mean = {c: F.expr(f"if(n_tokens > 0, {c} / (2 * n_tokens), null)") for c in ("target_loss", "background_loss")}
+    scored = scored.drop("text").withColumns(mean)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document against those labelled good and harmless."""
     docs = corpus_table(spark, root, "documents")
     good = corpus_table(spark, root, "labels").where("quality = 1 and toxic = 0")
-    return score_documents(docs, train_models(docs, good))
+    return score_documents(docs, good)
