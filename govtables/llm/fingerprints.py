@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 64
 _AT_ONCE = 4
 _LOW = (1 << 31) - 1
 
