@@ -34,7 +34,7 @@ _LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() els
 #: Counted terms that a task holds before it hands them on.
 _HELD_TERMS = 1_000_000
 #: Counts that a task compares at once: terms times sources.
-_CELLS = 4_000_000
+_CELLS = 400_000
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -132,11 +132,13 @@ def clustered_runs(table: np.ndarray, lengths: np.ndarray, totals: list[int], te
 
 def source_distances(kept: DataFrame, languages: DataFrame) -> DataFrame:
     """``value``, the summed difference of shares, for every ``source`` of a language and every other one (``item``)."""
+    most = languages.agg(F.max(F.col("terms") * F.size("sources"))).first()[0] or 0
+    blocks = max(1, -(-most // _CELLS))
     # terms with equal counts everywhere are one row from here on
     rows = kept.groupBy("lang", "counts").agg(F.count("*").alias("length"))
-    blocks = F.ceil(F.col("terms") * F.size("sources") / F.lit(_CELLS))
-    blocked = rows.join(languages, "lang").withColumn("block", F.pmod(F.xxhash64("counts"), blocks))
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("counts"), F.lit(blocks)))
     tables = blocked.groupBy("lang", "block").agg(F.collect_list(F.struct("counts", "length")).alias("rows"))
+    bases = languages.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +161,7 @@ def source_distances(kept: DataFrame, languages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "source", "item", "value"])
 
     return (
-        languages.join(tables, "lang", "left")
+        bases.join(tables, ["lang", "block"], "left")
         .select("lang", "sources", "terms", "rows")
         .mapInArrow(compare, "lang string, source string, item string, value bigint")
         .groupBy("lang", "source", "item")
