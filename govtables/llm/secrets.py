@@ -133,23 +133,32 @@ def labelled_strings(docs: DataFrame, rows: int = 5_000) -> DataFrame:
     return picked.select("text", forms.alias("forms")).mapInPandas(words, "string string, is_random boolean")
 
 
-def all_spans(text: str, ratio: MarkovRatio, least: float = 12.0, length: int = 20) -> tuple[list[Span], list[Span]]:
+def all_spans(text: str, ratio: MarkovRatio, least: float = 12.0) -> tuple[list[Span], list[Span]]:
     """Rule findings, and those together with what the Markov models add.
 
-    Added are runs of at least ``length`` characters outside rule findings
-    whose log-likelihood ratio is at least ``least``.
+    Added are runs of 16 characters or more outside rule findings whose
+    log-likelihood ratio is at least ``least``.
     """
     base = rule_spans(text)
     added = [
         (*run.span(), "random")
         for run in _RUN.finditer(text)
-        if run.end() - run.start() >= length
-        and ratio(run[0]) >= least
+        if ratio(run[0]) >= least
         and not any(s < run.end() and run.start() < e for s, e, _ in base)
     ]
     return base, _ordered(base + added) if added else base
 
 
+def mask_spans(text: str, spans: list[Span], mark: str) -> str:
+    """``text`` with every stretch that one or more overlapping ``spans`` cover replaced by one ``mark``."""
+    parts, at = [], 0
+    for start, end, _ in sorted(spans):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
@@ -185,14 +194,8 @@ def redact_secrets(docs: DataFrame, ratio: MarkovRatio, mark: str = "[secret]")
     @F.pandas_udf("string")
     def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            out = []
-            for text in batch:
-                end = None
-                for start, stop, _ in reversed(all_spans(text or "", model.value)[1]):
-                    stop = min(stop, end) if end is not None else stop  # findings may overlap
-                    text, end = text[:start] + mark + text[stop:], start
-                out.append(text)
-            yield pd.Series(out, dtype=object)
+            found = [text and mask_spans(text, all_spans(text, model.value)[1], mark) for text in batch]
+            yield pd.Series(found, dtype=object)
 
     return docs.withColumn("text", redact("text"))
 
