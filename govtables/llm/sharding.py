@@ -32,11 +32,32 @@ def communication_matrix(counts: np.ndarray, shards: int, seed: int) -> np.ndarr
     room[: total % shards] += 1
     matrix = np.zeros((len(counts), shards), np.int64)
     for i, count in enumerate(counts):
-        matrix[i] = random.multivariate_hypergeometric(room, int(count), method="marginals")
+        matrix[i] = deal(random, room, int(count))
         room -= matrix[i]
     return matrix
 
 
+def deal(random: np.random.Generator, room: np.ndarray, count: int) -> np.ndarray:
+    """How many of ``count`` places, drawn from all without replacement, lie in each shard's ``room``.
+
+    Taking every place with the same chance gives a uniform choice of nearly
+    as many.  Places drawn from those taken, or from the rest, make up for the
+    difference, which grows with the square root of ``count`` only.
+    """
+    if not count:
+        return np.zeros_like(room)
+    taken = random.binomial(room, min(1.0, count / room.sum()))
+    extra = int(taken.sum()) - count
+    return taken - _distinct_places(random, taken, extra) if extra > 0 else taken + _distinct_places(random, room - taken, -extra)
+
+
+def _distinct_places(random: np.random.Generator, room: np.ndarray, count: int) -> np.ndarray:
+    ends, places = room.cumsum(), np.zeros(0, np.int64)
+    while len(places) < count:
+        places = np.unique(np.append(places, random.integers(0, ends[-1], count - len(places))))
+    return np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(room))
+
+
 def _draw(row: np.ndarray, seed: int, partition: int) -> tuple[np.ndarray, np.ndarray]:
     """Shard and random key of each row of a partition, in the order of its rows."""
     random = np.random.default_rng([seed, partition])
