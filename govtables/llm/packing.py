@@ -32,8 +32,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Of about 200 bytes each.
-_CACHED_WORDS = 2_000_000
+#: Of about 200 bytes each, in every worker that has tokenised, also while it does other work.
+_CACHED_WORDS = 300_000
 _caches: dict[str, "_WordIds"] = {}
 
 

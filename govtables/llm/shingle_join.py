@@ -189,7 +189,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     """Compare ``hub`` with ``id`` exactly: ``linked``, the set's ``size`` and its ``differences`` from the hub."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             linked, sizes, differences = [], [], []
             for a, b in zip(batch["hub_set"], batch["own_set"]):
                 hub, own = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
