@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from govtables.llm.components import components
-from govtables.llm.tables import corpus_table
+from govtables.llm.tables import corpus_table, free_shuffles
 from govtables.llm.words import mix, shingle_sets
 from govtables.session import checkpoint_dir
 
@@ -170,6 +170,18 @@ def _signatures(docs: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
     return docs.where("doc_id is not null").select("text").mapInArrow(sign, "key bigint, signature bigint")
 
 
+def _candidates(docs: DataFrame, classes: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
+    """Sets that share a signature, as pairs of the ``hub`` and each other ``id``."""
+    same = Window.partitionBy("signature").orderBy("key")
+    # read again from the texts, as signatures take more room than these
+    shared = _signatures(docs, words, scheme).withColumn("hub", F.first("key").over(same))
+    pairs = shared.where("hub != key").select("hub", "key").distinct()
+    named = classes.select("key", "first")
+    pairs = pairs.join(named.withColumnRenamed("first", "id"), "key").drop("key")
+    pairs = pairs.join(named.select(F.col("key").alias("hub"), "first"), "hub")
+    return pairs.select(F.col("first").alias("hub"), "id")
+
+
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The shingle sets of the documents in ``ids``, as ``id`` and ``shingles``."""
 
@@ -299,18 +311,14 @@ def similar_documents(docs: DataFrame, words: int = 3, similarity: str = "0.9",
     some = signed.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("key", "key2").agg(F.min("doc_id").alias("first"))
 
-    same = Window.partitionBy("signature").orderBy("key")
-    # read again from the texts, as signatures take more room than these
-    shared = _signatures(docs, words, PartEnum(threshold, **scheme)).withColumn("hub", F.first("key").over(same))
-    pairs = shared.where("hub != key").select("hub", "key").distinct()
-    named = classes.select("key", "first")
-    pairs = pairs.join(named.withColumnRenamed("first", "id"), "key").drop("key")
-    pairs = pairs.join(named.select(F.col("key").alias("hub"), "first"), "hub")
-    pairs = pairs.select(F.col("first").alias("hub"), "id").checkpoint()
+    pairs = _candidates(docs, classes, words, PartEnum(threshold, **scheme)).checkpoint()
+    free_shuffles(docs.sparkSession)
 
     ids = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct().checkpoint()
     sets = _sets(docs, ids, words)  # dealt by id once, for both sides of the pairs
     compared = _compare(pairs, sets, threshold).checkpoint()
+    del sets
+    free_shuffles(docs.sparkSession)
     links = compared.where("linked").select("hub", "id").unionByName(_links_in_groups(compared, threshold))
 
     joined = components(links).withColumnRenamed("id", "first")

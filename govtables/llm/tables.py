@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,19 @@ def find_package(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, _ROOT]))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files that no DataFrame needs any more.
+
+    It does so when the driver's JVM collects its garbage, which can take until
+    long after a checkpoint has made the files useless.  Call it after large ones.
+    Each collection cuts loose what the next one frees.
+    """
+    gc.collect()
+    for _ in range(3):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``<root>/<name>.parquet``, by whatever store Spark reads ``root`` from."""
     find_package(spark)
