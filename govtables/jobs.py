@@ -18,6 +18,7 @@ from govtables.operators import loading as L
 from govtables.operators.latest import review_version_order
 from govtables.operators.numbering import number_rows
 from govtables.operators.upsert import upsert
+from govtables.plans import governance_refresh as gr
 from govtables.plans import loading as ld
 from govtables.plans import maintenance as mt
 from govtables.plans import quality as q
@@ -369,10 +370,12 @@ def ledger_continue(spark: SparkSession, root: str, store_root: str | None = Non
     return _ledger_job(spark, root, "continue", store_root)
 
 
-def incremental_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, root: str, store_root: str | None = None, existing_max: int = 0
+) -> DataFrame:
     """Load pending batches into the users tables; returns the appended rows."""
     store = _fresh_store(spark, store_root, "load")
-    return ld.run_load(store, *_load_inputs(spark, root))["rows"]
+    return ld.run_load(store, *_load_inputs(spark, root), existing_max=existing_max)["rows"]
 
 
 def loaded_user_duplicates(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -402,12 +405,14 @@ def identity_append(spark: SparkSession, root: str, existing_max: int = 0) -> Da
     return ld.identity_append(read_table(spark, root, "batch_files"), existing_max)
 
 
-def initial_load_state(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def initial_load_state(
+    spark: SparkSession, root: str, store_root: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
     """Bootstrap state rows for requesting targets without one; appended to the state table."""
     _, requests, marks0 = _load_inputs(spark, root)
     store = _fresh_store(spark, store_root, "state")
     marks = ld.current_marks(store, marks0)
-    new = ld.initial_load_state(requests, marks).checkpoint(eager=True)
+    new = ld.initial_load_state(requests, marks, now).checkpoint(eager=True)
     rows = new.select(
         "target", F.lit("state").alias("kind"), "version", "previous_version", "mark", "stamped", "message"
     )
@@ -480,7 +485,7 @@ def apply_schema_version(spark: SparkSession, root: str, store_root: str | None
     t = rr.review_inputs(spark, root)
     rr.build_review_report(
         t["reviews"], t["review_children"], t["review_links"], t["review_platforms"], t["submissions"],
-        t["people"], t["ref_records"], store.read("ref_dsr_status"), numbered=False,
+        t["people"], t["ref_records"], store.read("ref_dsr_status"),
     ).createOrReplaceTempView("DSR_VIEW")
     tr.build_task_report(
         read_table(spark, root, "task_assignments"), read_table(spark, root, "tasks"), t["people"],
@@ -489,6 +494,18 @@ def apply_schema_version(spark: SparkSession, root: str, store_root: str | None
     return summary
 
 
+def governance_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Clean the extracts, keep current records, and publish them with both reports at once."""
+    raw = _all(spark, root, ["reviews", "review_links", "review_platforms", "review_children", "submissions",
+                             "people", "ref_records", "tasks", "task_assignments"])
+    return gr.refresh_governance(_fresh_store(spark, store_root, "governance"), raw)
+
+
+def snapshot_cleanup(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Publish reviews year by year in a new store and free all but the newest snapshots."""
+    return mt.publish_by_year(_fresh_store(spark, None, "retention"), _reviews(spark, root), keep)
+
+
 # -- model lineage ------------------------------------------------------------
 def _closure(spark: SparkSession, root: str):
     edges = graph.model_edges(read_table(spark, root, "review_children"))

@@ -5,12 +5,13 @@ change batch, keeps the latest row per key (``latest_per_key``: an
 aggregate, so the order of batches and repeats does not matter), and writes
 the result as the next snapshot; readers keep seeing the previous snapshot
 until the new one commits.  ``upsert_buckets`` is for streams, where a
-replayed batch is harmless: it rewrites only the hash buckets a batch
-touches, so its cost follows the batch rather than the table.
+replayed batch is harmless: it writes only the hash buckets a batch touches, so
+its cost follows the batch rather than the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,43 +37,39 @@ def upsert(store: SnapshotStore, table: str, changes: DataFrame, key: Sequence[s
 
 
 def upsert_buckets(
-    spark,
-    path: str,
+    store: SnapshotStore,
+    table: str,
     changes: DataFrame,
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     buckets: int,
     schema: T.StructType,
 ) -> None:
-    """Upsert ``changes`` into a table partitioned by a hash bucket of ``key``.
+    """Upsert ``changes`` into a table kept in hash buckets of ``key``.
 
     Only the buckets the changes fall in are read, merged (``merge`` gets the
     union of their current rows and the changes, and must be idempotent) and
-    rewritten with dynamic partition overwrite; untouched buckets are never
-    read or written.  ``schema`` is the table's schema without the bucket.
+    written, to a new folder; then a pointer moves readers to the new buckets
+    at once.  A run that dies before that leaves the old ones in use, whole.
+    Large buckets are written by several tasks.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    keyed = changes.withColumn("bucket", bucket)
-    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]  # at most `buckets` values
+    keyed = changes.select(schema.fieldNames())
+    touched = [str(r[0]) for r in keyed.select(bucket).distinct().collect()]  # at most `buckets` values
     if not touched:
         return
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
-    both = keyed
-    if exists:
-        both = spark.read.schema(full).parquet(path).where(F.col("bucket").isin(touched)).unionByName(keyed)
-    merged = merge(both.drop("bucket")).withColumn("bucket", bucket)
-    (
-        merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(path)
-    )
+    held = store.pointed(table)
+    old = [held[b] for b in touched if b in held]
+    if old:
+        keyed = store.spark.read.schema(schema).parquet(*[f"{store.root}/{path}" for path in old]).unionByName(keyed)
+    folder = f"{table}/{uuid.uuid4().hex}"
+    merged = merge(keyed).withColumn("bucket", bucket).hint("rebalance", "bucket")
+    store.write_part(f"{store.root}/{folder}", merged, "bucket")
+    store.point(table, held | {b: f"{folder}/bucket={b}" for b in touched})
+    store.retire(table, [f"{store.root}/{path}" for path in old])
 
 
-def read_buckets(spark, path: str, schema: T.StructType) -> DataFrame:
+def read_buckets(store: SnapshotStore, table: str, schema: T.StructType) -> DataFrame:
     """Read a bucketed table written by ``upsert_buckets`` (empty if absent)."""
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
-    return spark.read.schema(full).parquet(path).drop("bucket")
+    paths = [f"{store.root}/{path}" for path in store.pointed(table).values()]
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)

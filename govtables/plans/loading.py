@@ -78,10 +78,11 @@ def plan_load(batch_files: DataFrame, requests: DataFrame, marks: DataFrame) ->
     )
 
 
-def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None, applied: DataFrame | None = None) -> DataFrame:
+def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None, applied: DataFrame | None = None,
+                  least_max: int = 0) -> DataFrame:
     """Rows a load appends: payload elements of applied files, with identity keys.
 
-    ``existing_max`` holds (target, max_id) of rows already loaded.
+    ``existing_max`` holds (target, max_id) of rows already loaded; no key is at or below ``least_max``.
     """
     applied = L.applied_files(plan.outcomes("numeric")) if applied is None else applied
     files = plan.batch_files.join(applied.select("path"), "path", "left_semi").select(plan.batch_files.columns)
@@ -92,9 +93,9 @@ def appended_rows(plan: LoadPlan, existing_max: DataFrame | None = None, applied
     )
     if existing_max is not None:
         numbered = numbered.join(existing_max, "target", "left")
-        base = F.coalesce(F.col("max_id"), F.lit(0))
+        base = F.greatest("max_id", F.lit(least_max))
     else:
-        base = F.lit(0)
+        base = F.lit(least_max)
     return numbered.select(
         "target", (base + F.col("rank")).cast("int").alias("user_id"), "first_name", "last_name", "email_id",
         "path", "version", "sequence",
@@ -113,15 +114,19 @@ def run_load(
     requests: DataFrame,
     initial_marks: DataFrame,
     now: dt.datetime | None = None,
+    existing_max: int = 0,
 ) -> dict[str, DataFrame]:
-    """Perform one incremental load; returns the appended rows and reports."""
+    """Perform one incremental load; returns the appended rows and reports.
+
+    Identity keys follow the target's highest one, or ``existing_max`` if that is higher.
+    """
     spark = store.spark
     marks = current_marks(store, initial_marks)
     plan = plan_load(batch_files, requests, marks)
     users_path = f"{store.root}/{USERS_DIR}"
     outcomes = plan.outcomes("numeric").checkpoint(eager=True)
     applied = L.applied_files(outcomes)
-    rows = appended_rows(plan, _existing_max(store), applied).checkpoint(eager=True)
+    rows = appended_rows(plan, _existing_max(store), applied, existing_max).checkpoint(eager=True)
     store.write(MISSING_TABLE, plan.missing)
     store.write(ISSUES_TABLE, plan.issues)
     store.write(VIOLATIONS_TABLE, row_violations(rows, SPECS["users"], ["target", "user_id", "path"]))

@@ -137,3 +137,22 @@ def apply_schema_version(spark: SparkSession, store: SnapshotStore, ref_records:
     }
     out = [(step, table, bool(changed), counts.get(table, store.read(table).count())) for step, table, changed in steps]
     return spark.createDataFrame(out, "step string, table_name string, changed boolean, table_rows bigint")
+
+
+def publish_by_year(store: SnapshotStore, reviews: DataFrame, keep: int = 2) -> DataFrame:
+    """Publish the reviews created in each year one after another, then free superseded snapshots.
+
+    Years ascend, those without a creation date first.  One row per snapshot:
+    its number, year and rows, and whether it is among the newest ``keep``,
+    which stay readable.
+    """
+    year = F.year("audit_created_date_time")
+    counts = reviews.groupBy(year.alias("year")).count().orderBy("year").collect()  # one row per year
+    numbers = []
+    for own, _ in counts:
+        store.write("reviews_by_year", reviews.where(year.eqNullSafe(F.lit(own))))
+        numbers.append(store.versions("reviews_by_year")[-1])
+    store.cleanup("reviews_by_year", keep)
+    left = store.versions("reviews_by_year")
+    rows = [(i, own, n, number in left) for i, ((own, n), number) in enumerate(zip(counts, numbers), 1)]
+    return store.spark.createDataFrame(rows, "snapshot_no bigint, year int, rows bigint, kept boolean")

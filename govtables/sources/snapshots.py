@@ -10,6 +10,10 @@ A change writes the complete new content to the next number.  Spark's output
 committer writes ``_SUCCESS`` only when the whole job commits, so the published
 snapshot is the highest number holding ``_SUCCESS``: a write that fails half
 way leaves readers on the previous snapshot.  One writer per table is assumed.
+
+Tables that belong together are published by a *pointer*, a small numbered
+document naming one snapshot of each.  Readers of a release follow the newest
+pointer, so they move from one consistent set of tables to the next at once.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ class SnapshotStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._written: set[str] = set()
+        self._retired: dict[str, list[str]] = {}
 
     # -- listing ---------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -89,6 +95,7 @@ class SnapshotStore:
         """
         taken = self._numbers(name, committed_only=False)
         path = self.snapshot_path(name, (taken[-1] if taken else 0) + 1)
+        self._written.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -102,6 +109,68 @@ class SnapshotStore:
         self.write(name, seed)
         return True
 
+    # -- pointers and releases --------------------------------------------
+    def _pointer_numbers(self, name: str) -> list[int]:
+        folder = self._Path(f"{self.root}/_pointers/{name}")
+        if not self._fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def point(self, name: str, content: dict) -> None:
+        """Replace the document ``name`` at once: readers find the old or the new one, never a part."""
+        number = (self._pointer_numbers(name) or [0])[-1] + 1
+        path = f"{self.root}/_pointers/{name}/{number:08d}"
+        self._write_text(path + ".part", json.dumps(content))
+        if not self._fs.rename(self._Path(path + ".part"), self._Path(path + ".json")):
+            raise OSError(f"could not publish {path}.json")
+
+    def pointed(self, name: str) -> dict:
+        """The newest document ``name``; empty if there is none."""
+        numbers = self._pointer_numbers(name)
+        return json.loads(self._read_text(f"{self.root}/_pointers/{name}/{numbers[-1]:08d}.json")) if numbers else {}
+
+    def release(self, name: str, tables: dict[str, str]) -> None:
+        """Switch readers of release ``name`` to the given snapshots (paths by table name) together."""
+        self.point(name, {table: path.removeprefix(f"{self.root}/") for table, path in tables.items()})
+
+    def released(self, name: str) -> dict[str, DataFrame]:
+        """Every table of a release, all from the same publication."""
+        return {table: self.spark.read.parquet(f"{self.root}/{path}") for table, path in self.pointed(name).items()}
+
+    # -- retention ----------------------------------------------------------
+    def cleanup(self, name: str, keep: int = 2) -> list[int]:
+        """Delete superseded snapshots and what failed writes left; returns the deleted numbers.
+
+        The newest ``keep`` published snapshots stay, and so does any that a
+        release names.  Only folders that this store object has written itself
+        are deleted, so a run never touches what it didn't make.
+        """
+        if keep < 1:
+            raise ValueError("the current snapshot must be kept")
+        safe = {self.snapshot_path(name, v) for v in self.versions(name)[-keep:]}
+        pointers = self._Path(f"{self.root}/_pointers")
+        if self._fs.exists(pointers):
+            for status in self._fs.listStatus(pointers):
+                safe |= {f"{self.root}/{path}" for path in self.pointed(status.getPath().getName()).values()}
+        old = [n for n in self._numbers(name, committed_only=False) if self.snapshot_path(name, n) not in safe]
+        return [n for n in old if self._delete(self.snapshot_path(name, n))]
+
+    def retire(self, name: str, paths: list[str]) -> None:
+        """Delete what was retired for ``name`` the last time; ``paths`` follow when readers have moved on."""
+        for path in self._retired.get(name, []):
+            self._delete(path)
+        self._retired[name] = paths
+
+    def _delete(self, path: str) -> bool:
+        made = any(path == own or path.startswith(own + "/") for own in self._written)
+        return made and bool(self._fs.delete(self._Path(path), True))
+
+    def write_part(self, path: str, df: DataFrame, partition_by: str) -> None:
+        """Write ``df`` into the new folder ``path``, one subfolder for each value of ``partition_by``."""
+        self._written.add(path)
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+
     # -- appends and schema evolution -------------------------------------
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows to the published snapshot (append-only tables)."""
@@ -119,23 +188,27 @@ class SnapshotStore:
         f = self._schema_file(name)
         if not self._fs.exists(f):
             return None
-        jvm = self.spark.sparkContext._jvm
-        stream = self._fs.open(f)
+        return T.StructType.fromJson(json.loads(self._read_text(f.toString())))
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
         try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
 
-    def set_declared_schema(self, name: str, schema: T.StructType) -> None:
-        """Record the table's schema.  Files written before a column was added
-        keep their bytes; readers see NULL in the new column."""
-        out = self._fs.create(self._schema_file(name), True)
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
         try:
-            out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
+    def set_declared_schema(self, name: str, schema: T.StructType) -> None:
+        """Record the table's schema.  Files written before a column was added
+        keep their bytes; readers see NULL in the new column."""
+        self._write_text(self._schema_file(name).toString(), json.dumps(schema.jsonValue()))
+
     def add_column(self, name: str, column: str, dtype: T.DataType) -> bool:
         """Add a nullable column without rewriting any file; False if present."""
         current = self.declared_schema(name) or self.read(name).schema

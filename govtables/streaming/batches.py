@@ -10,17 +10,21 @@ skipped for good, and only the first arrival of a path counts.
 Per micro-batch, with ``foreachBatch``:
 
 1. drop paths already seen (anti-join with the seen-path table);
-2. per target, order the batch's files and compare each sequence with the
-   running maximum before it and the stored high mark (a window over the
-   micro-batch, whose size the trigger bounds);
+2. per target, order the batch's files, without their payloads, and compare
+   each sequence with the running maximum before it and the stored high mark;
 3. append the payload rows of applied files under a folder named by the batch
    id (overwritten if the batch is replayed);
-4. publish the new per-target state (high mark, applied mark, stopped flag,
-   last batch id) and the seen paths as new snapshots.
+4. publish the seen paths, the ledger that batch loads read too, and the new
+   per-target state with the batch id it belongs to.
+
+The ledger's mark of a target is the highest sequence up to which every file
+has been applied or skipped for good, so a batch load on the same store adds
+none of them again; it stays below a failed file.
 
 A replayed batch id at or below the stored one is skipped, so a restart after
-step 4 repeats nothing, and a restart before it redoes the same batch (seen
-paths carry their batch id, so a redo ignores its own earlier entries).
+step 4 repeats nothing.  A restart before it redoes the same batch from the old
+state: seen paths carry their batch id, so a redo ignores its own earlier
+entries, and it writes the same marks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from govtables.operators import loading as L
+from govtables.plans.common import now_literal
+from govtables.plans.loading import MARKS_TABLE, current_marks
+from govtables.schemas import RAW_SCHEMAS
 from govtables.sources.snapshots import SnapshotStore
 from govtables.sources.tables import read_table, stream_table
 
@@ -36,16 +43,18 @@ STATE = "stream_load_state"
 SEEN = "stream_load_seen_paths"
 LOADED_DIR = "stream_loaded"
 
-STATE_COLUMNS = "target string, version string, high long, mark string, stopped boolean, batch_id long"
+#: ``failed`` is the sequence of the file that stopped the target, if one did.
+STATE_COLUMNS = (
+    "target string, version string, previous_version string, high long, mark string, failed long, message string, "
+    "batch_id long"
+)
 
 
-def _initial_state(spark: SparkSession, root: str) -> DataFrame:
-    requests = read_table(spark, root, "load_requests")
-    marks = read_table(spark, root, "load_marks")
+def _initial_state(requests: DataFrame, marks: DataFrame) -> DataFrame:
     resume = L.resume_marks(L.current_requests(requests), marks)
     return resume.select(
-        "target", "version", F.expr("coalesce(try_cast(mark AS BIGINT), 0)").alias("high"), "mark",
-        F.lit(False).alias("stopped"), F.lit(-1).cast("long").alias("batch_id"),
+        "target", "version", "previous_version", F.expr("coalesce(try_cast(mark AS BIGINT), 0)").alias("high"), "mark",
+        F.lit(None).cast("long").alias("failed"), F.lit("SUCCESS").alias("message"), F.lit(-1).cast("long").alias("batch_id"),
     )
 
 
@@ -59,47 +68,61 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     if seen is not None:
         # entries of this batch id come from an interrupted earlier attempt of it
         seen = seen.where(F.col("batch_id") < batch_id)
-    arrivals = L.first_arrivals(batch)
+    # payload is the last column, so leaving it out picks the same arrivals
+    arrivals = L.first_arrivals(batch.drop("payload"))
     if seen is not None:
         arrivals = arrivals.join(seen.select("path"), "path", "left_anti")
     parsed = L.parse_manifest(arrivals).select("path", "folder", "sequence", "seq_num")
-    files = arrivals.select("path", "target", "modified_at", "attempt_output", "payload").join(parsed, "path")
-    st = state.select("target", F.col("version").alias("s_version"), "high", "stopped")
+    files = arrivals.select("path", "target", "modified_at", "attempt_output").join(parsed, "path")
+    st = state.select("target", F.col("version").alias("s_version"), "high", F.col("failed").alias("s_failed"))
     mine = files.join(st, "target", "inner").where(
         (F.col("folder") == L.version_folder(F.col("s_version"))) & F.col("seq_num").isNotNull()
     )
     w = Window.partitionBy("target").orderBy("modified_at", "path")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    failed = L.outcome_of(F.col("attempt_output")).startswith("ERROR:")
+    outcome = L.outcome_of(F.col("attempt_output"))
     ranked = mine.select(
-        "*", failed.alias("failed"), F.row_number().over(w).alias("k"),
+        "*", outcome.alias("outcome"), outcome.startswith("ERROR:").alias("failed"), F.row_number().over(w).alias("k"),
         F.greatest(F.col("high"), F.coalesce(F.max("seq_num").over(before), F.col("high"))).alias("bar"),
-    ).withColumn("attempted", (F.col("seq_num") > F.col("bar")) & ~F.col("stopped"))
+    ).withColumn("attempted", (F.col("seq_num") > F.col("bar")) & F.col("s_failed").isNull())
     first_fail = F.min(F.when(F.col("attempted") & F.col("failed"), F.col("k"))).over(Window.partitionBy("target"))
     decided = ranked.withColumn("first_fail", first_fail).withColumn(
         "applied", F.col("attempted") & ~F.col("failed") & (F.col("first_fail").isNull() | (F.col("k") < F.col("first_fail")))
     ).checkpoint(eager=True)
 
-    rows = decided.where("applied").select(
-        "target", "path", F.col("seq_num").alias("seq"), F.explode("payload").alias("row")
-    ).select("target", "path", "seq", "row.first_name", "row.last_name", "row.email_id")
+    applied = decided.where("applied").select("target", "path", F.col("seq_num").alias("seq"))
+    payloads = L.first_arrivals(batch.join(applied.select("path"), "path", "left_semi").select(batch.columns))
+    rows = payloads.select("path", F.explode("payload").alias("row")).join(applied, "path").select(
+        "target", "path", "seq", "row.first_name", "row.last_name", "row.email_id"
+    )
     rows.write.mode("overwrite").parquet(f"{store.root}/{LOADED_DIR}/batch={batch_id:010d}")
 
-    per_target = decided.groupBy(F.col("target").alias("t")).agg(
+    attempted = F.col("attempted") & (F.col("first_fail").isNull() | (F.col("k") <= F.col("first_fail")))
+    stops = decided.groupBy(F.col("target").alias("t")).agg(
         F.max("seq_num").alias("batch_high"),
-        F.max_by(F.when(F.col("applied"), F.col("sequence")), F.when(F.col("applied"), F.col("seq_num"))).alias("applied_mark"),
-        F.max((F.col("attempted") & F.col("failed")).cast("int")).alias("any_fail"),
+        F.max(F.when(F.col("k") == F.col("first_fail"), F.col("seq_num"))).alias("batch_failed"),
+        F.max_by("outcome", F.when(attempted, F.col("k"))).alias("batch_message"),
     )
-    new_state = state.join(per_target, F.col("target") == F.col("t"), "left").select(
-        "target", "version",
-        F.greatest(F.col("high"), F.coalesce(F.col("batch_high"), F.col("high"))).alias("high"),
-        F.coalesce(F.col("applied_mark"), F.col("mark")).alias("mark"),
-        (F.col("stopped") | F.coalesce(F.col("any_fail") == 1, F.lit(False))).alias("stopped"),
+    after = state.join(stops, F.col("target") == F.col("t"), "left").select(
+        "target", "version", "previous_version", F.greatest("high", "batch_high").alias("high"), "mark",
+        F.coalesce("failed", "batch_failed").alias("failed"), F.coalesce("batch_message", "message").alias("message"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
+    # files below the one that stopped the target are applied or skipped for good
+    passed = decided.join(after.select(F.col("target"), F.col("failed").alias("limit"), "mark"), "target").where(
+        "seq_num < coalesce(limit, seq_num + 1) and seq_num > coalesce(try_cast(mark AS BIGINT), 0)"
+    )
+    marks = passed.groupBy(F.col("target").alias("t")).agg(F.max_by("sequence", "seq_num").alias("new_mark"))
+    new_state = after.join(marks, F.col("target") == F.col("t"), "left").withColumn(
+        "mark", F.coalesce("new_mark", "mark")
+    ).select(state.columns).checkpoint(eager=True)
     mine_seen = arrivals.select("path", F.lit(batch_id).cast("long").alias("batch_id"))
     new_seen = mine_seen if seen is None else seen.unionByName(mine_seen)
     store.write(SEEN, new_seen)
+    touched = new_state.join(stops, F.col("target") == F.col("t"), "left_semi")
+    book = store.read(MARKS_TABLE, schema=RAW_SCHEMAS["load_marks"])
+    states, ledger = L.new_state_and_ledger(touched, book, now_literal(None))
+    store.write(MARKS_TABLE, states.unionByName(ledger))
     store.write(STATE, new_state)
 
 
@@ -109,7 +132,8 @@ def batch_stream_load(spark: SparkSession, root: str, store: SnapshotStore, chec
 
     Its progress is kept with the store, so a later call takes only new files.
     """
-    store.ensure(STATE, _initial_state(spark, root))
+    marks = current_marks(store, read_table(spark, root, "load_marks"))
+    store.ensure(STATE, _initial_state(read_table(spark, root, "load_requests"), marks))
     feed = stream_table(spark, root, "batch_files", max_files_per_trigger)
     q = (
         feed.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id))

@@ -32,24 +32,21 @@ def review_change_stream(spark: SparkSession, root: str, store: SnapshotStore, c
                          max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep the current review table up to date from the review feed; returns it.
 
-    The table is partitioned by ``bucket = pmod(xxhash64(dsr_id), buckets)``.
-    A micro-batch reads and rewrites only the buckets its keys fall in
-    (dynamic partition overwrite), so its cost follows the batch, not the
-    table.  Merging is idempotent (latest version per key), so a batch
-    replayed after a crash, even one that stopped half way through replacing
-    buckets, leaves the same table.
+    The table is kept in ``buckets`` by a hash of ``dsr_id``.  A micro-batch
+    reads and writes only the buckets its keys fall in, so its cost follows the
+    batch, not the table.  Readers move to the new buckets together, once they
+    are complete.  Merging is idempotent (latest version per key), so a batch
+    replayed after a crash leaves the same table.
     """
     feed = stream_table(spark, root, "reviews", max_files_per_trigger)
-    path = f"{store.root}/{CURRENT_REVIEWS}"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         def merge(rows: DataFrame) -> DataFrame:
             return merge_latest(None, rows, ["dsr_id"], review_version_order())
 
-        upsert_buckets(spark, path, batch, ["dsr_id"], merge, buckets, feed.schema)
+        upsert_buckets(store, CURRENT_REVIEWS, batch, ["dsr_id"], merge, buckets, feed.schema)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint or f"{store.root}/_checkpoints/review-stream")
-    return read_buckets(spark, path, feed.schema)
+    return read_buckets(store, CURRENT_REVIEWS, feed.schema)
 
 
 def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStore, checkpoint: str | None = None,
@@ -65,7 +62,6 @@ def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStor
         F.to_date("assigned_date_time").alias("day"), F.lower(F.trim("status")).alias("status"), "user_id"
     ).groupBy("day", "status", "user_id").count()
 
-    path = f"{store.root}/{STATUS_COUNTS}"
     schema = T.StructType([
         T.StructField("day", T.DateType()), T.StructField("status", T.StringType()),
         T.StructField("user_id", T.LongType()), T.StructField("count", T.LongType()),
@@ -76,10 +72,10 @@ def assignment_status_stream(spark: SparkSession, root: str, store: SnapshotStor
         return rows.groupBy("day", "status", "user_id").agg(F.max("count").alias("count"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, path, batch, ["day", "status", "user_id"], merge, buckets, schema)
+        upsert_buckets(store, STATUS_COUNTS, batch, ["day", "status", "user_id"], merge, buckets, schema)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint or f"{store.root}/_checkpoints/status-stream")
-    table = read_buckets(spark, path, schema)
+    table = read_buckets(store, STATUS_COUNTS, schema)
     return table.groupBy("day", "status").agg(
         F.sum("count").cast("long").alias("events"), F.count("user_id").alias("users")
     )
