@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from govtables.llm.components import components
-from govtables.llm.tables import corpus_table, free_shuffles
+from govtables.llm.tables import bound_batches, corpus_table, free_shuffles
 from govtables.llm.words import mix, shingle_sets
 from govtables.session import checkpoint_dir
 
@@ -306,6 +306,7 @@ def similar_documents(docs: DataFrame, words: int = 3, similarity: str = "0.9",
     that repeat an id count as one document; a null id links with nothing.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     threshold = Fraction(similarity)
     signed = _keys(docs, words).checkpoint()
     some = signed.where("n_shingles > 0 and doc_id is not null")

@@ -36,6 +36,17 @@ def free_shuffles(spark: SparkSession) -> None:
         time.sleep(0.3)
 
 
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand rows to Python workers in batches of at most about ``size`` bytes from now on.
+
+    Spark and the worker both hold a whole batch, so with long texts or large
+    sets the number of rows alone bounds nothing.  A lower setting is kept.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))) > size:
+        spark.conf.set(setting, f"{size}b")
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``<root>/<name>.parquet``, by whatever store Spark reads ``root`` from."""
     find_package(spark)
