@@ -8,6 +8,7 @@ session's warehouse folder); the rest return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from govtables.plans import review_report as rr
 from govtables.plans import task_analytics as ta
 from govtables.plans import task_report as tr
 from govtables.plans import worklists as wl
-from govtables.plans.common import now_literal, seeded_table, status_seed, store_for, task_type_seed
+from govtables.plans.common import default_store_root, now_literal, seeded_table, status_seed, store_for, task_type_seed
 from govtables.session import scratch_path
 from govtables.sources import manifest
 from govtables.sources.tables import read_table
@@ -546,8 +547,12 @@ def batch_stream_load(spark: SparkSession, root: str, store_root: str | None = N
 
 
 def review_report_incremental(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Refresh the published review report for changed reviews only."""
-    store = _fresh_store(spark, store_root, "review-refresh")
+    """Refresh the published review report for changed reviews only.
+
+    Without ``store_root``, every extract folder has a store of its own below the warehouse.
+    """
+    own = hashlib.sha256(root.encode()).hexdigest()[:16]
+    store = store_for(spark, store_root or f"{default_store_root(spark)}/review-refresh-{own}")
     statuses = seeded_table(spark, store, "ref_dsr_status", status_seed(spark))
     return review_refresh.refresh_review_report(store, rr.review_inputs(spark, root), statuses)["report"]
 

@@ -16,7 +16,7 @@ from tests.helpers import assert_same
 
 
 def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def numbers(spark, *values):
