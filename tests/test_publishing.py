@@ -58,34 +58,37 @@ def test_years_are_published_and_all_but_the_newest_freed(spark, sf001):
     assert got == [(i, y, n, i > last - 3) for i, (y, n) in enumerate(expected, 1)]
 
 
-def test_refresh_publishes_current_tables_and_their_reports(spark, sf001, scratch, monkeypatch):
-    summary = {r.table_name: tuple(r)[1:] for r in jobs.governance_refresh(spark, sf001, scratch).collect()}
-    raw = {name: read_table(spark, sf001, name) for name in summary if not name.isupper()}
+def test_refresh_publishes_current_tables_and_their_reports(spark, sf0001, scratch, monkeypatch):
+    names = ["submissions", "ref_records", "tasks", *refresh.CONFORMED, "people", "task_assignments"]
+    raw = {name: read_table(spark, sf0001, name) for name in names}
+    too_long = raw["reviews"].limit(1).withColumn("dsr_title", F.repeat(F.lit("x"), 501))
+    raw["reviews"] = raw["reviews"].union(too_long)
     store = SnapshotStore(spark, scratch)
-    tables = store.released(refresh.RELEASE)
-    assert {name: own[2] for name, own in summary.items()} == {name: t.count() for name, t in tables.items()}
-    for name, rows in raw.items():
-        read, quarantined, published = summary[name]
-        broken = store.read(f"{name}_quarantine").count() if name in refresh.CONFORMED else 0
-        assert (read, quarantined) == (rows.count(), broken)
-        if name in refresh.CURRENT:
-            (key,), _ = refresh.CURRENT[name]
-            assert tables[name].select(key).distinct().count() == published
-    assert summary["reviews"][1] > 0 and summary["DSR_VIEW"][:2] == (None, None)
-    assert tables["TASK_DETAILS"].count() == spark.table("TASK_DETAILS").count()
 
+    def run():
+        return {r.table_name: tuple(r)[1:] for r in refresh.refresh_governance(store, raw).collect()}
+
+    summary, tables = run(), store.released(refresh.RELEASE)
     before = {name: rows_of(t) for name, t in tables.items()}
+    assert {name: own[2] for name, own in summary.items()} == {name: len(rows) for name, rows in before.items()}
+    assert summary["DSR_VIEW"][:2] == summary["TASK_DETAILS"][:2] == (None, None)
+    for name in set(summary) - {"DSR_VIEW", "TASK_DETAILS"}:
+        assert summary[name][0] == raw[name].count()
+        if name in refresh.CURRENT:
+            (key,), _ = refresh.CURRENT[name]
+            assert tables[name].select(key).distinct().count() == summary[name][2]
+    broken = store.read("reviews_quarantine").collect()
+    assert len(broken) == summary["reviews"][1] and ["length:dsr_title"] in [r.broken_rules for r in broken]
 
     def fails(*_):
         raise RuntimeError("lost on the way")
 
-    monkeypatch.setattr(refresh, "build_task_report", fails)
-    with pytest.raises(RuntimeError):
-        jobs.governance_refresh(spark, sf001, scratch)
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "build_task_report", fails)
+        with pytest.raises(RuntimeError):
+            run()
     assert {name: rows_of(t) for name, t in store.released(refresh.RELEASE).items()} == before
-    monkeypatch.undo()
-    again = {r.table_name: tuple(r)[1:] for r in jobs.governance_refresh(spark, sf001, scratch).collect()}
-    assert again == summary
+    assert run() == summary
 
 
 def test_a_crash_between_buckets_and_pointer_loses_no_row(spark, scratch, monkeypatch):
