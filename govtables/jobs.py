@@ -508,25 +508,23 @@ def snapshot_cleanup(spark: SparkSession, root: str, keep: int = 2) -> DataFrame
 
 
 # -- model lineage ------------------------------------------------------------
-def _closure(spark: SparkSession, root: str):
-    edges = graph.model_edges(read_table(spark, root, "review_children"))
-    return edges, graph.transitive_closure(edges)
+def _edges(spark: SparkSession, root: str) -> DataFrame:
+    return graph.model_edges(read_table(spark, root, "review_children"))
 
 
 def model_descendants(spark: SparkSession, root: str) -> DataFrame:
     """All models reachable from each parent model, with the shortest depth."""
-    return _closure(spark, root)[1]
+    return graph.transitive_closure(_edges(spark, root))
 
 
 def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Models that are their own ancestors, with the shortest cycle."""
-    return graph.cycles(_closure(spark, root)[1])
+    return graph.cycles(graph.transitive_closure(graph.cyclic_part(_edges(spark, root))))
 
 
 def lineage_roots(spark: SparkSession, root: str) -> DataFrame:
     """Each model's top-most ancestors and its depth below them."""
-    edges, closure = _closure(spark, root)
-    return graph.roots(edges, closure)
+    return graph.roots(_edges(spark, root))
 
 
 # -- streaming ----------------------------------------------------------------

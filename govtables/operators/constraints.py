@@ -62,12 +62,26 @@ def conform(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return passing, quarantine
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row; equal rows, NULLs included, have equal digests."""
+    micros = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*df.columns), micros), 256))
+
+
+def rows_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``rows`` and the ``distinct_rows`` among them.
+
+    Rows are told apart by their digest, so the key and 32 bytes are all that
+    is moved of each, however long its texts are.
+    """
+    distinct = df.select(*keys, row_digest(df).alias("__digest")).groupBy(*keys, "__digest").agg(F.count(F.lit(1)).alias("__n"))
+    return distinct.groupBy(*keys).agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with counts of rows and of
     distinct whole rows among them; NULL keys are skipped."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = distinct.groupBy(*keys).agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return per_key.where(not_null & (F.col("rows") > 1))
+    return rows_per_key(df.where(not_null), keys).where(F.col("rows") > 1)

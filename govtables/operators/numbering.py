@@ -3,9 +3,10 @@
 A plain ``row_number()`` over an unpartitioned window moves every row into one
 task.  ``number_rows`` instead
 
-1. range-partitions the rows on the full sort key plus a per-row tie-breaker,
-   so even millions of identical rows (or one hot group) spread over many
-   partitions;
+1. range-partitions the rows on the sort key plus a per-row tie-breaker, so
+   even millions of identical rows (or one hot group) spread over many
+   partitions; only the beginning of long text takes part in choosing the
+   ranges, because Spark collects a sample of their bounds on its driver;
 2. sorts within partitions and checkpoints the result to the shared
    checkpoint folder, which fixes the range assignment and the order once,
    whatever happens to executors later;
@@ -36,6 +37,9 @@ _CNT = "__cnt"
 _FIRST = "__first"
 _BASE = "__base"
 _LOW_BITS = (1 << 33) - 1
+_CUT = "__cut"
+#: Characters of a text key that take part in choosing ranges.
+RANGE_PREFIX = 128
 
 
 def _num_partitions(df: DataFrame, requested: int | None, materialized: bool = False) -> int:
@@ -120,19 +124,44 @@ def stage_ranges(
     """Range-partition ``df`` on ``keys`` plus a per-row tie-breaker, sort each
     partition and checkpoint it.  Rows equal on every key (a hot group) are
     told apart by the tie-breaker, so they spread over as many partitions as
-    their share of the data calls for."""
+    their share of the data calls for.  The exception are rows that agree up to
+    the first ``RANGE_PREFIX`` characters of a longer text: they share a range."""
     keys = list(keys)
     source = df if stable_input else df.checkpoint(eager=True)
     n = _num_partitions(source, num_partitions, materialized=not stable_input)
     order = [F.col(k).asc_nulls_first() for k in keys + [_TIE]]
+    tied = source.withColumn(_TIE, F.monotonically_increasing_id())
+    cut, bounds = range_bounds(tied, keys + [_TIE])
     return (
-        source.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order)
+        tied.withColumn(_CUT, cut)
+        .repartitionByRange(n, *bounds)
         .sortWithinPartitions(*order)
+        .drop(_CUT)
         .checkpoint(eager=True)
     )
 
 
+def range_bounds(df: DataFrame, keys: Sequence[str]) -> tuple[Column, list[Column]]:
+    """Narrow sort keys that never contradict the order of ``keys``.
+
+    Text longer than ``RANGE_PREFIX`` is compared by its beginning, and after
+    the first such text the later keys are left out, as they must not decide
+    before its end does.  Returns the place of that text (column ``__cut``) and
+    the sort keys that use it.
+    """
+    texts = [i for i, k in enumerate(keys) if isinstance(df.schema[k].dataType, T.StringType)]
+    if not texts:
+        return F.lit(len(keys)), [F.col(k).asc_nulls_first() for k in keys]
+    long = [F.when(F.char_length(F.col(keys[i])) > RANGE_PREFIX, F.lit(i)) for i in texts]
+    bounds = []
+    for i, key in enumerate(keys):
+        value = F.left(F.col(key), F.lit(RANGE_PREFIX)) if i in texts else F.col(key)
+        bounds.append(F.when(F.col(_CUT) >= i, value).asc_nulls_first())
+        if i in texts:
+            bounds.append((F.col(_CUT) == i).asc())  # the whole text sorts before a longer one
+    return F.coalesce(*long, F.lit(len(keys))), bounds
+
+
 def _orderable(t: T.DataType) -> bool:
     if isinstance(t, T.MapType):
         return False

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govtables.functions import code_key
+from govtables.operators.constraints import rows_per_key
 from govtables.operators.lookups import records_of
 
 #: Code columns whose spellings are inventoried: (table, column).
@@ -66,10 +67,7 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 def _row_groups(df: DataFrame, key: str) -> DataFrame:
     """Per key value: rows holding it and distinct whole rows among them."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return distinct.groupBy(F.col(key).alias("key_value")).agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    return rows_per_key(df, [key]).withColumnRenamed(key, "key_value")
 
 
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:

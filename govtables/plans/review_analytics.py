@@ -33,7 +33,7 @@ def review_latest_versions(reviews: DataFrame) -> DataFrame:
 
 def review_status_summary(reviews: DataFrame, statuses: DataFrame) -> DataFrame:
     """Active current reviews per seeded status, plus one 'Unknown' row; zeros kept."""
-    current = latest_reviews(reviews).where(is_active("is_active")).select("dsr_status_id", "dsr_closure_date")
+    current = latest_reviews(reviews, "is_active", "dsr_status_id", "dsr_closure_date").where(is_active("is_active"))
     seeded = F.broadcast(statuses.select(F.col("dsr_status_id").alias("sid"), F.col("dsr_status").alias("name")))
     labelled = current.join(seeded, F.col("dsr_status_id") == F.col("sid"), "left")
     counts = labelled.groupBy(F.col("sid").alias("status_id")).agg(
@@ -55,7 +55,7 @@ def review_status_summary(reviews: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def reviewer_workload(reviews: DataFrame) -> DataFrame:
     """Per reviewer and creation year: active current reviews, approved, still open."""
-    current = latest_reviews(reviews).where(is_active("is_active"))
+    current = latest_reviews(reviews, "is_active", "dsr_reviewer_id", "audit_created_date_time", "dsr_status_id", "dsr_closure_date").where(is_active("is_active"))
     return current.groupBy(
         "dsr_reviewer_id", F.year("audit_created_date_time").cast("int").alias("year")
     ).agg(
@@ -71,7 +71,7 @@ def deployment_delay_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> Da
     ``percentile_approx`` keeps a bounded sketch per group (relative rank error
     about ``1/accuracy``), so a huge year costs memory independent of its size.
     """
-    current = latest_reviews(reviews).where(
+    current = latest_reviews(reviews, "target_deployment_date", "actual_deployment_date").where(
         F.col("target_deployment_date").isNotNull() & F.col("actual_deployment_date").isNotNull()
     )
     delay = fractional_days_between("target_deployment_date", "actual_deployment_date")
@@ -85,7 +85,7 @@ def deployment_delay_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> Da
 
 def stale_reviews(reviews: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     """Active, unclosed current reviews not updated within ``days`` before ``as_of``."""
-    current = latest_reviews(reviews)
+    current = latest_reviews(reviews, "is_active", "dsr_closure_date", "updated_date_time", "dsr_status_id")
     cutoff = F.timestamp_add("DAY", F.lit(-days), timestamp_literal(as_of))
     kept = current.where(
         is_active("is_active")
@@ -100,7 +100,7 @@ def stale_reviews(reviews: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days:
 
 def submission_review_status(reviews: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per submission: current reviews citing it, whether one is complete, in progress."""
-    current = latest_reviews(reviews).where(F.col("source_id").isNotNull())
+    current = latest_reviews(reviews, "source_id", "dsr_status_id").where(F.col("source_id").isNotNull())
     per_source = current.groupBy(F.col("source_id").alias("sid")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.max((F.col("dsr_status_id") == COMPLETE_STATUS_ID).cast("int")).alias("any_complete"),
@@ -200,7 +200,7 @@ def review_platform_gaps(reviews: DataFrame, platforms: DataFrame, statuses: Dat
     deployment but no active production platform.  ``platform_links`` counts
     their links of any activity, to tell missing links from deactivated ones.
     """
-    current = latest_reviews(reviews).where(
+    current = latest_reviews(reviews, "is_active", "dsr_status_id", "actual_deployment_date").where(
         is_active("is_active") & F.col("dsr_status_id").isin(list(DEPLOYED_STATUS_IDS))
     )
     links = platforms.groupBy(F.col("dsr_id").alias("p_dsr")).agg(
@@ -226,7 +226,7 @@ def reviewer_turnaround(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame
     rank error about ``1/accuracy``) and the exact mean.  Reviews without a
     known reviewer form their own group.
     """
-    current = latest_reviews(reviews).where(
+    current = latest_reviews(reviews, "dsr_reviewer_id", "dsr_submission_date", "dsr_reviewer_approval_date").where(
         F.col("dsr_submission_date").isNotNull() & F.col("dsr_reviewer_approval_date").isNotNull()
     )
     days = fractional_days_between("dsr_submission_date", "dsr_reviewer_approval_date")

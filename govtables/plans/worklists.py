@@ -57,7 +57,7 @@ def review_task_gaps(reviews: DataFrame, tasks: DataFrame) -> DataFrame:
     ``missing``: the status calls for a task that isn't open.  ``stray``: tasks
     are open that the status (or an unknown review) doesn't call for.
     """
-    current = latest_reviews(reviews).select("dsr_id", "dsr_status_id", "is_active")
+    current = latest_reviews(reviews, "dsr_status_id", "is_active")
     wanted = F.create_map(*[F.lit(x).cast("long") for pair in STATUS_TASKS.items() for x in pair])
     calls = current.where(is_active("is_active") & F.col("dsr_status_id").isin(list(STATUS_TASKS))).select(
         "dsr_id", wanted[F.col("dsr_status_id")].alias("task_type_id"), F.lit(True).alias("called")
@@ -77,9 +77,8 @@ def model_deployment_timeline(
     reviews: DataFrame, children: DataFrame, platforms: DataFrame, ref_records: DataFrame
 ) -> DataFrame:
     """Per model and active current review covering it: deployment dates and platforms reached."""
-    dates = latest_reviews(reviews).where(is_active("is_active")).select(
-        "dsr_id", "model_id", "target_deployment_date", "actual_deployment_date"
-    )
+    fields = ["model_id", "target_deployment_date", "actual_deployment_date"]
+    dates = latest_reviews(reviews, "is_active", *fields).where(is_active("is_active")).select("dsr_id", *fields)
     models = review_models(dates, children).where(F.col("model_id").isNotNull())
     reached = production_platforms(platforms, ref_records).groupBy("dsr_id").agg(
         F.array_sort(F.collect_set("production_platform")).alias("platforms")
@@ -95,7 +94,9 @@ def model_open_items(
     reviews: DataFrame, children: DataFrame, tasks: DataFrame, ref_records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Per model with anything outstanding: open reviews, open tasks, those overdue at ``as_of``."""
-    current = latest_reviews(reviews).where(is_active("is_active") & F.col("dsr_closure_date").isNull())
+    current = latest_reviews(reviews, "is_active", "dsr_closure_date", "model_id").where(
+        is_active("is_active") & F.col("dsr_closure_date").isNull()
+    )
     current = current.select("dsr_id", "model_id")
     covered = review_models(current, children).join(current.select("dsr_id"), "dsr_id", "left_semi")
     open_reviews = covered.where(F.col("model_id").isNotNull()).groupBy("model_id").agg(F.count(F.lit(1)).alias("open_reviews"))

@@ -38,10 +38,12 @@ def test_closure_cycles_and_roots(spark, scale):
     assert {r["model_id"]: r["cycle_length"] for r in graph.cycles(closure).collect()} == {
         a: d for (a, b), d in want.items() if a == b
     }
+    on_cycles = graph.transitive_closure(graph.cyclic_part(edges_df))
+    assert sorted(graph.cycles(on_cycles).collect()) == sorted(graph.cycles(closure).collect())
     parents, children = {p for p, _ in edges}, {c for _, c in edges}
     roots = parents - children
     want_roots = {(m, r): d for (r, m), d in want.items() if r in roots} | {(r, r): 0 for r in roots}
-    assert {(r["model_id"], r["root"]): r["depth"] for r in graph.roots(edges_df, closure).collect()} == want_roots
+    assert {(r["model_id"], r["root"]): r["depth"] for r in graph.roots(edges_df).collect()} == want_roots
 
 
 def test_self_link_and_unreachable_cycle(spark):
@@ -50,4 +52,4 @@ def test_self_link_and_unreachable_cycle(spark):
     edges = graph.model_edges(frame(spark, "review_children", rows))
     closure = graph.transitive_closure(edges)
     assert sorted(tuple(r) for r in graph.cycles(closure).collect()) == [(5, 1), (7, 2), (8, 2)]
-    assert sorted(tuple(r) for r in graph.roots(edges, closure).collect()) == [(1, 1, 0), (2, 1, 1), (3, 1, 2)]
+    assert sorted(tuple(r) for r in graph.roots(edges).collect()) == [(1, 1, 0), (2, 1, 1), (3, 1, 2)]
