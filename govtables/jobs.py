@@ -20,6 +20,7 @@ from govtables.operators.latest import review_version_order
 from govtables.operators.numbering import number_rows
 from govtables.operators.upsert import upsert
 from govtables.plans import governance_refresh as gr
+from govtables.plans import history as hs
 from govtables.plans import loading as ld
 from govtables.plans import maintenance as mt
 from govtables.plans import quality as q
@@ -620,3 +621,40 @@ def model_open_items(spark: SparkSession, root: str, as_of: dt.datetime = ra.DEF
 def batch_preflight(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Stored batches checked against the users table; bad rows go to a quarantine table."""
     return ld.batch_preflight(_fresh_store(spark, store_root, "preflight"), read_table(spark, root, "batch_files"))
+
+
+def unattended_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Open tasks that no active person holds."""
+    t = _all(spark, root, ["tasks", "task_assignments", "assignment_changes", "people"])
+    return wl.unattended_tasks(t["tasks"], t["task_assignments"], t["assignment_changes"], t["people"])
+
+
+def deployment_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews ready for deployment that rest on models nobody has signed off."""
+    return wl.deployment_blockers(_reviews(spark, root), read_table(spark, root, "review_children"))
+
+
+def raise_review_tasks(
+    spark: SparkSession, root: str, store_root: str | None = None, now: dt.datetime = ra.DEFAULT_AS_OF
+) -> DataFrame:
+    """Add the workflow tasks that current reviews call for and nobody has."""
+    store = _fresh_store(spark, store_root, "review-tasks")
+    return wl.raise_review_tasks(store, _reviews(spark, root), read_table(spark, root, "tasks"), now)
+
+
+# -- history --------------------------------------------------------------------
+def backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: reviews and tasks begun, ended, open and overdue."""
+    return hs.backlog_trend(_reviews(spark, root), read_table(spark, root, "tasks"))
+
+
+def review_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that happened to each review, in order."""
+    return hs.review_audit_trail(_all(spark, root, [
+        "reviews", "review_links", "review_platforms", "review_children", "tasks", "task_assignments", "assignment_changes",
+    ]))
+
+
+def report_changes(spark: SparkSession, root: str, since: dt.datetime = hs.DEFAULT_SINCE) -> DataFrame:
+    """Rows that the review report gained and lost since a given time."""
+    return hs.report_changes(rr.review_inputs(spark, root), status_seed(spark), since)

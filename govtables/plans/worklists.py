@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govtables.functions import code_in, is_active
-from govtables.operators.graph import model_edges, transitive_closure
+from govtables.operators.graph import model_edges, search, transitive_closure
 from govtables.operators.latest import latest_reviews
 from govtables.operators.lookups import records_of
+from govtables.operators.numbering import number_rows
 from govtables.plans.review_analytics import DEFAULT_AS_OF, platform_systems, timestamp_literal
 from govtables.plans.review_report import production_platforms, review_models
 from govtables.plans.task_report import task_tool_resolution
+from govtables.schemas import COMPLETE_STATUS_ID, READY_STATUS_ID, TASK_TYPES
+from govtables.session import checkpoint_dir
+from govtables.sources.snapshots import SnapshotStore
+
+TASKS_TABLE = "tasks"
 
 #: The open task type that each review status calls for.
 STATUS_TASKS = {1: 103, 4: 104, 5: 105, 6: 106, 7: 107}
@@ -46,7 +52,9 @@ def signoff_control_breaches(reviews: DataFrame) -> DataFrame:
         "rationale_not_accepted": declared & ~code_in("mrm_acceptance_of_rationale", ["y"]),
     }
     broken = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in controls.items()]))
-    return latest_reviews(reviews).where(is_active("is_active")).select(
+    fields = ["is_active", "model_id", "dsr_submitter_id", "dsr_reviewer_id", "dsr_acknowledge_by", "rationale",
+              "deployment_prior_to_approval", "mrm_acceptance_of_rationale", "dsr_reviewer_approval_date", "actual_deployment_date"]
+    return latest_reviews(reviews, *fields).where(is_active("is_active")).select(
         "dsr_id", F.explode(broken).alias("control"), "model_id", "dsr_reviewer_id"
     )
 
@@ -130,3 +138,81 @@ def model_change_impact(
     return touched.join(_names(ref_records, "SYSTEM", "sys_id", "system_name"), "sys_id").select(
         "model_id", "sys_id", "system_name", "models", "depth"
     )
+
+
+def unattended_tasks(tasks: DataFrame, assignments: DataFrame, changes: DataFrame, people: DataFrame) -> DataFrame:
+    """Open tasks that no active person holds, with those who hold them.
+
+    The latest rows of an assignment decide: it is finished if one of them says
+    so, otherwise each names a holder.  Holders are gathered only for the tasks
+    listed, so a busy task with an active holder costs no list.
+    """
+    columns = ["task_user_id", "assigned_date_time", "task_id", "user_id", "status"]
+    rows = assignments.select(columns).unionByName(changes.select(columns))
+    finished = code_in("status", ["completed", "cancelled"]).alias("finished")
+    last = rows.groupBy("task_user_id").agg(F.max(F.struct("assigned_date_time", finished)).alias("last"))
+    unfinished = last.where("NOT last.finished").select(F.col("task_user_id").alias("id"), F.col("last.assigned_date_time").alias("at"))
+    latest = (F.col("task_user_id") == F.col("id")) & F.col("assigned_date_time").eqNullSafe(F.col("at"))
+    held = rows.where("user_id IS NOT NULL").join(unfinished, latest, "left_semi").select("task_id", "user_id").distinct()
+    active = people.groupBy("user_id").agg(
+        F.max(F.struct("updated_date_time", is_active("is_active").alias("active"))).alias("last")
+    ).where("last.active")
+    attended = held.join(active, "user_id", "left_semi").select("task_id").distinct()
+    left = tasks.where("end_date IS NULL").join(attended, "task_id", "left_anti").select("task_id", "task_type_id", "due_date")
+    holders = held.join(left, "task_id", "left_semi").groupBy("task_id").agg(F.array_sort(F.collect_list("user_id")).alias("holders"))
+    return left.join(holders, "task_id", "left").withColumn("holders", F.coalesce("holders", F.array().cast("array<bigint>")))
+
+
+def deployment_blockers(reviews: DataFrame, children: DataFrame) -> DataFrame:
+    """Reviews ready for deployment and the models below theirs that no completed review covers.
+
+    The search starts from the models of these reviews only, all at once, so
+    the depth of a model is that below the nearest one the review covers.
+    """
+    current = latest_reviews(reviews, "is_active", "model_id", "dsr_status_id", "target_deployment_date").where(is_active("is_active"))
+    ready, complete = (current.where(F.col("dsr_status_id") == s) for s in (READY_STATUS_ID, COMPLETE_STATUS_ID))
+
+    def covered(chosen: DataFrame) -> DataFrame:
+        return review_models(chosen, children.join(chosen, "dsr_id", "left_semi")).where("model_id IS NOT NULL")
+
+    starts = covered(ready).select(F.col("dsr_id").alias("origin"), F.col("model_id").alias("node"))
+    below = search(starts, model_edges(children)).where("depth > 0")
+    unsigned = below.join(covered(complete), F.col("node") == F.col("model_id"), "left_anti")
+    return unsigned.join(ready, F.col("origin") == F.col("dsr_id")).select(
+        "dsr_id", F.col("node").alias("blocking_model_id"), "depth", "target_deployment_date"
+    )
+
+
+def missing_review_tasks(reviews: DataFrame, tasks: DataFrame, now: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A new task row, with its recipient, for each task that a review calls for and nobody has.
+
+    New ids follow the greatest one in ``tasks``, in the order of the reviews.
+    """
+    types = {row[0]: row for row in TASK_TYPES}
+    days = F.create_map(*[F.lit(x) for key, row in types.items() for x in (key, row[6])])[F.col("task_type_id").cast("int")]
+    recipient = F.create_map(*[F.lit(x) for key, row in types.items() for x in (key, row[5])])[F.col("task_type_id").cast("int")]
+    missing = review_task_gaps(reviews, tasks).where("gap = 'missing'").select("task_type_id", F.col("dsr_id").alias("generic_id"))
+    models = latest_reviews(reviews, "model_id").select(F.col("dsr_id").alias("generic_id"), F.col("model_id").alias("tool_id"))
+    numbered = number_rows(missing.join(models, "generic_id"), ["generic_id"], name="rank")
+    greatest = tasks.agg(F.coalesce(F.max("task_id"), F.lit(0))).first()[0]
+    begun = timestamp_literal(now)
+    return numbered.select(
+        (F.lit(greatest) + F.col("rank")).cast("long").alias("task_id"), "task_type_id", F.lit("DSR").alias("generic_type"),
+        "generic_id", "tool_id", begun.alias("start_date"), F.when(days > 0, F.timestamp_add("DAY", days, begun)).alias("due_date"),
+        F.lit(None).cast("timestamp_ntz").alias("end_date"), recipient.alias("task_recipient"),
+    )
+
+
+def raise_review_tasks(store: SnapshotStore, reviews: DataFrame, tasks: DataFrame, now: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Add the missing review tasks to the store's task table, which begins as ``tasks``.
+
+    The table changes in one step, so a run that fails adds nothing and another
+    one after it finds nothing missing.
+    """
+    store.ensure(TASKS_TABLE, tasks.withColumn("task_recipient", F.lit(None).cast("string")))
+    known = store.read(TASKS_TABLE)
+    checkpoint_dir(store.spark)
+    new = missing_review_tasks(reviews, known, now).checkpoint(eager=True)
+    if not new.isEmpty():
+        store.write(TASKS_TABLE, known.unionByName(new))
+    return new

@@ -180,6 +180,7 @@ STATUS_NAMES = [
 #: Status ids that count as approved by the reviewer, and as acknowledged.
 APPROVED_STATUS_IDS = (6, 8)
 COMPLETE_STATUS_ID = 8
+READY_STATUS_ID = 4
 
 STATUS_SCHEMA = _struct(
     ("dsr_status_id", L), ("dsr_status", S), ("is_active", S), ("audit_created_date_time", TS),

@@ -9,7 +9,7 @@ from govtables.oracle import load_sql, sql_names
 from tests.helpers import assert_same, data_dir, duck_rows
 
 #: Jobs that publish a table take a store folder.
-PUBLISHING = {"review_report", "task_report", "review_latest_versions", "task_assignment_latest"}
+PUBLISHING = {"raise_review_tasks", "review_report", "task_report", "review_latest_versions", "task_assignment_latest"}
 
 
 def _run(spark, name, root):
