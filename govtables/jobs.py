@@ -658,3 +658,9 @@ def review_audit_trail(spark: SparkSession, root: str) -> DataFrame:
 def report_changes(spark: SparkSession, root: str, since: dt.datetime = hs.DEFAULT_SINCE) -> DataFrame:
     """Rows that the review report gained and lost since a given time."""
     return hs.report_changes(rr.review_inputs(spark, root), status_seed(spark), since)
+
+
+def load_repair(spark: SparkSession, root: str, store_root: str | None = None, existing_max: int = 0) -> DataFrame:
+    """Load what failed although the ledger moved past it."""
+    store = _fresh_store(spark, store_root, "repair")
+    return ld.repair_load(store, read_table(spark, root, "batch_files"), read_table(spark, root, "load_marks"), existing_max)

@@ -249,3 +249,21 @@ def running_offsets(
         .withColumn(name, (F.col(_BASE) + F.coalesce(F.sum(weight).over(inside), F.lit(0))).cast("long"))
         .drop(_PART, _BASE)
     )
+
+
+def running_maximum(df: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """``df`` with the greatest ``value`` of the rows before each one in its ``group``, NULL for the first.
+
+    Maxima of ranges come first and are carried over, one row for each group
+    and range; then rows are compared inside their range.  A group that holds
+    most rows is spread over many ranges.
+    """
+    checkpoint_dir(df.sparkSession)
+    staged = stage_ranges(df, [group, *order]).withColumn(_PART, F.spark_partition_id())
+    tops = staged.groupBy(group, _PART).agg(F.max(value).alias("__top"))
+    earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(group, _PART, F.max("__top").over(earlier).alias("__carried"))
+    inside = Window.partitionBy(group, _PART).orderBy(*order, _TIE).rowsBetween(Window.unboundedPreceding, -1)
+    return staged.join(carried, [group, _PART]).select(
+        *df.columns, F.greatest("__carried", F.max(value).over(inside)).alias(name)
+    )

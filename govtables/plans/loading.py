@@ -22,15 +22,16 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govtables.functions import format_stamp, parse_stamp
+from govtables.functions import format_stamp, parse_stamp, strip_whitespace
 from govtables.operators import loading as L
 from govtables.operators.constraints import row_violations
 from govtables.operators.numbering import number_rows
 from govtables.plans.common import now_literal
 from govtables.schemas import RAW_SCHEMAS, SPECS
+from govtables.session import checkpoint_dir
 from govtables.sources.snapshots import SnapshotStore
 
 MARKS_TABLE = "load_marks"
@@ -39,6 +40,11 @@ ISSUES_TABLE = "load_naming_issues"
 VIOLATIONS_TABLE = "load_user_violations"
 QUARANTINE_TABLE = "batch_quarantine"
 USERS_DIR = "users"
+#: Release that holds the tables of repaired loads, so that they change together.
+REPAIR = "load_repair"
+REPAIRED_USERS = "repaired_users"
+REPAIRED_BATCHES = "repaired_batches"
+REPAIR_QUARANTINE = "repair_quarantine"
 
 
 @dataclass
@@ -159,14 +165,17 @@ def read_users(store: SnapshotStore) -> DataFrame | None:
 
     Only batches up to the ledger's mark count: rows that an interrupted load
     has written beyond it stay hidden until a later load writes them again.
+    Rows of repaired batches belong to the table too.
     """
     path = f"{store.root}/{USERS_DIR}"
+    repaired = store.released(REPAIR).get(REPAIRED_USERS)
     if not store.path_exists(path):
-        return None
+        return repaired
     marks = L.ledger_rows(store.read(MARKS_TABLE, schema=RAW_SCHEMAS["load_marks"]))
     users = store.spark.read.schema(USERS_SCHEMA).parquet(path)
     covered = F.expr("try_cast(sequence AS BIGINT) <= try_cast(l_mark AS BIGINT)")
-    return users.join(marks, ["target", "version"]).where(covered).select(users.columns)
+    loaded = users.join(marks, ["target", "version"]).where(covered).select(users.columns)
+    return loaded if repaired is None else loaded.unionByName(repaired)
 
 
 def _existing_max(store: SnapshotStore) -> DataFrame | None:
@@ -206,6 +215,14 @@ def identity_append(batch_files: DataFrame, existing_max: int = 0) -> DataFrame:
     )
 
 
+def _broken_rules(row: Column) -> Column:
+    """Names of the users table's rules that a payload row breaks."""
+    rules = [rule for rule in SPECS["users"].rules if rule.column != "user_id"]
+    checks = [F.when(row[r.column].isNull(), F.lit(f"not_null:{r.column}")) for r in rules]
+    checks += [F.when(F.char_length(row[r.column]) > r.max_length, F.lit(f"length:{r.column}")) for r in rules]
+    return F.array_compact(F.array(*checks))
+
+
 def batch_preflight(store: SnapshotStore, batch_files: DataFrame) -> DataFrame:
     """Check every stored batch against the users table's rules before any load.
 
@@ -213,17 +230,10 @@ def batch_preflight(store: SnapshotStore, batch_files: DataFrame) -> DataFrame:
     rule, and the rules broken.  The bad payload rows are published in
     ``batch_quarantine`` with their position and broken rules.
     """
-    rules = [rule for rule in SPECS["users"].rules if rule.column != "user_id"]
-
-    def broken(row):
-        checks = [F.when(row[r.column].isNull(), F.lit(f"not_null:{r.column}")) for r in rules]
-        checks += [F.when(F.char_length(row[r.column]) > r.max_length, F.lit(f"length:{r.column}")) for r in rules]
-        return F.array_compact(F.array(*checks))
-
     rows = batch_files.select("path", "target", "modified_at", F.posexplode("payload").alias("position", "row"))
-    bad = rows.withColumn("broken_rules", broken(F.col("row"))).where(F.size("broken_rules") > 0)
+    bad = rows.withColumn("broken_rules", _broken_rules(F.col("row"))).where(F.size("broken_rules") > 0)
     store.write(QUARANTINE_TABLE, bad.select("path", "target", "modified_at", "position", "row.*", "broken_rules"))
-    checked = batch_files.select("path", "target", "modified_at", F.transform("payload", broken).alias("found"))
+    checked = batch_files.select("path", "target", "modified_at", F.transform("payload", _broken_rules).alias("found"))
     bad_rows = F.size(F.filter("found", lambda x: F.size(x) > 0)).cast("long")
     return checked.select(
         "path", "target", "modified_at", F.size("found").cast("long").alias("rows"), bad_rows.alias("bad_rows"),
@@ -231,6 +241,55 @@ def batch_preflight(store: SnapshotStore, batch_files: DataFrame) -> DataFrame:
     )
 
 
+def lost_batches(batch_files: DataFrame, marks: DataFrame) -> DataFrame:
+    """First arrivals that failed although the ledger's mark covers them (no payloads)."""
+    mark = strip_whitespace("mark")
+    number = F.when(mark.rlike("^[0-9]+$"), mark.try_cast("long"))
+    ledger = marks.where("kind = 'ledger'").groupBy("target", strip_whitespace("version").alias("version")).agg(
+        F.max(F.coalesce(number, F.lit(0))).alias("reached")
+    ).withColumn("folder", L.version_folder(F.col("version")))
+    # payload is the last column, so leaving it out picks the same arrivals
+    arrivals = L.first_arrivals(batch_files.drop("payload"))
+    failed = arrivals.where(F.lower("attempt_output").contains("msg"))
+    parsed = L.parse_manifest(failed).select("path", "target", "folder", "sequence", "seq_num")
+    return parsed.join(ledger, ["target", "folder"]).where("seq_num <= reached").select("path", "version", "sequence")
+
+
+def repair_load(store: SnapshotStore, batch_files: DataFrame, initial_marks: DataFrame, existing_max: int = 0) -> DataFrame:
+    """Load the good rows of batches that failed although the ledger moved past them.
+
+    Returns the added rows.  They, the rows that break a rule, and the list of
+    repaired batches are published together, so an interrupted run leaves
+    nothing behind and a second one adds nothing.  The ledger stays as it is.
+    """
+    checkpoint_dir(store.spark)
+    before = store.released(REPAIR)
+    lost = lost_batches(batch_files, current_marks(store, initial_marks))
+    if before:
+        lost = lost.join(before[REPAIRED_BATCHES], "path", "left_anti")
+    lost = lost.checkpoint(eager=True)
+    files = L.first_arrivals(batch_files.join(lost, "path", "left_semi").select(batch_files.columns))
+    rows = files.select("path", "target", "modified_at", F.posexplode("payload").alias("position", "row")).withColumn(
+        "broken_rules", _broken_rules(F.col("row"))
+    ).select("path", "target", "modified_at", "position", "row.*", "broken_rules")
+    good = rows.where(F.size("broken_rules") == 0).drop("broken_rules").join(lost, "path")
+    numbered = number_rows(good, ["modified_at", "path", "position"], name="rank", partition_by=["target"])
+    base = F.lit(existing_max)
+    highest = _existing_max(store)
+    if highest is not None:
+        numbered = numbered.join(highest, "target", "left")
+        base = F.greatest("max_id", base)
+    users = numbered.select(
+        (base + F.col("rank")).cast("int").alias("user_id"), "first_name", "last_name", "email_id", "path",
+        "target", "version", "sequence",
+    ).checkpoint(eager=True)
+    new = {REPAIRED_USERS: users, REPAIRED_BATCHES: lost.select("path"), REPAIR_QUARANTINE: rows.where(F.size("broken_rules") > 0)}
+    store.release(REPAIR, {
+        name: store.write(name, df.unionByName(before[name]) if before else df) for name, df in new.items()
+    })
+    return users.select("target", "user_id", "first_name", "last_name", "email_id", "path")
+
+
 def initial_load_state(requests: DataFrame, marks: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """A zero state row for every requesting target without one."""
     targets = requests.select("target").distinct()

@@ -11,7 +11,8 @@ Per micro-batch, with ``foreachBatch``:
 
 1. drop paths already seen (anti-join with the seen-path table);
 2. per target, order the batch's files, without their payloads, and compare
-   each sequence with the running maximum before it and the stored high mark;
+   each sequence with the running maximum before it and the stored high mark
+   (a target with most of the files is spread over ranges);
 3. append the payload rows of applied files under a folder named by the batch
    id (overwritten if the batch is replayed);
 4. publish the seen paths, the ledger that batch loads read too, and the new
@@ -29,10 +30,11 @@ entries, and it writes the same marks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govtables.operators import loading as L
+from govtables.operators.numbering import running_maximum
 from govtables.plans.common import now_literal
 from govtables.plans.loading import MARKS_TABLE, current_marks
 from govtables.schemas import RAW_SCHEMAS
@@ -78,16 +80,14 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     mine = files.join(st, "target", "inner").where(
         (F.col("folder") == L.version_folder(F.col("s_version"))) & F.col("seq_num").isNotNull()
     )
-    w = Window.partitionBy("target").orderBy("modified_at", "path")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     outcome = L.outcome_of(F.col("attempt_output"))
-    ranked = mine.select(
-        "*", outcome.alias("outcome"), outcome.startswith("ERROR:").alias("failed"), F.row_number().over(w).alias("k"),
-        F.greatest(F.col("high"), F.coalesce(F.max("seq_num").over(before), F.col("high"))).alias("bar"),
-    ).withColumn("attempted", (F.col("seq_num") > F.col("bar")) & F.col("s_failed").isNull())
-    first_fail = F.min(F.when(F.col("attempted") & F.col("failed"), F.col("k"))).over(Window.partitionBy("target"))
-    decided = ranked.withColumn("first_fail", first_fail).withColumn(
-        "applied", F.col("attempted") & ~F.col("failed") & (F.col("first_fail").isNull() | (F.col("k") < F.col("first_fail")))
+    judged = running_maximum(mine, "target", ["modified_at", "path"], "seq_num", "before").select(
+        "*", outcome.alias("outcome"), outcome.startswith("ERROR:").alias("failed"), F.struct("modified_at", "path").alias("place"),
+        ((F.col("seq_num") > F.greatest("high", "before")) & F.col("s_failed").isNull()).alias("attempted"),
+    ).checkpoint(eager=True)
+    first_fail = judged.where("attempted AND failed").groupBy("target").agg(F.min("place").alias("first_fail"))
+    decided = judged.join(first_fail, "target", "left").withColumn(
+        "applied", F.col("attempted") & ~F.col("failed") & (F.col("first_fail").isNull() | (F.col("place") < F.col("first_fail")))
     ).checkpoint(eager=True)
 
     applied = decided.where("applied").select("target", "path", F.col("seq_num").alias("seq"))
@@ -97,11 +97,11 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     )
     rows.write.mode("overwrite").parquet(f"{store.root}/{LOADED_DIR}/batch={batch_id:010d}")
 
-    attempted = F.col("attempted") & (F.col("first_fail").isNull() | (F.col("k") <= F.col("first_fail")))
+    attempted = F.col("attempted") & (F.col("first_fail").isNull() | (F.col("place") <= F.col("first_fail")))
     stops = decided.groupBy(F.col("target").alias("t")).agg(
         F.max("seq_num").alias("batch_high"),
-        F.max(F.when(F.col("k") == F.col("first_fail"), F.col("seq_num"))).alias("batch_failed"),
-        F.max_by("outcome", F.when(attempted, F.col("k"))).alias("batch_message"),
+        F.max(F.when(F.col("place") == F.col("first_fail"), F.col("seq_num"))).alias("batch_failed"),
+        F.max_by("outcome", F.when(attempted, F.col("place"))).alias("batch_message"),
     )
     after = state.join(stops, F.col("target") == F.col("t"), "left").select(
         "target", "version", "previous_version", F.greatest("high", "batch_high").alias("high"), "mark",

@@ -104,3 +104,16 @@ def test_hot_identical_group_spreads_over_partitions(spark):
     hot_parts = staged.where((F.col("k") == 7) & (F.col("v") == "same")).select(F.spark_partition_id()).distinct().count()
     assert hot_parts >= 2
     assert max(sizes) <= 2 * (9000 / 9)
+
+
+def test_running_maximum_of_a_hot_group(spark):
+    from govtables.operators.numbering import running_maximum
+
+    rnd = random.Random(5)
+    rows = [("hot" if i % 3 else f"g{i % 7}", i, rnd.randint(0, 10**6)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, at int, v int").repartition(5)
+    want, tops = set(), {}
+    for g, at, v in rows:
+        want.add((g, at, v, tops.get(g)))
+        tops[g] = max(v, tops.get(g, v))
+    assert {tuple(r) for r in running_maximum(df, "g", ["at"], "v", "before").collect()} == want

@@ -103,16 +103,16 @@ def test_a_crash_between_buckets_and_pointer_loses_no_row(spark, scratch, monkey
     put(*[(k, 0) for k in range(20)])
     put((3, 1), (4, 1))
     expected = [(k, int(k in (3, 4))) for k in range(20)]
-    assert rows_of(read_buckets(store, "t", schema)) == expected
+    assert sorted(read_buckets(store, "t", schema).collect()) == expected
     with monkeypatch.context() as m:
         m.setattr(SnapshotStore, "point", lambda *_: (_ for _ in ()).throw(RuntimeError("lost")))
         with pytest.raises(RuntimeError):
             put((3, 2), (5, 2))
-    assert rows_of(read_buckets(store, "t", schema)) == expected
+    assert sorted(read_buckets(store, "t", schema).collect()) == expected
     put((3, 2), (5, 2))
     put((6, 3))
     changed = {3: 2, 4: 1, 5: 2, 6: 3}
-    assert rows_of(read_buckets(SnapshotStore(spark, scratch), "t", schema)) == [(k, changed.get(k, 0)) for k in range(20)]
+    assert sorted(read_buckets(SnapshotStore(spark, scratch), "t", schema).collect()) == [(k, changed.get(k, 0)) for k in range(20)]
 
 
 def test_a_load_after_the_stream_adds_nothing(spark, sf001, scratch):
@@ -134,3 +134,13 @@ def test_identity_keys_follow_the_given_maximum(spark, sf001, scratch):
     raised = jobs.incremental_load(spark, sf001, os.path.join(scratch, "b"), existing_max=500)
     assert_same(raised.withColumn("user_id", F.col("user_id") - 500), plain.columns, [tuple(r) for r in plain.collect()])
     assert loading.read_users(SnapshotStore(spark, os.path.join(scratch, "b"))).agg(F.min("user_id")).first()[0] == 501
+
+
+def test_repair_adds_lost_rows_once_and_keeps_identities_apart(spark, sf0001, scratch):
+    jobs.incremental_load(spark, sf0001, store_root=scratch)
+    store = SnapshotStore(spark, scratch)
+    loaded = loading.read_users(store).count()
+    added = jobs.load_repair(spark, sf0001, store_root=scratch).count()
+    users = loading.read_users(store)
+    assert added > 0 and users.count() == loaded + added == users.select("target", "user_id").distinct().count()
+    assert jobs.load_repair(spark, sf0001, store_root=scratch).isEmpty()
