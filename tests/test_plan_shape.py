@@ -18,7 +18,7 @@ LAZY_JOBS = [
     "naming_issues", "version_selection", "missing_versions", "version_transitions", "resume_marks",
     "pending_numeric", "pending_lexical", "load_outcomes", "first_bootstrap_file", "batch_counts",
     "identity_append", "state_stamp_parse", "model_descendants", "lineage_cycles", "lineage_roots",
-    "load_history_replay",
+    "load_history_replay", "unattended_tasks", "deployment_blockers", "backlog_trend", "review_audit_trail", "report_changes",
 ]
 
 
@@ -31,7 +31,7 @@ def test_plan_shape(spark, name):
     for i, ln in enumerate(lines):
         if "Exchange SinglePartition" in ln:
             nxt = lines[i + 1]
-            assert nxt.startswith("HashAggregate(keys=[]") or "HashAggregate(keys=[__part" in nxt, nxt
+            assert "HashAggregate(keys=[]" in nxt or "HashAggregate(keys=[__part" in nxt, nxt
 
 
 def _formatted(df):
@@ -50,3 +50,9 @@ def test_review_scan_reads_only_needed_columns(spark):
     plan = _formatted(jobs.review_flags(spark, data_dir("sf0.001")))
     schemas = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "dsr_id" in ln]
     assert schemas and all("rationale" not in ln and "dsr_title" not in ln for ln in schemas)
+
+
+def test_key_checks_move_no_whole_rows(spark):
+    plan = _formatted(jobs.key_violations(spark, data_dir("sf0.001")))
+    exchanges = [part for part in plan.split("\n\n") if " Exchange" in part.split("\n")[0]]
+    assert exchanges and all("rationale" not in part and "dsr_title" not in part for part in exchanges)
