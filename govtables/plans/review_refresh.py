@@ -9,11 +9,12 @@ A full rebuild joins and numbers every review.  The refresh instead
    whose fingerprint changed, appeared or vanished are *changed*;
 3. rebuilds report rows only for changed reviews -- a semi-join on the
    changed ids, pushed into every ``dsr_id``-keyed input;
-4. keeps the published rows of every other review and renumbers ``view_Id``
-   so that it equals a full rebuild: rows are numbered by review id first, so
-   a review's rows keep their order inside the review and move by the change
-   in the number of rows of lower review ids (a distributed running sum over
-   one count per review).
+4. writes only the ranges of review ids that hold a changed review.  Every
+   other range keeps its files, and ``view_Id`` still equals that of a full
+   rebuild, because readers add up the rows of the ranges below.
+
+The report's ranges and the fingerprints they belong to are released together,
+so a refresh that dies leaves the last report in use.
 
 The dimensions (people, submissions, catalogue records, statuses) are
 fingerprinted as a whole; when one changes, the refresh falls back to a full
@@ -25,13 +26,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govtables.operators.numbering import number_rows, running_offsets
+from govtables.operators.ranged import RANGE_SCHEMA, KeyRange, read_numbered, replace_rows
 from govtables.plans.review_report import REPORT_COLUMNS, build_review_report
 from govtables.sources.snapshots import SnapshotStore
 
 REPORT = "dsr_view"
 FINGERPRINTS = "dsr_view_fingerprints"
 DIM_FINGERPRINT = "dsr_view_dimension_fingerprint"
+RANGES = "dsr_view_ranges"
+#: Report rows that are written together; about 1 GB in memory.
+RANGE_ROWS = 1_000_000
 FACT_TABLES = ["reviews", "review_links", "review_platforms", "review_children"]
 DIM_TABLES = ["submissions", "people", "ref_records"]
 
@@ -64,55 +68,40 @@ def dimension_fingerprint(tables: dict[str, DataFrame], statuses: DataFrame) ->
     return rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("h").cast("decimal(38,0)")).alias("fp"))
 
 
-def _full(tables: dict[str, DataFrame], statuses: DataFrame) -> DataFrame:
-    return build_review_report(
-        tables["reviews"], tables["review_children"], tables["review_links"], tables["review_platforms"],
-        tables["submissions"], tables["people"], tables["ref_records"], statuses,
-    )
-
-
-def refresh_review_report(store: SnapshotStore, tables: dict[str, DataFrame], statuses: DataFrame) -> dict:
-    """Bring the published report up to date; returns the report and what changed."""
+def refresh_review_report(
+    store: SnapshotStore, tables: dict[str, DataFrame], statuses: DataFrame, range_rows: int = RANGE_ROWS
+) -> dict:
+    """Bring the published report up to date; returns the report and the number of changed reviews (None: all)."""
     spark = store.spark
     fps = review_fingerprints(tables).checkpoint(eager=True)
     dims = dimension_fingerprint(tables, statuses).collect()[0]
-    old_report = store.read(REPORT)
-    old_fps = store.read(FINGERPRINTS)
-    old_dims = store.read(DIM_FINGERPRINT)
-    same_dims = old_dims is not None and tuple(old_dims.collect()[0]) == tuple(dims)
-
-    if old_report is None or old_fps is None or not same_dims:
-        report = _full(tables, statuses)
-        changed_count = None
-    else:
-        joined = fps.alias("n").join(old_fps.alias("o"), "dsr_id", "full_outer")
+    old = store.released(REPORT)
+    if old and tuple(old[DIM_FINGERPRINT].collect()[0]) == tuple(dims):
+        ranges = [KeyRange(*r) for r in old[RANGES].collect()]
+        joined = fps.alias("n").join(old[FINGERPRINTS].alias("o"), "dsr_id", "full_outer")
         changed = joined.where(
             ~F.col("n.fp").eqNullSafe(F.col("o.fp")) | ~F.col("n.rows").eqNullSafe(F.col("o.rows"))
-        ).select("dsr_id").checkpoint(eager=True)
+        ).select("dsr_id").where("dsr_id IS NOT NULL").checkpoint(eager=True)
         changed_count = changed.count()
-        ids = changed.select(F.col("dsr_id"))
-        narrowed = {t: tables[t].join(ids, "dsr_id", "left_semi") for t in FACT_TABLES}
-        narrowed.update({t: tables[t] for t in DIM_TABLES})
-        fresh = build_review_report(
-            narrowed["reviews"], narrowed["review_children"], narrowed["review_links"],
-            narrowed["review_platforms"], narrowed["submissions"], narrowed["people"], narrowed["ref_records"],
-            statuses, numbered=False,
-        )
-        fresh_ranked = number_rows(fresh, REPORT_COLUMNS[2:], name="rank", partition_by=["DsrId"])
-        kept = old_report.join(ids.withColumnRenamed("dsr_id", "DsrId"), "DsrId", "left_anti")
-        first = kept.groupBy("DsrId").agg(F.min("view_Id").alias("first_id"))
-        kept_ranked = kept.join(first, "DsrId").withColumn(
-            "rank", F.col("view_Id") - F.col("first_id") + 1
-        ).drop("first_id", "view_Id")
-        rows = kept_ranked.unionByName(fresh_ranked)
-        per_review = rows.groupBy("DsrId").agg(F.count(F.lit(1)).alias("n"))
-        offsets = running_offsets(per_review, "DsrId", "n").drop("n")
-        report = rows.join(offsets, "DsrId").withColumn(
-            "view_Id", (F.col("offset") + F.col("rank")).cast("long")
-        ).select(*REPORT_COLUMNS)
-    path = store.write(REPORT, report)
-    store.write(FINGERPRINTS, fps)
-    store.write(DIM_FINGERPRINT, spark.createDataFrame([tuple(dims)], "rows long, fp decimal(38,0)"))
-    published = spark.read.parquet(path)
+        inputs = tables | {t: tables[t].join(changed, "dsr_id", "left_semi") for t in FACT_TABLES}
+        keys = changed.withColumnRenamed("dsr_id", "DsrId")
+    else:
+        ranges, inputs, keys, changed_count = [], tables, None, None
+    fresh = build_review_report(
+        inputs["reviews"], inputs["review_children"], inputs["review_links"], inputs["review_platforms"],
+        inputs["submissions"], inputs["people"], inputs["ref_records"], statuses, numbered=False,
+    )
+    if changed_count != 0:
+        current = replace_rows(store, REPORT, ranges, keys, fresh, REPORT_COLUMNS[1:], range_rows)
+        store.release(REPORT, {
+            RANGES: store.write(RANGES, spark.createDataFrame(current, RANGE_SCHEMA)),
+            FINGERPRINTS: store.write(FINGERPRINTS, fps),
+            DIM_FINGERPRINT: store.write(
+                DIM_FINGERPRINT, spark.createDataFrame([tuple(dims)], "rows long, fp decimal(38,0)")
+            ),
+        })
+        store.retire(REPORT, [f"{store.root}/{r.path}" for r in ranges if r.path and r not in current])
+        ranges = current
+    published = read_numbered(store, ranges, fresh.schema, REPORT_COLUMNS[0])
     published.createOrReplaceTempView("DSR_VIEW")
     return {"report": published, "changed_reviews": changed_count}
