@@ -267,3 +267,31 @@ def running_maximum(df: DataFrame, group: str, order: Sequence[str], value: str,
     return staged.join(carried, [group, _PART]).select(
         *df.columns, F.greatest("__carried", F.max(value).over(inside)).alias(name)
     )
+
+
+def with_previous(
+    df: DataFrame, group: str, order: Sequence[str], fields: Sequence[str], name: str, stable_input: bool = False
+) -> DataFrame:
+    """``df`` with each row's number ``name`` in its ``group``, and ``fields`` of the row just before it.
+
+    The latter come in the struct ``previous``, NULL for the first row; rows
+    without a group are left out.  Neighbours are compared inside ranges, and
+    only the last row of each range is carried to the next, so a group that
+    holds most rows is spread over many tasks and never joined with itself.
+    """
+    checkpoint_dir(df.sparkSession)
+    staged = stage_ranges(df, [group, *order], stable_input=stable_input).withColumn(_PART, F.spark_partition_id())
+    values = F.struct(*fields)
+    ends = staged.groupBy(group, _PART).agg(
+        F.count(F.lit(1)).alias(_CNT), F.max_by(values, F.struct(*order, _TIE)).alias("__end")
+    )
+    ranges = Window.partitionBy(group).orderBy(_PART)
+    carried = ends.select(
+        group, _PART, F.lag("__end").over(ranges).alias("__carried"),
+        F.coalesce(F.sum(_CNT).over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_BASE),
+    )
+    inside = Window.partitionBy(group, _PART).orderBy(*order, _TIE)
+    return staged.join(carried, [group, _PART]).select(
+        *df.columns, (F.col(_BASE) + F.row_number().over(inside)).alias(name),
+        F.coalesce(F.lag(values).over(inside), "__carried").alias("previous"),
+    )

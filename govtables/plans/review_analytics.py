@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from govtables.functions import code_in, fractional_days_between, is_active, whole_days_between, yes_no
 from govtables.operators.latest import latest_reviews
 from govtables.operators.lookups import records_of
-from govtables.operators.numbering import number_rows
+from govtables.operators.numbering import with_previous
 from govtables.plans.review_report import review_models
 from govtables.schemas import APPROVED_STATUS_IDS, COMPLETE_STATUS_ID, IN_PROGRESS_STATUSES, STATUS_NAMES
 
@@ -243,25 +243,18 @@ def review_status_history(reviews: DataFrame) -> DataFrame:
     """Status changes between consecutive versions of each review.
 
     Versions are ordered by update time (NULL first), then status id, then
-    creation time, then the rest of the row, and numbered per review with the
-    distributed ``number_rows``; each version is joined to its predecessor on
-    (dsr_id, number - 1), so even a review with a huge history is never
-    sorted in one task.  One row per version whose status id differs from the
-    previous version's (NULL compared as a value); ``days_in_previous`` is the
-    fractional days between the two versions' update times.
+    creation time, then title.  One row per version whose status id differs
+    from the previous version's (NULL compared as a value), also if a review
+    has a huge history; ``days_in_previous`` is the fractional days between the
+    two versions' update times.
     """
-    versions = reviews.select("dsr_id", "updated_date_time", "dsr_status_id", "audit_created_date_time", "dsr_title")
-    numbered = number_rows(
-        versions, ["updated_date_time", "dsr_status_id", "audit_created_date_time"], name="k",
-        partition_by=["dsr_id"], stable_input=True,
-    )
-    prev = numbered.select(
-        F.col("dsr_id").alias("p_id"), (F.col("k") + 1).alias("p_k"),
-        F.col("dsr_status_id").alias("from_status_id"), F.col("updated_date_time").alias("p_time"),
-    )
-    joined = numbered.join(prev, (F.col("dsr_id") == F.col("p_id")) & (F.col("k") == F.col("p_k")), "inner")
-    return joined.where(~F.col("dsr_status_id").eqNullSafe(F.col("from_status_id"))).select(
-        "dsr_id", F.col("k").alias("version_no"), "from_status_id", F.col("dsr_status_id").alias("to_status_id"),
-        F.col("updated_date_time").alias("changed_at"),
-        fractional_days_between(F.col("p_time"), F.col("updated_date_time")).alias("days_in_previous"),
+    order = ["updated_date_time", "dsr_status_id", "audit_created_date_time", "dsr_title"]
+    versions = with_previous(
+        reviews.select("dsr_id", *order), "dsr_id", order, ["dsr_status_id", "updated_date_time"], "version_no",
+        stable_input=True,
+    )
+    return versions.where("version_no > 1 AND NOT dsr_status_id <=> previous.dsr_status_id").select(
+        "dsr_id", "version_no", F.col("previous.dsr_status_id").alias("from_status_id"),
+        F.col("dsr_status_id").alias("to_status_id"), F.col("updated_date_time").alias("changed_at"),
+        fractional_days_between(F.col("previous.updated_date_time"), F.col("updated_date_time")).alias("days_in_previous"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from govtables.functions import code_in, fractional_days_between, person_name, whole_days_between
 from govtables.operators.latest import latest_per_key
-from govtables.operators.numbering import number_rows
+from govtables.operators.numbering import number_rows, with_previous
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1)
 
@@ -106,14 +106,15 @@ def task_timeline_breaches(tasks: DataFrame, task_types: DataFrame) -> DataFrame
 def assignment_reassignments(assignments: DataFrame, changes: DataFrame) -> DataFrame:
     """Each time an assignment passes from one user to another (NULL is nobody), numbered per assignment.
 
-    Records are numbered per assignment with ``number_rows`` and joined to
-    their predecessors, so an assignment with a huge history is spread out.
+    Only the records that pass an assignment on are numbered, after each has
+    been compared with the one before it.
     """
     columns = ["task_user_id", "assigned_date_time", "user_id", "task_id"]
     records = assignments.select(columns).unionByName(changes.select(columns))
-    numbered = number_rows(records, columns[1:], name="k", partition_by=["task_user_id"])
-    before = numbered.select("task_user_id", (F.col("k") + 1).alias("k"), F.col("user_id").alias("user_before"))
-    passed = numbered.join(before, ["task_user_id", "k"]).where(~F.col("user_id").eqNullSafe(F.col("user_before")))
+    compared = with_previous(records, "task_user_id", columns[1:], ["user_id"], "k")
+    passed = compared.where("k > 1 AND NOT user_id <=> previous.user_id").select(
+        *columns, "k", F.col("previous.user_id").alias("user_before")
+    )
     return number_rows(passed, ["k"], name="change_no", partition_by=["task_user_id"]).select(
         "task_user_id", "change_no", "task_id", F.col("assigned_date_time").alias("changed_at"),
         "user_before", F.col("user_id").alias("user_after"),

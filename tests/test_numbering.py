@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from govtables.operators.numbering import assign_sequence, number_rows, running_offsets
+from govtables.operators.numbering import assign_sequence, number_rows, running_offsets, with_previous
 
 
 def _brute_force(rows, order, part=None):
@@ -117,3 +117,19 @@ def test_running_maximum_of_a_hot_group(spark):
         want.add((g, at, v, tops.get(g)))
         tops[g] = max(v, tops.get(g, v))
     assert {tuple(r) for r in running_maximum(df, "g", ["at"], "v", "before").collect()} == want
+
+
+def test_previous_rows_of_a_hot_group(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([1, 1, 1, 2, None, rng.randrange(9)]), rng.choice([None, *range(40)]), rng.choice("ab")) for _ in range(800)]
+    df = spark.createDataFrame(rows, "g long, t long, v string")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        got = with_previous(df, "g", ["t", "v"], ["t", "v"], "k").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    want = []
+    for g in {r[0] for r in rows} - {None}:
+        own = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        want += [(*r, i, before and before[1:]) for i, (before, r) in enumerate(zip([None, *own], own), 1)]
+    assert sorted(map(repr, want)) == sorted(repr((*r[:4], r.previous and tuple(r.previous))) for r in got)
