@@ -1,8 +1,9 @@
 """Writing pages to WARC archives and reading them back.
 
 The writer is deterministic: the same pages give the same files, whatever the
-partitions.  Records are compressed one by one and sorted by address; a file
-ends where the compressed records before it fill its size.  Of records with
+partitions.  Records are compressed one by one and sorted by address.  They are
+dealt to tasks in ranges of one file, or of several if there are very many; a file
+ends where the compressed records of its range fill its size.  Of records with
 equal payloads the first is a response and the others refer to it.  Tasks write
 under temporary names and rename what is complete; the manifest, written last,
 names the files that count, so lost or repeated tasks leave nothing half done.
@@ -30,6 +31,8 @@ from govtables.session import scratch_path
 FILE_BYTES = 32 << 20
 #: Rows of about 50 bytes, so a broadcast stays under 100 MB; above it, pages are shuffled.
 _BROADCAST_ROWS = 2_000_000
+#: Ranges of records, each written by one task; the first key of each is sent to all tasks.
+MOST_RANGES = 10_000
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -93,42 +96,46 @@ def write_archives(
     # compressed once for the sizes and again for the files, as keeping the records would take as much disk as the archives
     records = keyed.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(compress, "key string, record binary")
     sizes = records.groupBy("key").agg(F.sum(F.octet_length("record")).alias("bytes"))
-    files = running_offsets(sizes, "key", "bytes").groupBy(F.expr(f"offset div {file_bytes}").alias("file"))
-    # one row per file
-    starts = sorted(r["key"] for r in files.agg(F.min("key").alias("key")).collect())
+    placed = running_offsets(sizes, "key", "bytes")
+    files = (placed.agg(F.max("offset")).first()[0] or 0) // file_bytes + 1
+    range_bytes = file_bytes * -(-files // MOST_RANGES)
+    ranges = placed.groupBy(F.expr(f"offset div {range_bytes}").alias("range")).agg(F.min("key").alias("key"))
+    starts = sorted(r["key"] for r in ranges.collect())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            file = pa.array([bisect_right(starts, k) - 1 for k in batch["key"].to_pylist()], pa.int32())
-            yield pa.RecordBatch.from_arrays([file, *batch.columns], ["file", "key", "record"])
+            place = pa.array([bisect_right(starts, k) - 1 for k in batch["key"].to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([place, *batch.columns], ["range", "key", "record"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _folder(folder)
-        number, out = None, None
+        own, number, before, out = None, None, 0, None
 
         def finish() -> Iterator[pa.RecordBatch]:
             if out:
                 out.close()
-                name = f"pages-{number:06d}.warc.gz"
+                name = "pages-{:06d}-{:06d}.warc.gz".format(*number)
                 store.move(temporary, f"{base}/{name}")
                 row = {"name": [name], "records": [count], "bytes": [size], "sha256": [digest.hexdigest()]}
                 yield pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
-            for file, record in zip(batch["file"].to_pylist(), batch["record"].to_pylist()):
-                if file != number:
+            for place, record in zip(batch["range"].to_pylist(), batch["record"].to_pylist()):
+                if place != own:
+                    own, before = place, 0
+                if (place, before // file_bytes) != number:
                     yield from finish()
-                    number, count, size, digest = file, 0, 0, hashlib.sha256()
+                    number, count, size, digest = (place, before // file_bytes), 0, 0, hashlib.sha256()
                     temporary = f"{base}/.writing-{uuid.uuid4().hex}"
                     store.create_dir(base)
                     out = store.open_output_stream(temporary, compression=None)
                 out.write(record)
                 digest.update(record)
-                count, size = count + 1, size + len(record)
+                count, size, before = count + 1, size + len(record), before + len(record)
         yield from finish()
 
-    dealt = records.mapInArrow(deal, "file int, key string, record binary")
-    dealt = dealt.repartition(max(1, len(starts)), "file").sortWithinPartitions("file", "key")
+    dealt = records.mapInArrow(deal, "range int, key string, record binary")
+    dealt = dealt.repartitionById(max(1, len(starts)), F.col("range")).sortWithinPartitions("range", "key")
     manifest = dealt.mapInArrow(write, "name string, records bigint, bytes bigint, sha256 string")
     manifest.write.parquet(f"{folder}/manifest")
 

@@ -87,3 +87,20 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     masked = corpus_pipeline.mask_secrets(spark, docs, scratch)
     assert masked.columns == docs.columns
     assert tuple(masked.where("doc_id = 505").select("text", "n_chars").first()) == ("[secret]", 8)
+
+
+def test_archives_are_the_same_from_any_partitions(spark, scratch, monkeypatch):
+    rng = random.Random(4)
+    pages = [(i, f"http://h{i % 9}/{i}", rng.randbytes(rng.randrange(900)).hex()) for i in range(300)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    for ranges in (10_000, 4):
+        monkeypatch.setattr(warc, "MOST_RANGES", ranges)
+        manifests = []
+        for parts in (2, 7):
+            folder = f"{scratch}/{ranges}-{parts}"
+            warc.write_archives(table.repartition(parts), folder, file_bytes=10_000)
+            manifests.append(sorted(tuple(r) for r in spark.read.parquet(f"{folder}/manifest").collect()))
+            assert {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, folder).collect()} == {i: h for i, _, h in pages}
+        assert manifests[0] == manifests[1] and max(size for _, _, size, _ in manifests[0]) < 13_000
+        assert len({name.split("-")[1] for name, *_ in manifests[0]}) <= min(ranges, len(manifests[0]))
+        assert len(manifests[0]) > 10
