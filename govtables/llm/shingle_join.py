@@ -7,9 +7,11 @@ The shingle domain is cut into groups and each group into parts, so many that
 some group of two linked sets differs in at most one shingle.  A signature is
 written for every choice of all but one part of a group; linked sets share one.
 
-Equal sets are one class throughout.  Sets sharing a signature are first
-compared with one of them, the hub, which costs one row per set.  Sets linked
-to the hub are joined by it.  What the others differ in from the hub tells how
+Equal sets are one class throughout.  Sets sharing a signature form a group
+around one of them, the hub, which costs one row per set.  Most share only a
+common passage, so short *parity sketches* first leave out every set that can't
+link with any other of its group.  The rest are compared exactly, first with
+the hub.  Sets linked to the hub are joined by it.  What the others differ in from the hub tells how
 they differ from the rest of its group, so they are compared with that in
 blocks of bounded size, by a matrix product over those differences.  A block
 reports no more links than it takes to join its sets.
@@ -17,7 +19,7 @@ reports no more links than it takes to join its sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -122,18 +124,39 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(at, _TEXTS_AT_ONCE) for at in range(0, batch.num_rows, _TEXTS_AT_ONCE))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of ``shingles`` falls into each of one to two cells a shingle, as bits.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in
+    at least as many shingles as their sketches do in bits.
+    """
+    cells = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits(counts & 1, bitorder="little").tobytes()
+
+
+def _folded(sketch: np.ndarray, cells: int) -> np.ndarray:
+    """A sketch, as 64-bit integers, with no more than so many."""
+    while len(sketch) > cells:
+        sketch = sketch[: len(sketch) // 2] ^ sketch[len(sketch) // 2 :]
+    return sketch
+
+
 def _keys(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size and a key of 128 bits that equal sets share."""
+    """Per document: set size, a key of 128 bits that equal sets share, and the set's sketch."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             sets = shingle_sets(part.column(1).to_pylist(), words)
             keys = [_signed(np.array([own(s) for s in sets], np.uint64)) for own in (_key, _second_key)]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column(0), sizes, *keys], ["doc_id", "n_shingles", "key", "key2"])
+            sketches = pa.array([_sketch(s) for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), sizes, *keys, sketches], ["doc_id", "n_shingles", "key", "key2", "sketch"]
+            )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id bigint, n_shingles bigint, key bigint, key2 bigint"
+        read, "doc_id bigint, n_shingles bigint, key bigint, key2 bigint, sketch binary"
     )
 
 
@@ -182,6 +205,54 @@ def _candidates(docs: DataFrame, classes: DataFrame, words: int, scheme: PartEnu
     return pairs.select(F.col("first").alias("hub"), "id")
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
+
+
+def _promising(pairs: DataFrame, signed: DataFrame, similarity: Fraction) -> DataFrame:
+    """The rows of ``pairs`` whose ``id`` may link with its hub or another set of the hub's group, by their sketches."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs, own = (
+                zip(batch[size].to_pylist(), batch[sketch].to_pylist())
+                for size, sketch in (("hub_size", "hub_sketch"), ("size", "sketch"))
+            )
+            near = [bool(_may_link([a, c], [b, d], similarity)[0, 1]) for (a, b), (c, d) in zip(hubs, own)]
+            columns = [batch["hub"], batch["id"], pa.array(near, pa.bool_()), batch["size"], batch["sketch"]]
+            yield pa.RecordBatch.from_arrays(columns, ["hub", "id", "linked", "size", "sketch"])
+
+    def partners(hub: int, ids: list[int], sizes: list[int], sketches: pa.Array) -> pa.RecordBatch:
+        found = _may_link(sizes, sketches.to_pylist(), similarity).any(axis=1)
+        ids = np.array(ids, np.int64)[found]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), hub)), pa.array(ids)], ["hub", "id"])
+
+    sketches = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
+    sketches = sketches.join(_ids(pairs), "id", "left_semi").dropDuplicates(["id"])
+    hubs = sketches.toDF("hub", "hub_size", "hub_sketch")
+    seen = pairs.join(sketches, "id").join(hubs, "hub").mapInArrow(
+        compare, "hub bigint, id bigint, linked boolean, size bigint, sketch binary"
+    ).checkpoint()
+    return seen.where("linked").select("hub", "id").unionByName(_in_blocks(seen, "sketch", partners)).distinct()
+
+
+def _may_link(sizes: list[int], sketches: list[bytes], similarity: Fraction) -> np.ndarray:
+    """For each two different sets, whether their sketches leave it open that they are similar enough."""
+    sizes, found = np.array(sizes, np.int64), np.zeros((len(sizes), len(sizes)), bool)
+    sketches = [np.frombuffer(s, np.uint64) for s in sketches]
+    cells = np.array([len(s) for s in sketches])
+    for least in np.unique(cells):
+        rows = np.flatnonzero(cells >= least)
+        folded = np.stack([_folded(sketches[i], least) for i in rows])
+        for i in np.flatnonzero(cells[rows] == least):
+            differ = np.bitwise_count(folded ^ folded[i]).sum(axis=1, dtype=np.int64)
+            near = _near(differ, sizes[rows] + sizes[rows[i]], similarity)
+            found[rows[i], rows] = near
+            found[rows, rows[i]] = near
+    np.fill_diagonal(found, False)
+    return found
+
+
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The shingle sets of the documents in ``ids``, as ``id`` and ``shingles``."""
 
@@ -230,40 +301,53 @@ def _near(differ, sizes, similarity: Fraction):
     return differ * (q + p) <= (q - p) * sizes
 
 
-def _links_in_groups(compared: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links among sets that share a hub, unless both are linked to it.
+def _in_blocks(rows: DataFrame, values: str, compare: Callable[..., pa.RecordBatch]) -> DataFrame:
+    """What ``compare`` finds among sets that share a hub, unless both are linked to it.
 
     A group is cut into blocks of about ``_BLOCK`` sets, those linked to the
     hub apart from the others, and every pair of blocks but two linked ones is
-    compared in a task of its own.
+    compared in a task of its own.  ``compare`` gets the hub and the ids, sizes
+    and ``values`` of the sets, and returns ``hub`` and ``id``.
     """
-    groups = compared.groupBy("hub").agg(
+    groups = rows.groupBy("hub").agg(
         F.expr(f"ceil(count_if(linked) / {_BLOCK})").alias("l"), F.expr(f"ceil(count_if(not linked) / {_BLOCK})").alias("u"),
         F.count("*").alias("n"),
     ).where("u > 0 and n > 1")
-    placed = compared.join(groups, "hub").withColumn(
+    placed = rows.join(groups, "hub").withColumn(
         "block", F.expr("if(linked, pmod(xxhash64(id), l), l + pmod(xxhash64(id), u))")
     )
     others = F.explode(F.expr("sequence(if(linked, l, 0), l + u - 1)"))
     placed = placed.withColumn("other", others).select(
-        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "size", "differences"
+        "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "size", values
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sizes, differences = None, [], [], []
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sizes, parts = None, [], [], []
         for batch in batches:
-            keys = zip(*(batch[c].to_pylist() for c in ("hub", "i", "j", "id", "size")))
-            for (*own, key, size), values in zip(keys, batch["differences"]):
-                if own != group:
-                    yield _joined(ids, sizes, differences, similarity)
-                    group, ids, sizes, differences = own, [], [], []
-                ids.append(key)
-                sizes.append(size)
-                differences.append(values.values.to_numpy())
-        yield _joined(ids, sizes, differences, similarity)
+            keys = [*zip(*(batch[c].to_pylist() for c in ("hub", "i", "j")))]
+            starts = [at for at in range(len(keys)) if not at or keys[at] != keys[at - 1]]
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                if keys[start] != group:
+                    if ids:
+                        yield compare(group[0], ids, sizes, pa.concat_arrays(parts))
+                    group, ids, sizes, parts = keys[start], [], [], []
+                ids += batch["id"][start:end].to_pylist()
+                sizes += batch["size"][start:end].to_pylist()
+                parts.append(batch[values][start:end])
+        if ids:
+            yield compare(group[0], ids, sizes, pa.concat_arrays(parts))
 
     keys = ["hub", "i", "j"]
-    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "hub bigint, id bigint")
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(read, "hub bigint, id bigint")
+
+
+def _links_in_groups(compared: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links among sets that share a hub, unless both are linked to it."""
+
+    def link(hub: int, ids: list[int], sizes: list[int], differences: pa.Array) -> pa.RecordBatch:
+        return _joined(ids, sizes, [d.values.to_numpy() for d in differences], similarity)
+
+    return _in_blocks(compared, "differences", link)
 
 
 def _joined(ids: list[int], sizes: list[int], differences: list[np.ndarray], similarity: Fraction) -> pa.RecordBatch:
@@ -314,8 +398,9 @@ def similar_documents(docs: DataFrame, words: int = 3, similarity: str = "0.9",
 
     pairs = _candidates(docs, classes, words, PartEnum(threshold, **scheme)).checkpoint()
     free_shuffles(docs.sparkSession)
+    pairs = _promising(pairs, signed, threshold).checkpoint()
 
-    ids = pairs.select("id").unionByName(pairs.select(F.col("hub").alias("id"))).distinct().checkpoint()
+    ids = _ids(pairs).checkpoint()
     sets = _sets(docs, ids, words)  # dealt by id once, for both sides of the pairs
     compared = _compare(pairs, sets, threshold).checkpoint()
     del sets
