@@ -6,19 +6,21 @@ tasks with pyarrow's file-system layer, so the work is spread over executors
 and works against any store pyarrow can open (local, HDFS, object stores).
 A retried task rewrites the same files, so retries are harmless.
 
-``list_batch_files`` lists everything below a root with Spark's ``binaryFile``
-source, selecting only the path, so no file content is read.
+``list_batch_files`` lists everything below a root in tasks too, level by level,
+so the driver never holds the names.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govtables.operators.loading import first_arrivals
+from govtables.session import checkpoint_dir
 
 _WRITTEN_SCHEMA = "path string, bytes long"
 
@@ -64,19 +66,36 @@ def write_batch_files(batch_files: DataFrame, root: str) -> DataFrame:
 def list_batch_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``: path relative to it, target, folder and name.
 
-    Paths have the form ``batches/<target>/<folder>/<file_name>``.
+    Paths have the form ``batches/<target>/<folder>/<file_name>``.  Each round
+    lists the folders that the one before has found.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    qualified = hpath.getFileSystem(conf).makeQualified(hpath).toString().rstrip("/")
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
-    )
-    rel = F.expr(f"substring(path, {len(qualified) + 2})")
-    parts = F.split(rel, "/")
-    return files.select(
-        rel.alias("path"),
+    checkpoint_dir(spark)
+    uri = _uri(root)
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        base = base.rstrip("/")
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                for at in range(0, len(found), 10_000):
+                    part = found[at : at + 10_000]
+                    paths = pa.array([f"{folder}/{f.base_name}".lstrip("/") for f in part], pa.string())
+                    folders = pa.array([f.type == fs.FileType.Directory for f in part], pa.bool_())
+                    yield pa.RecordBatch.from_arrays([paths, folders], ["path", "is_folder"])
+
+    folders, rounds = spark.range(1).select(F.lit("").alias("path")), []
+    while count := folders.count():
+        dealt = folders.repartition(min(count, 4 * spark.sparkContext.defaultParallelism))
+        found = dealt.mapInArrow(read, "path string, is_folder boolean").checkpoint()
+        rounds.append(found.where("not is_folder").select("path"))
+        folders = found.where("is_folder").select("path")
+    parts = F.split("path", "/")
+    return reduce(DataFrame.unionByName, rounds).select(
+        "path",
         F.get(parts, 1).alias("target"),
         F.get(parts, 2).alias("folder"),
         F.element_at(parts, -1).alias("file_name"),

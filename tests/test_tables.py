@@ -68,6 +68,22 @@ def test_manifest_round_trip(spark, sf0001, scratch):
     assert one["path"] == f"batches/{one['target']}/{one['folder']}/{one['file_name']}"
 
 
+def test_listing_finds_every_file_without_gathering_names(spark, scratch):
+    paths = ["top.parquet", "batches/t %20/version-1.0.0/1-a b.parquet", "batches/t %20/version-1.0.0/_2", "batches/é/x/y/3"]
+    for path in paths:
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        open(f"{scratch}/{path}", "w").close()
+    os.makedirs(f"{scratch}/batches/empty")
+    listed = manifest.list_batch_files(spark, scratch)
+    assert listed.inputFiles() == []  # what a file source would list on the driver
+    assert sorted(tuple(r) for r in listed.collect()) == sorted([
+        ("top.parquet", None, None, "top.parquet"),
+        (paths[1], "t %20", "version-1.0.0", "1-a b.parquet"),
+        (paths[2], "t %20", "version-1.0.0", "_2"),
+        (paths[3], "é", "x", "3"),
+    ])
+
+
 def test_initial_state_and_stamp_parse(spark):
     reqs = frame(spark, "load_requests", [dict(request_id=1, target="a", requested_at=dt.datetime(2024, 1, 1), version="1"),
                                           dict(request_id=2, target="b", requested_at=dt.datetime(2024, 1, 1), version="1")])
