@@ -14,13 +14,16 @@ shuffled, never texts or ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache, cached_property
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,82 +35,115 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Of about 200 bytes each, in every worker that has tokenised, also while it does other work.
-_CACHED_WORDS = 300_000
-_caches: dict[str, "_WordIds"] = {}
-
-
-class _WordIds:
+#: How a vocabulary file must prepare texts for ``_closed_words`` to do the same.
+_PREPARATION = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+_WORD_END = "</w>"
+_encoders: dict[str, "_TokenIds"] = {}
+
+
+class _TokenIds:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join words across it, so
-    that a text's ids are those of its words one after another.  Ids of words
-    seen before are looked up; the table is emptied when it is full.
+    Where the vocabulary file allows it, ``tiktoken`` merges the bytes of each
+    word, with a space for the mark at its end.  That gives the ids of
+    ``tokenizers`` in a fraction of the time and keeps no table of words.
+    Texts with special tokens or rare characters are left to ``tokenizers``.
     """
 
     def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        self._path = path
+        self._special = [token["content"] for token in settings["added_tokens"]]
+        self._merges = _byte_merges(settings)
+
+    @cached_property
+    def _tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {b"": b""}
-        (self._bar,) = self._tokenizer.encode("|", add_special_tokens=False).ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            known[b""] = b""
-        words: list[bytes] = []
-        bounds = [0]
-        for text in texts:
-            words += _words(text)
-            bounds.append(len(words))
-        ids = [*map(known.get, words)]
-        unknown = [i for i, own in enumerate(ids) if own is None]
-        stems = {word: _stem(word) for word in {words[i] for i in unknown}}
-        parts = {p for word, stem in stems.items() for p in (stem, word[len(stem) :])}
-        parts = [p for p in parts if p not in known]
-        self._learn([p for p in parts if b"|" not in p], 200)
-        self._learn([p for p in parts if b"|" in p], 1)
-        for i in unknown:  # a word with punctuation is seldom seen again
-            stem = stems[words[i]]
-            ids[i] = known[stem] + known[words[i][len(stem) :]]
-        return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-
-
-    def _learn(self, parts: list[bytes], together: int) -> None:
-        """Add the ids of ``parts``, so many ``together`` in one text with bars between, which is faster than one by one."""
-        groups = [parts[i : i + together] for i in range(0, len(parts), together)]
-        found = self._tokenizer.encode_batch_fast([b" | ".join(g).decode() for g in groups], add_special_tokens=False)
-        for group, encoded in zip(groups, found):
-            ids = array("I", encoded.ids)
-            bars = (np.flatnonzero(np.frombuffer(ids, np.uint32) == self._bar) * 4).tolist() if len(group) > 1 else []
-            if len(bars) != len(group) - 1:  # a part has a character that the tokenizer reads as a bar
-                self._learn(group, 1)
-                continue
-            data = ids.tobytes()
-            for part, start, end in zip(group, [0, *(b + 4 for b in bars)], [*bars, len(data)]):
-                self._known[part] = data[start:end]
-
-
-def _stem(word: bytes) -> bytes:
-    """``word`` without the punctuation after its last letter or digit, which is always split off."""
-    stem = word.rstrip(b".,;:!?|%*$#&)")
-    if stem[-1:].isalnum():
-        return stem
-    return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
-
-
-#: Punctuation between a letter or digit and a space is split off, so it can be a word of its own.
-_CLOSING = re.compile(rb"[.,;:!?](?<=[a-z0-9].) ")
-
-
-def _words(text: str) -> list[bytes]:
-    data = text.encode("utf-8", "replace").replace(b"\n", b" ")
-    # the vocabulary is lower case; special tokens are matched before lowering
-    data = data if b"<|" in data else data.lower()
-    return _CLOSING.sub(rb" \g<0>", data).split(b" ")
+        return Tokenizer.from_file(self._path)
+
+    def encode(self, text: str) -> bytes:
+        plain = self._merges and not any(token in text for token in self._special)
+        words = _closed_words(text) if plain else None
+        if words is None:
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self._merges.encode_ordinary(words)).tobytes()
+
+
+def _byte_merges(settings: dict):
+    """The merges of a vocabulary file for words closed by a space, or None if it works in another way."""
+    model = settings["model"]
+    if model.get("end_of_word_suffix") != _WORD_END or any(settings[k] != v for k, v in _PREPARATION.items()):
+        return None
+    vocabulary = model["vocab"]
+    # single bytes come first, open and closed; then every merge must have the next id, as ids tell what is merged first
+    if [vocabulary.get("".join(pair)) for pair in model["merges"]] != [*range(512, len(vocabulary))]:
+        return None
+    import tiktoken
+
+    # the file writes bytes that aren't printable as the characters from 256 on
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {}
+    for token, rank in vocabulary.items():
+        open_part = token.removesuffix(_WORD_END)
+        ranks[bytes(map(byte_of.get, open_part)) + b" " * (open_part != token)] = rank
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
+def _characters(category: str) -> str:
+    """The characters of a Unicode category up to U+FFFF, as ranges for a pattern."""
+    codes = (c for c in range(0x10000) if unicodedata.category(chr(c)).startswith(category))
+    runs = ([c for _, c in run] for _, run in groupby(enumerate(codes), lambda pair: pair[1] - pair[0]))
+    return "".join(f"\\u{run[0]:04x}-\\u{run[-1]:04x}" for run in runs)
+
+
+@cache
+def _patterns() -> tuple[re.Pattern, re.Pattern, re.Pattern]:
+    """White space but the space; what isn't a word of letters; characters whose kind depends on the version of Unicode."""
+    letters, numbers = _characters("L"), _characters("N")
+    ending = "(?<=')(?:s|t|re|ve|m|ll|d)"
+    return (
+        re.compile(r"[^\S\x1c-\x1f ]"),
+        re.compile(f"[^ {letters}](?:{ending}|(?<![{numbers}])[^ {letters}{numbers}]*|)"),
+        # beyond U+FFFF only pictographs are sure to be neither letters nor numbers
+        re.compile(f"[{_characters('Cn')}\U00010000-\U0001f2ff\U0001fb00-\U0010ffff]"),
+    )
+
+
+def _closed_words(text: str) -> str | None:
+    """``text`` in lower case with a space after each word, number and run of punctuation; None if it has rare characters."""
+    white, apart, rare = _patterns()
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text)
+        if rare.search(text):
+            return None
+        text = text.replace("\u03a3", "\u03c3")  # lower() would give a sigma at the end of a word its other form
+    return apart.sub(r" \g<0> ", white.sub(" ", text).lower()) + " "
 
 
 def tokenize_pieces(
@@ -131,15 +167,15 @@ def tokenize_pieces(
     step = 4 * tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _caches:
-            _caches[tokenizer] = _WordIds(tokenizer)
-        encoder = _caches[tokenizer]
+        if tokenizer not in _encoders:
+            _encoders[tokenizer] = _TokenIds(tokenizer)
+        encoder = _encoders[tokenizer]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows, source = [], []
-                for i, ids in enumerate(encoder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids += END_OF_DOCUMENT.to_bytes(4, "little")
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    ids = encoder.encode(text or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                     for piece, begin in enumerate(range(0, len(ids), step)):
                         own = ids[begin : begin + step]
                         rows.append((piece, begin // 4, len(own) // 4, zlib.crc32(own), own))
